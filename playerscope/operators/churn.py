@@ -19,12 +19,14 @@ from ..functions.dates import AS_OF, tenure_days
 from ..functions.numeric import percent
 from .rfm import outcome_spend, payment_aggregate, player_attributes, session_aggregate
 
-ZERO = F.lit(0).cast("decimal(28,2)")
+
+def _zero():
+    return F.lit(0).cast("decimal(28,2)")
 
 
 def churn_label(spend: str = "outcome_spend"):
     """1 when next-season spend is zero or absent, else 0."""
-    return (F.coalesce(F.col(spend), ZERO) == 0).cast("int")
+    return (F.coalesce(F.col(spend), _zero()) == 0).cast("int")
 
 
 def churn_base(payments: DataFrame, next_payments: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
@@ -34,7 +36,7 @@ def churn_base(payments: DataFrame, next_payments: DataFrame, as_of: dt.date = A
     outcome = outcome_spend(next_payments)
     joined = base.join(outcome, "player_id", "left")
     return joined.select("player_id", "frequency", "spend", "recency_days",
-                         F.coalesce("fall_spend", ZERO).cast("decimal(28,2)").alias("outcome_spend"),
+                         F.coalesce("fall_spend", _zero()).cast("decimal(28,2)").alias("outcome_spend"),
                          churn_label("fall_spend").alias("churn"))
 
 

@@ -7,9 +7,12 @@ Each function takes a session and the folder holding ``players``,
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..operators import rfm, segments
+from ..operators import churn, evaluation, lifecycle, logistic, profile, rfm, sampling, segments, stats, value
 from ..sources.tables import load_tables
 
 
@@ -61,3 +64,249 @@ def payment_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segments of the summer payment base."""
     t = load_tables(spark, data_dir)
     return segments.payment_segments(rfm.payment_rfm(t.players, t.summer_payments))
+
+
+# --- distributions and lifecycle grids -----------------------------------
+
+def _segmented(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return lifecycle.segmented_bases(rfm.session_rfm(t.players, t.summer_sessions),
+                                     rfm.payment_rfm(t.players, t.summer_payments))
+
+
+def segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players per value of each segment dimension of both bases."""
+    return lifecycle.segment_counts(_segmented(spark, data_dir))
+
+
+def segment_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percentage of players per value of every reported distribution."""
+    return lifecycle.segment_shares(_segmented(spark, data_dir))
+
+
+def seniority_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players per seniority segment and player type, per base."""
+    return lifecycle.seniority_by_type(_segmented(spark, data_dir))
+
+
+def lifecycle_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players per frequency x recency cell of each base."""
+    return lifecycle.lifecycle_grid(_segmented(spark, data_dir))
+
+
+def lifecycle_grid_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lifecycle grid of each base split by gender."""
+    return lifecycle.lifecycle_grid_by(_segmented(spark, data_dir), "gender_label")
+
+
+def lifecycle_grid_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lifecycle grid of each base split by player type."""
+    return lifecycle.lifecycle_grid_by(_segmented(spark, data_dir), "player_type_label")
+
+
+def lifecycle_grid_by_type_seniority(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lifecycle grid of each base split by player type and seniority."""
+    return lifecycle.lifecycle_grid_by(_segmented(spark, data_dir), "player_type_label", "seniority_segment")
+
+
+def payment_grid_by_type_income(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment lifecycle grid split by player type and income."""
+    t = load_tables(spark, data_dir)
+    return lifecycle.payment_grid_by_type_income(
+        segments.payment_segments(rfm.payment_rfm(t.players, t.summer_payments)))
+
+
+def lifecycle_grid_mix_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Player-type mix within each lifecycle cell."""
+    return lifecycle.lifecycle_grid_mix(_segmented(spark, data_dir), "player_type_label")
+
+
+def lifecycle_grid_mix_seniority(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seniority mix within each lifecycle cell."""
+    return lifecycle.lifecycle_grid_mix(_segmented(spark, data_dir), "seniority_segment")
+
+
+# --- value ----------------------------------------------------------------
+
+def _value_table(spark: SparkSession, data_dir: str, keep: tuple = ()) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return value.player_value_table(rfm.payment_rfm(t.players, t.summer_payments), keep=keep)
+
+
+def player_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order value, annual frequency and revenue, margin and CLV per payer."""
+    t = load_tables(spark, data_dir)
+    return value.player_value(rfm.payment_rfm(t.players, t.summer_payments))
+
+
+def clv_by_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean CLV per age, gender, player type and income."""
+    return value.clv_by_profile(_value_table(spark, data_dir, keep=("age",)))
+
+
+def clv_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CLV quartiles, whiskers and outliers per profile dimension."""
+    return value.clv_box_stats(_value_table(spark, data_dir))
+
+
+def mean_clv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean CLV over all payers."""
+    return value.mean_clv(_value_table(spark, data_dir))
+
+
+def clv_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First five rows of the value table by player id."""
+    return value.preview(_value_table(spark, data_dir)).select(
+        "player_id", "frequency", "spend", "recency_days", "clv")
+
+
+def clv_by_lifecycle_cell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payers and mean CLV per payment lifecycle cell."""
+    return value.clv_by_lifecycle_cell(_value_table(spark, data_dir))
+
+
+# --- churn ----------------------------------------------------------------
+
+def _features(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return churn.churn_features(t.players, t.summer_sessions, t.summer_payments, t.fall_payments)
+
+
+def churn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline churn of summer payers."""
+    t = load_tables(spark, data_dir)
+    return churn.churn_rate(churn.churn_base(t.summer_payments, t.fall_payments), t.players)
+
+
+def churn_by_lifecycle_cell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate per payment lifecycle cell."""
+    t = load_tables(spark, data_dir)
+    return churn.churn_by_lifecycle_cell(churn.churn_base(t.summer_payments, t.fall_payments),
+                                         segments.payment_segments(rfm.payment_rfm(t.players, t.summer_payments)))
+
+
+def churn_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model table."""
+    return _features(spark, data_dir)
+
+
+def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numeric design matrix of the churn model."""
+    return churn.design_matrix(_features(spark, data_dir))
+
+
+def churn_rate_by(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn of model players per bonus flag and per player type."""
+    return churn.churn_rate_by(_features(spark, data_dir))
+
+
+def class_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature means overall, for churners and for retained players."""
+    return stats.class_means(_features(spark, data_dir), churn.FEATURES)
+
+
+def segment_means_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature means per player type and churn group."""
+    return stats.segment_means(_features(spark, data_dir), churn.FEATURES, "player_type")
+
+
+def welch_ttests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Welch t-test of every feature between churners and the others."""
+    return stats.welch_ttests(_features(spark, data_dir), churn.FEATURES)
+
+
+def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlations among the features and the label."""
+    return stats.correlation_matrix(_features(spark, data_dir), churn.FEATURES + ["churn"])
+
+
+def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded 70/30 train/test split of the model table."""
+    return sampling.stratified_split(_features(spark, data_dir))
+
+
+def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn share of the train and test parts."""
+    features = _features(spark, data_dir)
+    split = sampling.stratified_split(features)
+    return sampling.class_balance(features.select("player_id", "churn").join(split, "player_id"))
+
+
+# --- churn model ------------------------------------------------------------
+
+def logistic_fit_bonus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closed-form one-factor churn model on the fall bonus."""
+    return logistic.one_factor_fit(_features(spark, data_dir), "fall_bonus")
+
+
+def logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logistic churn model on all 22 predictors."""
+    design = churn.design_matrix(_features(spark, data_dir))
+    return logistic.logistic_fit(design, churn.PREDICTORS)[1]
+
+
+def stepwise_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bidirectional stepwise selection of churn predictors; the final
+    model's coefficients with the step at which each term entered."""
+    design = churn.design_matrix(_features(spark, data_dir))
+    result = logistic.stepwise_select(design, churn.PREDICTORS)
+    table = logistic.fit_table(spark, result.fit, result.terms)
+    entered = {}
+    for step, action, term, _, _ in result.trace:
+        if action == "add":
+            entered[term] = step
+        else:
+            entered.pop(term, None)
+    steps = spark.createDataFrame([(t, s) for t, s in entered.items()] or [("", 0)],
+                                  "term string, entered_at_step int")
+    return table.join(steps, "term", "left")
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictors ranked by absolute coefficient."""
+    return logistic.feature_importance(logistic_fit(spark, data_dir))
+
+
+def churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn probability of every model player under the full model."""
+    design = churn.design_matrix(_features(spark, data_dir))
+    fit, _ = logistic.logistic_fit(design, churn.PREDICTORS)
+    return design.select("player_id", "churn", logistic.churn_probability(fit).alias("score"))
+
+
+def churn_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit on the train part, report AUC of train and held-out test."""
+    features = _features(spark, data_dir)
+    design = churn.design_matrix(features).join(sampling.stratified_split(features), "player_id")
+    train = design.where(F.col("split") == "train")
+    fit, _ = logistic.logistic_fit(train, churn.PREDICTORS)
+    scored = design.select("split", "churn", logistic.churn_probability(fit).alias("score"))
+    return evaluation.roc_auc(scored, ["split"]).select(
+        "split", (F.col("positives") + F.col("negatives")).alias("players"), "auc")
+
+
+# --- profiling ----------------------------------------------------------------
+
+INPUTS = ["players", "summer_sessions", "fall_sessions", "summer_payments", "fall_payments"]
+
+
+def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type, filled count and row count of every input column."""
+    t = load_tables(spark, data_dir)
+    parts = [profile.schema_profile(t.table(name), name) for name in INPUTS]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def fall_season_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile of the fall sessions, the one input only profiled."""
+    t = load_tables(spark, data_dir)
+    return profile.schema_profile(t.fall_sessions)
+
+
+def missingness_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per null pattern of every input and of both bases."""
+    t = load_tables(spark, data_dir)
+    parts = [profile.missingness(t.table(name), name) for name in INPUTS]
+    parts.append(profile.missingness(rfm.session_rfm(t.players, t.summer_sessions), "session_base"))
+    parts.append(profile.missingness(rfm.payment_rfm(t.players, t.summer_payments), "payment_base"))
+    return reduce(DataFrame.unionByName, parts)
