@@ -186,7 +186,7 @@ def accuracy_by_cutoff(scored: DataFrame, split: str = "split", parts: tuple = (
     wide = acc.groupBy("cutoff").pivot(split, list(parts)).agg(F.first("acc"))
     base = scored.sparkSession.createDataFrame([(k / CUTOFF_SCALE,) for k in cutoffs], "cutoff double")
     out = base.join(wide, "cutoff", "left")
-    return out.select("cutoff", *[F.col(p).alias(f"{p}_accuracy") for p in parts])
+    return out.select("cutoff", *[F.col(p).alias(f"{p}_accuracy") for p in parts]).orderBy("cutoff")
 
 
 def cost_by_cutoff(scored: DataFrame, cost_fp: float = COST_FALSE_POSITIVE, cost_fn: float = COST_FALSE_NEGATIVE,

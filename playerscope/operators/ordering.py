@@ -6,7 +6,11 @@ in parallel, and add per-band offsets computed from a table with one row per
 band (bounded by the band count, so it is safe to broadcast).
 
 The order must be total (end it with a unique key) so that ties split
-across bands and every rerun of a lost task yields the same positions.
+across bands. The range bounds come from sampling, and two scans of the
+same range shuffle may sample differently, so the banded rows are
+checkpointed (to the shared checkpoint folder) once and both the band sizes
+and the rows are read from that one copy; a lost executor then re-reads the
+checkpoint instead of re-sampling.
 """
 
 from __future__ import annotations
@@ -34,7 +38,7 @@ def global_positions(df: DataFrame, order: list[Column], name: str = "position",
     ranked = ranked.withColumns({
         "_band": F.shiftright("_rid", _LOCAL_BITS),
         "_local": F.col("_rid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)),
-    })
+    }).checkpoint(eager=True)
     sizes = ranked.groupBy("_band").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_band", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
@@ -52,7 +56,7 @@ def running_totals(df: DataFrame, order: list[Column], values: list[str], suffix
     gives the local running sum and a per-band total table gives the offset.
     """
     n = bands or default_partitions(df.sparkSession)
-    banded = df.repartitionByRange(n, *order).withColumn("_band", F.spark_partition_id())
+    banded = df.repartitionByRange(n, *order).withColumn("_band", F.spark_partition_id()).checkpoint(eager=True)
     totals = banded.groupBy("_band").agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
     before_band = Window.orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_band", *[F.coalesce(F.sum(f"_t_{v}").over(before_band), F.lit(0))
