@@ -283,8 +283,10 @@ def linear_predictor(fit: LogitFit) -> Column:
     return expr
 
 
-def churn_probability(fit: LogitFit) -> Column:
-    """1 / (1 + exp(-(b0 + sum b_j x_j)))."""
+def churn_probability(fit: LogitFit | None) -> Column:
+    """1 / (1 + exp(-(b0 + sum b_j x_j))); null without a fitted model."""
+    if fit is None:
+        return F.lit(None).cast("double")
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-linear_predictor(fit)))
 
 

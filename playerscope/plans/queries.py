@@ -271,15 +271,20 @@ def churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn probability of every model player under the full model."""
     design = churn.design_matrix(_features(spark, data_dir))
     fit, _ = logistic.logistic_fit(design, churn.PREDICTORS)
+    if fit is None:
+        # No finite maximum (e.g. separated data): score with the stepwise model.
+        fit = logistic.stepwise_select(design, churn.PREDICTORS).fit
     return design.select("player_id", "churn", logistic.churn_probability(fit).alias("score"))
 
 
 def churn_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit on the train part, report AUC of train and held-out test."""
+    """Select and fit a logistic model on the train part (stepwise, so it
+    stays estimable on small or separable data) and report the AUC of the
+    train part and of the held-out test part."""
     features = _features(spark, data_dir)
     design = churn.design_matrix(features).join(sampling.stratified_split(features), "player_id")
     train = design.where(F.col("split") == "train")
-    fit, _ = logistic.logistic_fit(train, churn.PREDICTORS)
+    fit = logistic.stepwise_select(train, churn.PREDICTORS).fit
     scored = design.select("split", "churn", logistic.churn_probability(fit).alias("score"))
     return evaluation.roc_auc(scored, ["split"]).select(
         "split", (F.col("positives") + F.col("negatives")).alias("players"), "auc")
