@@ -117,13 +117,24 @@ def _solve(h: np.ndarray, g: np.ndarray, max_condition: float = 1e12):
 
 
 def fit_many(design: DataFrame, predictors: list[str], label: str, models: dict,
-             max_iter: int = 60, tol: float = 1e-10) -> dict:
+             max_iter: int = 60, tol: float = 1e-10, start: LogitFit | None = None) -> dict:
     """Fit every model in ``models`` (name -> list of predictor names) by
     Newton's method, all in the same data passes. Returns name ->
     :class:`LogitFit`, or None for a model whose design is singular or
-    which does not converge (e.g. perfect separation)."""
+    which does not converge (e.g. perfect separation). ``start`` warm-starts
+    every model from a fitted model's coefficients (new terms start at 0)."""
     index = {p: i for i, p in enumerate(predictors)}
-    state = {name: ([index[t] for t in terms], np.zeros(len(terms) + 1)) for name, terms in models.items()}
+
+    def initial(terms):
+        beta = np.zeros(len(terms) + 1)
+        if start is not None:
+            known = dict(zip(start.terms, start.coef))
+            beta[0] = known.get(INTERCEPT, 0.0)
+            for i, t in enumerate(terms):
+                beta[i + 1] = known.get(t, 0.0)
+        return beta
+
+    state = {name: ([index[t] for t in terms], initial(terms)) for name, terms in models.items()}
     prev_ll = {name: None for name in models}
     results, it = {}, 0
     while state and it < max_iter:
@@ -137,11 +148,14 @@ def fit_many(design: DataFrame, predictors: list[str], label: str, models: dict,
                 results[name] = None
                 continue
             step, inv = solved
-            done = (prev_ll[name] is not None and abs(ll - prev_ll[name]) <= tol * (abs(ll) + 1.0)
-                    and np.max(np.abs(step)) <= 1e-6 * (np.max(np.abs(beta)) + 1.0))
-            if done:
+            se = np.sqrt(np.clip(np.diag(inv), 0.0, None))
+            # Newton converges quadratically: once the step is negligible
+            # next to the standard errors, the next one is smaller still.
+            small = np.all(np.abs(step) <= tol * 1e3 * (se + np.abs(beta)))
+            flat = prev_ll[name] is not None and abs(ll - prev_ll[name]) <= tol * (abs(ll) + 1.0)
+            if small or (flat and np.max(np.abs(step)) <= 1e-6 * (np.max(np.abs(beta)) + 1.0)):
                 terms = [INTERCEPT] + list(models[name])
-                results[name] = LogitFit(terms, beta, np.sqrt(np.diag(inv)), ll, True, it, n)
+                results[name] = LogitFit(terms, beta + step, se, ll, True, it, n)
                 continue
             prev_ll[name] = ll
             nxt[name] = (idx, beta + step)
@@ -151,13 +165,26 @@ def fit_many(design: DataFrame, predictors: list[str], label: str, models: dict,
     return results
 
 
+def _intercept_only(n: int, positives: float) -> LogitFit | None:
+    """The intercept-only model in closed form: the log odds of the label
+    mean, with standard error 1 / sqrt(n p (1 - p))."""
+    if n <= 0 or positives <= 0 or positives >= n:
+        return None
+    p = positives / n
+    ll = positives * math.log(p) + (n - positives) * math.log(1.0 - p)
+    return LogitFit([INTERCEPT], np.array([math.log(p / (1.0 - p))]),
+                    np.array([1.0 / math.sqrt(n * p * (1.0 - p))]), ll, True, 0, n)
+
+
 def usable_predictors(design: DataFrame, predictors: list[str], label: str,
-                      tolerance: float = 1e-9) -> list[str]:
+                      tolerance: float = 1e-9, with_base: bool = False):
     """Predictors that are neither constant nor an exact linear combination
     of the intercept and earlier predictors, found by a pivoted Cholesky of
-    the cross-product matrix (one data pass)."""
-    gram = _partial_sums(design, predictors, label,
-                         {"gram": (list(range(len(predictors))), np.zeros(len(predictors) + 1))})["gram"][3] * 4.0
+    the cross-product matrix (one data pass). With ``with_base`` also the
+    intercept-only model, from the same pass."""
+    _, n, g, h = _partial_sums(design, predictors, label,
+                               {"gram": (list(range(len(predictors))), np.zeros(len(predictors) + 1))})["gram"]
+    gram = h * 4.0
     kept = [0]
     for j in range(1, len(predictors) + 1):
         k = np.array(kept)
@@ -170,7 +197,11 @@ def usable_predictors(design: DataFrame, predictors: list[str], label: str,
         scale = gram[j, j] if gram[j, j] > 0 else 1.0
         if resid > tolerance * scale:
             kept.append(j)
-    return [predictors[j - 1] for j in kept[1:]]
+    usable = [predictors[j - 1] for j in kept[1:]]
+    if with_base:
+        # At zero coefficients the gradient of the intercept is sum(y) - n / 2.
+        return usable, _intercept_only(n, g[0] + n / 2.0)
+    return usable
 
 
 def fit_table(spark, fit: LogitFit | None, all_terms: list[str]) -> DataFrame:
@@ -193,9 +224,12 @@ def fit_table(spark, fit: LogitFit | None, all_terms: list[str]) -> DataFrame:
 def logistic_fit(design: DataFrame, predictors: list[str], label: str = "churn") -> tuple:
     """Fit churn on every usable predictor; returns (fit, coefficient table).
     Constant or collinear predictors get null rows and stay out of the fit."""
-    design = design.persist(StorageLevel.MEMORY_AND_DISK)
-    usable = usable_predictors(design, predictors, label)
-    fit = fit_many(design, predictors, label, {"full": usable})["full"]
+    cached = design.select(*predictors, label).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        usable = usable_predictors(cached, predictors, label)
+        fit = fit_many(cached, predictors, label, {"full": usable})["full"]
+    finally:
+        cached.unpersist()
     return fit, fit_table(design.sparkSession, fit, predictors)
 
 
@@ -240,17 +274,24 @@ def stepwise_select(design: DataFrame, predictors: list[str], label: str = "chur
     nothing or a term set repeats. Constant, collinear, separating or
     non-converging candidates are skipped; ties break by name.
     """
-    design = design.persist(StorageLevel.MEMORY_AND_DISK)
-    pool = usable_predictors(design, predictors, label)
+    cached = design.select(*predictors, label).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _stepwise(cached, predictors, label, p_enter, p_stay, max_steps)
+    finally:
+        cached.unpersist()
+
+
+def _stepwise(design: DataFrame, predictors: list[str], label: str, p_enter: float, p_stay: float,
+              max_steps: int) -> StepwiseResult:
+    pool, current = usable_predictors(design, predictors, label, with_base=True)
     selected: list = []
-    current = fit_many(design, predictors, label, {"base": []})["base"]
     seen = {tuple()}
     trace = []
     for step in range(1, max_steps + 1):
         changed = False
         remaining = [t for t in pool if t not in selected]
         if remaining:
-            fits = fit_many(design, predictors, label, {t: selected + [t] for t in remaining})
+            fits = fit_many(design, predictors, label, {t: selected + [t] for t in remaining}, start=current)
             ok = [(f.p_of(t), t, f) for t, f in fits.items() if f is not None and np.isfinite(f.p_of(t))]
             if ok:
                 p, term, f = min(ok, key=lambda r: (r[0], r[1]))
@@ -265,7 +306,7 @@ def stepwise_select(design: DataFrame, predictors: list[str], label: str = "chur
             if worst_p <= p_stay:
                 break
             selected = [t for t in selected if t != worst]
-            current = fit_many(design, predictors, label, {"m": selected})["m"]
+            current = fit_many(design, predictors, label, {"m": selected}, start=current)["m"]
             changed = True
             trace.append((step, "remove", worst, float(worst_p), float(current.aic) if current else None))
         key = tuple(sorted(selected))

@@ -78,24 +78,66 @@ def welch_ttests(df: DataFrame, features: list[str], label: str = "churn") -> Da
                       .alias("p_value"))
 
 
+def comoments(df: DataFrame, columns: list[str]):
+    """Count, means and centred cross-product matrix of ``columns`` over rows
+    with no missing value, in one pass: every task reduces its rows to
+    (n, mean vector, co-moment matrix) with numpy, and the partial results,
+    one per task and of size columns^2, are merged exactly on the driver
+    (pairwise update of Chan, Golub and LeVeque)."""
+    import numpy as np
+
+    cols = list(columns)
+    k = len(cols)
+
+    def per_partition(batches):
+        import pandas as pd
+        n, mean, m2 = 0, np.zeros(k), np.zeros((k, k))
+        for pdf in batches:
+            x = pdf[cols].to_numpy(dtype=float)
+            x = x[~np.isnan(x).any(axis=1)]
+            if len(x) == 0:
+                continue
+            bn, bmean = len(x), x.mean(axis=0)
+            c = x - bmean
+            bm2 = c.T @ c
+            delta = bmean - mean
+            tot = n + bn
+            m2 = m2 + bm2 + np.outer(delta, delta) * n * bn / tot
+            mean = mean + delta * bn / tot
+            n = tot
+        yield pd.DataFrame({"n": [n], "mean": [mean.tolist()], "m2": [m2.ravel().tolist()]})
+
+    parts = (df.select(*[F.col(c).cast("double").alias(c) for c in cols])
+             .mapInPandas(per_partition, "n long, mean array<double>, m2 array<double>").collect())
+    n, mean, m2 = 0, np.zeros(k), np.zeros((k, k))
+    for r in parts:
+        if not r.n:
+            continue
+        bmean, bm2 = np.array(r.mean), np.array(r.m2).reshape(k, k)
+        delta = bmean - mean
+        tot = n + r.n
+        m2 = m2 + bm2 + np.outer(delta, delta) * n * r.n / tot
+        mean = mean + delta * r.n / tot
+        n = tot
+    return n, mean, m2
+
+
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson correlation of every ordered pair of ``columns``, diagonal
-    included; null when either column is constant. One pass of numerically
-    stable co-moment aggregates over the unordered pairs."""
-    aggs = [F.stddev_samp(F.col(c).cast("double")).alias(f"sd__{c}") for c in columns]
-    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1:]]
-    aggs += [F.covar_samp(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"cov__{a}__{b}")
-             for a, b in pairs]
-    wide = df.agg(*aggs)
-    entries = []
-    for a in columns:
-        for b in columns:
-            if a == b:
-                value = F.when(F.col(f"sd__{a}") > 0, F.lit(1.0))
+    included; null when either column is constant. The co-moments come from
+    one distributed pass (:func:`comoments`); the result has columns^2 rows."""
+    import math
+
+    n, _, m2 = comoments(df, columns)
+    rows = []
+    for i, a in enumerate(columns):
+        for j, b in enumerate(columns):
+            sa, sb = m2[i, i], m2[j, j]
+            if n < 2 or sa <= 0 or sb <= 0:
+                value = None
+            elif i == j:
+                value = 1.0
             else:
-                x, y = (a, b) if f"cov__{a}__{b}" in wide.columns else (b, a)
-                value = F.try_divide(F.col(f"cov__{x}__{y}"), F.col(f"sd__{x}") * F.col(f"sd__{y}"))
-                value = F.when((F.col(f"sd__{x}") > 0) & (F.col(f"sd__{y}") > 0), value)
-            entries.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
-                                    value.alias("correlation")))
-    return wide.select(F.inline(F.array(*entries)))
+                value = float(m2[i, j] / math.sqrt(sa * sb))
+            rows.append((a, b, value))
+    return df.sparkSession.createDataFrame(rows, "column_a string, column_b string, correlation double")
