@@ -19,12 +19,86 @@ from ..functions.numeric import nan_to_null
 from .ordering import running_totals
 
 
+BRACKET_ACCURACY = 100000
+
+
+def _bracketed(df: DataFrame, value: str | Column, probs: dict[str, float],
+               accuracy: int = BRACKET_ACCURACY):
+    """Exact overall quantiles in two aggregate passes, or None when the
+    sketch's bracket misses a target (the caller then uses the banded
+    method).
+
+    Pass one sketches the values (bounded memory) and reads, for each
+    probability, values whose ranks bracket the target order statistics.
+    Pass two counts the values below each bracket exactly and gathers the
+    distinct values inside the brackets with their counts; that slice holds
+    about 6 n / ``accuracy`` values, whatever n is.
+    """
+    import math
+
+    v = nan_to_null(value).cast("double")
+    values = df.select(v.alias("_v")).where(F.col("_v").isNotNull())
+    margin = 3.0 / accuracy
+    qs = []
+    for p in probs.values():
+        qs += [max(0.0, p - margin), min(1.0, p + margin)]
+    first = values.agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("_v", qs, accuracy).alias("q")).first()
+    n = first["n"]
+    if n == 0:
+        return 0, {name: None for name in probs}
+    edges = first["q"]
+    brackets = [(edges[2 * i], edges[2 * i + 1]) for i in range(len(probs))]
+    inside = F.lit(False)
+    for lo, hi in brackets:
+        inside = inside | ((F.col("_v") >= F.lit(lo)) & (F.col("_v") <= F.lit(hi)))
+    # One pass: values inside a bracket are grouped by value; all others fall
+    # into one null group. Summing the below-counts over groups gives them.
+    grouped = values.groupBy(F.when(inside, F.col("_v")).alias("_k")).agg(
+        F.count(F.lit(1)).alias("c"),
+        *[F.count_if(F.col("_v") < F.lit(lo)).alias(f"b{i}") for i, (lo, _) in enumerate(brackets)]).collect()
+    below = {f"b{i}": sum(r[f"b{i}"] for r in grouped) for i in range(len(brackets))}
+    slice_ = sorted((r["_k"], r["c"]) for r in grouped if r["_k"] is not None)
+    out = {}
+    for i, (name, p) in enumerate(probs.items()):
+        lo, hi = brackets[i]
+        h = (n - 1) * p
+        targets = [math.floor(h), math.ceil(h)]
+        pos, found = below[f"b{i}"], {}
+        for val, c in slice_:
+            if val < lo or val > hi:
+                continue
+            for t in targets:
+                if pos <= t < pos + c:
+                    found[t] = val
+            pos += c
+        if any(t not in found for t in targets):
+            return None
+        x_lo, x_hi = found[targets[0]], found[targets[1]]
+        out[name] = x_lo + (h - targets[0]) * (x_hi - x_lo)
+    return n, out
+
+
 def exact_quantiles(df: DataFrame, value: str | Column, probs: dict[str, float],
                     by: list[str] | None = None) -> DataFrame:
     """Per group of ``by`` (or overall): ``n`` and one column per entry of
     ``probs`` (name -> probability). Nulls and NaN are left out; with no
-    values the group is absent (overall: n = 0 and null quantiles)."""
+    values the group is absent (overall: n = 0 and null quantiles).
+
+    Overall quantiles use two bracketing passes (:func:`_bracketed`) and
+    return a one-row table; grouped ones, and any bracket miss, use banded
+    running counts."""
     keys = list(by or [])
+    if not keys:
+        found = _bracketed(df, value, probs)
+        if found is not None:
+            n, qs = found
+            schema = "n bigint, " + ", ".join(f"{name} double" for name in probs)
+            return df.sparkSession.createDataFrame([(n, *[qs[name] for name in probs])], schema)
+    return _banded_quantiles(df, value, probs, keys)
+
+
+def _banded_quantiles(df: DataFrame, value: str | Column, probs: dict[str, float], keys: list[str]) -> DataFrame:
+    """Exact quantiles from banded running counts over distinct values."""
     v = nan_to_null(value).cast("double")
     values = df.select(*keys, v.alias("_v")).where(F.col("_v").isNotNull())
     counts = values.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))

@@ -23,9 +23,18 @@ def band_edges(base: DataFrame, value: str, exact: bool = True) -> DataFrame:
     return fn(base, value, BAND_PROBS)
 
 
+def _materialized(base: DataFrame, column: str) -> DataFrame:
+    """The base's value column written once to the checkpoint folder, so the
+    passes over it do not recompute the event aggregation."""
+    return base.select(column).checkpoint(eager=True)
+
+
 def value_quantiles(session_base: DataFrame, payment_base: DataFrame, exact: bool = True) -> DataFrame:
     """Rows 'duration' (total session duration) and 'spend' (total spend)
     with the value count and both band edges."""
+    if exact:
+        session_base = _materialized(session_base, "total_duration")
+        payment_base = _materialized(payment_base, "spend")
     parts = [band_edges(session_base, "total_duration", exact).select(F.lit("duration").alias("measure"), "*"),
              band_edges(payment_base, "spend", exact).select(F.lit("spend").alias("measure"), "*")]
     return parts[0].unionByName(parts[1])
@@ -41,6 +50,9 @@ def _decoded(base: DataFrame) -> dict:
 
 def _segment(base: DataFrame, value: str, band_name: str, frequency: bins.BinSpec,
              seniority: bins.BinSpec, exact: bool, keep: tuple = ()) -> DataFrame:
+    # The base is read by the edge passes and by the projection: write it
+    # once instead of aggregating the events again for each read.
+    base = base.checkpoint(eager=True)
     edges = band_edges(base, value, exact).select(F.struct("q33", "q66").alias("e")).scalar()
     q33, q66 = edges.getField("q33"), edges.getField("q66")
     return base.select(

@@ -72,3 +72,22 @@ def test_approx_quantiles_stay_within_rank_error(skewed):
         target = (n - 1) * p
         lo, hi = vals.index(r[name]), n - 1 - vals[::-1].index(r[name])
         assert min(abs(lo - target), abs(hi - target), 0 if lo <= target <= hi else n) <= -(-n // 100)
+
+
+def test_banded_fallback_matches_numpy(skewed):
+    from playerscope.operators.quantiles import _banded_quantiles
+    df, rows = skewed
+    r = _banded_quantiles(df, "v", {"q33": 0.33, "q66": 0.66}, []).first()
+    vals = np.array([v for _, v, _ in rows])
+    assert r.n == len(rows)
+    assert (r.q33, r.q66) == (pytest.approx(np.quantile(vals, 0.33)), pytest.approx(np.quantile(vals, 0.66)))
+
+
+def test_bracketed_quantiles_with_small_sketch(skewed):
+    from playerscope.operators.quantiles import _bracketed
+    df, rows = skewed
+    vals = np.array([v for _, v, _ in rows])
+    found = _bracketed(df, "v", {"q33": 0.33, "q66": 0.66}, accuracy=50)
+    assert found is not None and found[0] == len(rows)
+    assert found[1]["q33"] == pytest.approx(np.quantile(vals, 0.33))
+    assert found[1]["q66"] == pytest.approx(np.quantile(vals, 0.66))
