@@ -31,6 +31,9 @@ def stratified_split(df: DataFrame, label: str = "churn", key: str = "player_id"
     so the split depends only on the seed and the keys, never on
     partitioning. The per-class counts (one row per class) are the only data
     brought to the driver."""
+    # The keys are read three times (class counts, range sampling, banding):
+    # write the two columns once.
+    df = df.select(key, label).checkpoint(eager=True)
     counts = {r[0]: r[1] for r in df.groupBy(label).count().collect()}
     quota = class_quotas(counts, test_share)
     order = [F.col(label).asc_nulls_first(), F.xxhash64(F.lit(seed), F.col(key)).asc(), F.col(key).asc()]

@@ -227,7 +227,7 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn share of the train and test parts."""
-    features = _features(spark, data_dir)
+    features = _features(spark, data_dir).checkpoint(eager=True)
     split = sampling.stratified_split(features)
     return sampling.class_balance(features.select("player_id", "churn").join(split, "player_id"))
 
@@ -281,7 +281,8 @@ def churn_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select and fit a logistic model on the train part (stepwise, so it
     stays estimable on small or separable data) and report the AUC of the
     train part and of the held-out test part."""
-    features = _features(spark, data_dir)
+    # The model table feeds the split, the fit and the scoring: write it once.
+    features = _features(spark, data_dir).checkpoint(eager=True)
     design = churn.design_matrix(features).join(sampling.stratified_split(features), "player_id")
     train = design.where(F.col("split") == "train")
     fit = logistic.stepwise_select(train, churn.PREDICTORS).fit
