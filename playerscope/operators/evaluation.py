@@ -237,6 +237,8 @@ def metrics_at_optimal_cutoff(scored: DataFrame, cost_fp: float = COST_FALSE_POS
                               score: str = "score") -> DataFrame:
     """Rates (score > c) and outcome-tag counts (score >= c) at the cheapest
     cutoff c; c enters the plan as a scalar subquery."""
+    # Four aggregates read the scored rows: write them once.
+    scored = scored.select(label, score).checkpoint(eager=True)
     best = optimal_cutoff(cost_by_cutoff(scored, cost_fp, cost_fn, label=label, score=score))
     c = best.select("cutoff").scalar()
     strict = _counts(scored, classify(score, c), label, [])
