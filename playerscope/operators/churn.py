@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ..functions import labels
 from ..functions.dates import AS_OF, tenure_days
 from ..functions.numeric import percent
+from .prepare import one_hot
 from .rfm import outcome_spend, payment_aggregate, player_attributes, session_aggregate
 
 
@@ -82,16 +83,17 @@ def churn_features(players: DataFrame, sessions: DataFrame, payments: DataFrame,
     return table.select("player_id", *FEATURES, "churn").na.drop(subset=FEATURES + ["churn"])
 
 
-DUMMIES = {"income": [1, 2], "player_type": [1, 2, 3]}
-PREDICTORS = [f for f in FEATURES if f not in DUMMIES] + [f"{k}_{v}" for k, vs in DUMMIES.items() for v in vs]
+# Coded features and their levels; the lowest level is the baseline.
+DUMMIES = {"income": [0, 1, 2], "player_type": [0, 1, 2, 3]}
+PREDICTORS = [f for f in FEATURES if f not in DUMMIES] + [f"{k}_{v}" for k, vs in DUMMIES.items() for v in vs[1:]]
 
 
 def design_matrix(features: DataFrame) -> DataFrame:
     """Features as doubles, with income and player type dummy-coded against
     their lowest level (22 predictors); churn stays an integer."""
     plain = [F.col(f).cast("double").alias(f) for f in FEATURES if f not in DUMMIES]
-    dummies = [(F.col(k) == v).cast("double").alias(f"{k}_{v}") for k, vs in DUMMIES.items() for v in vs]
-    return features.select("player_id", *plain, *dummies, "churn")
+    coded = one_hot(features.select("player_id", *plain, *DUMMIES, "churn"), list(DUMMIES), levels=DUMMIES)
+    return coded.select("player_id", *PREDICTORS, "churn")
 
 
 def churn_rate_by(features: DataFrame, dimensions: tuple = ("fall_bonus", "player_type")) -> DataFrame:
