@@ -1,4 +1,4 @@
-"""Reference SQL of the reports, for checking them against DuckDB.
+"""DuckDB SQL stating what each report returns, used to check the reports.
 
 Each ``sql/<report>.sql`` file states what one report returns over views
 named after the input tables (players, summer_sessions, fall_sessions,
@@ -26,7 +26,7 @@ FULL = ["session_rfm", "payment_rfm", "outcome_spend", "sessions_enriched", "val
 PARTIAL = ["logistic_fit_bonus"]
 
 
-def reference_sql(report: str) -> str:
+def sql_for(report: str) -> str:
     """Standalone DuckDB SQL for ``report``."""
     body = (SQL_DIR / f"{report}.sql").read_text()
     bases = (SQL_DIR / "_bases.sql").read_text()
