@@ -30,3 +30,9 @@ def percent(part: Column | str, whole: Column | str, places: int | None = 2) ->
     w = F.col(whole) if isinstance(whole, str) else whole
     value = F.try_divide(p.cast("double") * F.lit(100.0), w.cast("double"))
     return round_half_even(value, places) if places is not None else value
+
+
+def percent_label(col: Column | str, places: int = 1) -> Column:
+    """A percentage as display text, e.g. 12.3%, rounded half-even."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.when(c.isNotNull(), F.format_string(f"%.{places}f%%", round_half_even(c, places)))

@@ -119,3 +119,12 @@ def test_nan_distance_counts_as_missing(spark):
     r = rfm.session_rfm(players, sessions).first()
     assert (r.frequency, r.total_duration, r.distance, r.recency_days) == (2, 5, 2.5, 28)
     assert not math.isnan(r.distance)
+
+
+def test_percent_helpers(spark):
+    from playerscope.functions.numeric import percent, percent_label, round_half_even
+    df = spark.createDataFrame([(1, 8), (0, 0), (1, 3)], "a long, b long")
+    got = df.select(percent("a", "b").alias("p"), percent_label(percent("a", "b", None)).alias("s")).collect()
+    assert [(r.p, r.s) for r in got] == [(12.5, "12.5%"), (None, None), (33.33, "33.3%")]
+    tie = spark.createDataFrame([(0.125,), (0.375,)], "x double").select(round_half_even("x", 2).alias("r"))
+    assert [r.r for r in tie.collect()] == [0.12, 0.38]
