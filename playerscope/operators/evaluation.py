@@ -94,13 +94,27 @@ def roc_auc(scored: DataFrame, by: list[str] | None = None, label: str = "churn"
                       F.coalesce("negatives", F.lit(0)).cast("bigint").alias("negatives"), auc.alias("auc"))
 
 
-def roc_auc_binned(scored: DataFrame, bins: int = 10000, label: str = "churn", score: str = "score") -> DataFrame:
-    """AUC from scores binned on [0, 1] into ``bins`` cells: one aggregate
-    pass and a running total over at most ``bins`` rows. Pairs in the same
-    cell count one half, so the error is at most the share of such pairs."""
+def roc_auc_binned(scored: DataFrame, bins: int = 1000, label: str = "churn", score: str = "score",
+                   accuracy: int = 10000) -> DataFrame:
+    """AUC from scores grouped into about ``bins`` equal-frequency bins.
+
+    One sketch pass gives the bin edges (quantiles of the score), MLlib's
+    Bucketizer files each row into its bin, and a running total over at most
+    ``bins`` rows gives the pair counts. Pairs in the same bin count one
+    half, as ties do in the exact AUC, so the error is at most half the share
+    of (positive, negative) pairs that share a bin but differ in score;
+    equal-frequency bins keep that share near 1 / ``bins`` for balanced
+    classes wherever the scores concentrate."""
+    from pyspark.ml.feature import Bucketizer
+
     y = F.col(label)
-    cell = F.least(F.greatest(F.floor(F.col(score) * bins), F.lit(0)), F.lit(bins - 1)).cast("int")
-    per = scored.groupBy(cell.alias("_b")).agg(F.count_if(y == 1).alias("_pos"), F.count_if(y == 0).alias("_neg"))
+    rows = scored.select(F.col(score).cast("double").alias("_s"), y.alias("_y")).where(F.col("_s").isNotNull())
+    probs = [i / bins for i in range(1, bins)]
+    edges = rows.agg(F.percentile_approx("_s", probs, accuracy)).first()[0] or []
+    splits = [float("-inf")] + sorted(set(edges)) + [float("inf")]
+    binned = Bucketizer(splits=splits, inputCol="_s", outputCol="_b").transform(rows)
+    per = binned.groupBy("_b").agg(F.count_if(F.col("_y") == 1).alias("_pos"),
+                                   F.count_if(F.col("_y") == 0).alias("_neg"))
     below = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     per = per.withColumn("_neg_before", F.coalesce(F.sum("_neg").over(below), F.lit(0)))
     agg = per.agg(F.sum("_pos").cast("bigint").alias("positives"), F.sum("_neg").cast("bigint").alias("negatives"),

@@ -112,3 +112,16 @@ def test_precision_without_predicted_positives_is_zero(spark):
     df = spark.createDataFrame([(1, 1, 0.1), (2, 0, 0.2)], "player_id long, churn int, score double")
     m = ev.classification_metrics(df).first()
     assert m.precision == 0.0 and m.sensitivity == 0.0
+
+
+def test_binned_auc_with_concentrated_scores(spark):
+    import random
+    rng = random.Random(5)
+    # Scores crowded into a narrow interval, with a real signal.
+    rows = []
+    for i in range(4000):
+        churn = i % 3 == 0
+        rows.append((i, int(churn), 0.5 + 1e-4 * rng.random() + (2e-5 if churn else 0.0)))
+    df = spark.createDataFrame(rows, "player_id long, churn int, score double")
+    exact = ev.roc_auc(df).first().auc
+    assert abs(ev.roc_auc_binned(df).first().auc - exact) <= 0.005
