@@ -1,4 +1,4 @@
-"""Empty inputs, one class, and players missing from one side."""
+"""Empty inputs, one class, and players missing from one side (made-up rows)."""
 
 from __future__ import annotations
 

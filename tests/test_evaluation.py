@@ -13,6 +13,7 @@ CHURN = [1, 1, 0, 1, 0, 0, 1, 0, 0, 0]
 
 @pytest.fixture
 def ten(spark):
+    # Made-up scored players for the test.
     rows = [(i + 1, c, s, "train" if i % 2 else "validation") for i, (s, c) in enumerate(zip(SCORES, CHURN))]
     return spark.createDataFrame(rows, "player_id long, churn int, score double, split string")
 

@@ -22,6 +22,7 @@ def _numpy_fit(x, y, iters=50):
 
 @pytest.fixture(scope="module")
 def synthetic(spark):
+    # Made-up players with a planted churn signal, for the test.
     rng = np.random.default_rng(11)
     n = 3000
     a = rng.integers(0, 2, n).astype(float)           # planted: lowers churn

@@ -14,6 +14,7 @@ from playerscope.operators.quantiles import approx_quantiles, exact_quantiles
 
 @pytest.fixture
 def skewed(spark):
+    # Made-up keyed values for the test.
     rng = random.Random(7)
     # A third of the rows share one value, the rest are spread out.
     rows = [(i, 5.0 if i % 3 == 0 else float(rng.randint(0, 400)), "a" if i % 4 else "b") for i in range(3000)]

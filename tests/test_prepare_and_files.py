@@ -15,6 +15,7 @@ from playerscope.sources.tables import PLAYERS_SCHEMA
 
 @pytest.fixture
 def small(spark):
+    # Made-up rows for the test.
     rows = [(1, 0, 2.0, "a"), (2, 1, float("nan"), "b"), (3, None, None, "c"), (4, 1, 4.0, "a")]
     return spark.createDataFrame(rows, "id long, churn int, x double, g string")
 

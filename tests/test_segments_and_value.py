@@ -25,6 +25,7 @@ def _payments(spark, rows):
 
 @pytest.fixture
 def four_payers(spark):
+    # Made-up players and payments for the test.
     players = spark.createDataFrame(
         [(1, D(2021, 1, 1), 0, 30, 1, 0, 0), (2, D(2020, 1, 1), 1, 20, 0, 2, 1),
          (3, D(2022, 8, 1), 0, 40, 2, 3, 0), (4, D(2019, 1, 1), 1, 50, 1, 1, 1),

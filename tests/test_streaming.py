@@ -22,6 +22,7 @@ def _ts(day, hour=0):
 def test_payment_stream_with_resends_late_rows_and_restart(spark):
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     source, result, ckpt = f"{base}/source", f"{base}/result", f"{base}/ckpt"
+    # Made-up payments for the test, arriving in two waves.
     wave1 = [(1, 10, D(2022, 8, 1), Decimal("0.99"), _ts(1)), (2, 10, D(2022, 8, 3), Decimal("4.99"), _ts(3)),
              (3, 11, D(2022, 8, 2), None, _ts(2)), (1, 10, D(2022, 8, 1), Decimal("0.99"), _ts(1))]
     wave2 = [(1, 10, D(2022, 8, 1), Decimal("0.99"), _ts(1)),          # resent in a later file
