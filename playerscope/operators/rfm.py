@@ -84,15 +84,32 @@ def outcome_spend(next_payments: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("fall_payments"), F.sum("amount").alias("fall_spend")))
 
 
-def sessions_enriched(players: DataFrame, sessions: DataFrame) -> DataFrame:
+def heavy_hitters(events: DataFrame, key: str = "player_id", share: float = 0.01) -> list:
+    """Keys holding more than ``share`` of all events (at most 1 / share of
+    them), from a per-key count that is reduced map-side."""
+    counts = events.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).first()[0] or 0
+    limit = int(1 / share) + 1
+    return [r[key] for r in counts.where(F.col("_n") > total * share).limit(limit).collect()]
+
+
+def sessions_enriched(players: DataFrame, sessions: DataFrame, hot_share: float = 0.01) -> DataFrame:
     """Every distinct session with its player's attributes; orphans kept.
 
-    This is an event-grain join, so the attribute side is shuffled once on
-    the player key (or broadcast by adaptive execution when small). A player
-    holding a large share of sessions makes one join partition large; the
-    adaptive skew-join rule splits it.
+    This is an event-grain join. A player holding a large share of all
+    sessions would put all of them into one join task, so players above
+    ``hot_share`` of the sessions are joined separately against a broadcast
+    of just their attribute rows (at most 1 / ``hot_share`` rows); all other
+    sessions take the ordinary shuffled (or adaptively broadcast) join.
     """
     events = distinct_rows(sessions, "session_id")
-    return events.join(player_attributes(players), "player_id", "left").select(
-        "session_id", "player_id", *[c for c in events.columns if c not in ("session_id", "player_id")],
-        *PLAYER_ATTRIBUTES)
+    attrs = player_attributes(players)
+    columns = ["session_id", "player_id", *[c for c in events.columns if c not in ("session_id", "player_id")],
+               *PLAYER_ATTRIBUTES]
+    hot = heavy_hitters(sessions, "player_id", hot_share)
+    if not hot:
+        return events.join(attrs, "player_id", "left").select(*columns)
+    is_hot = F.col("player_id").isin(hot)
+    cold = events.where(~is_hot).join(attrs.where(~is_hot), "player_id", "left")
+    heavy = events.where(is_hot).join(F.broadcast(attrs.where(is_hot)), "player_id", "left")
+    return cold.select(*columns).unionByName(heavy.select(*columns))

@@ -129,3 +129,15 @@ def test_percent_helpers(spark):
     assert [(r.p, r.s) for r in got] == [(12.5, "12.5%"), (None, None), (33.33, "33.3%")]
     tie = spark.createDataFrame([(0.125,), (0.375,)], "x double").select(round_half_even("x", 2).alias("r"))
     assert [r.r for r in tie.collect()] == [0.12, 0.38]
+
+
+def test_sessions_enriched_splits_hot_players(spark, data_root):
+    from playerscope.sources.tables import load_tables
+    t = load_tables(spark, f"{data_root}/odd")
+    hot = rfm.heavy_hitters(t.summer_sessions, "player_id", 0.01)
+    assert 1 <= len(hot) <= 101
+    split = rfm.sessions_enriched(t.players, t.summer_sessions)
+    plain = rfm.sessions_enriched(t.players, t.summer_sessions, hot_share=1.0)
+    assert split.count() == plain.count() == t.summer_sessions.select("session_id").distinct().count()
+    key = ["session_id", "gender", "age", "registration_date"]
+    assert sorted(map(tuple, split.select(*key).collect())) == sorted(map(tuple, plain.select(*key).collect()))
