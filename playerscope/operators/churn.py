@@ -106,6 +106,31 @@ def churn_rate_by(features: DataFrame, dimensions: tuple = ("fall_bonus", "playe
     return agg.withColumn("churn_pct", percent("churners", "players", places=None))
 
 
+# Segment dimensions of the payment base whose churn rates are compared.
+CHURN_SEGMENT_DIMENSIONS = ["frequency_segment", "recency_segment", "seniority_segment", "age_segment",
+                            "spend_band", "gender_label", "player_type_label", "income_label"]
+
+
+def churn_by_segment(churn_base_df: DataFrame, payment_segmented: DataFrame,
+                     dimensions: list[str] = CHURN_SEGMENT_DIMENSIONS) -> DataFrame:
+    """Payers, churners and rounded churn percentage per value of each
+    segment dimension of the payment base; players without a value in a
+    dimension are left out of that dimension only.
+
+    Both inputs are per-player aggregates keyed by player_id, so the join
+    reuses their hash partitioning; the stacked rows are then reduced
+    map-side to one partial row per dimension value before the small final
+    shuffle."""
+    seg = payment_segmented.select("player_id", *dimensions)
+    joined = churn_base_df.select("player_id", "churn").join(seg, "player_id")
+    stacked = (joined.select("churn", *dimensions)
+               .unpivot(["churn"], dimensions, "dimension", "value")
+               .where(F.col("value").isNotNull()))
+    agg = stacked.groupBy("dimension", "value").agg(F.count(F.lit(1)).alias("payers"),
+                                                    F.sum("churn").cast("bigint").alias("churners"))
+    return agg.withColumn("churn_pct", percent("churners", "payers"))
+
+
 def churn_by_lifecycle_cell(churn_base_df: DataFrame, payment_segmented: DataFrame) -> DataFrame:
     """Payers, churners and rounded churn percentage per observed payment
     frequency x recency cell."""

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import percent
+from ..session import written_once
 from .ordering import global_positions, running_totals
 
 CUTOFF_SCALE = 100
@@ -252,7 +253,7 @@ def metrics_at_optimal_cutoff(scored: DataFrame, cost_fp: float = COST_FALSE_POS
     """Rates (score > c) and outcome-tag counts (score >= c) at the cheapest
     cutoff c; c enters the plan as a scalar subquery."""
     # Four aggregates read the scored rows: write them once.
-    scored = scored.select(label, score).checkpoint(eager=True)
+    scored = written_once(scored.select(label, score))
     best = optimal_cutoff(cost_by_cutoff(scored, cost_fp, cost_fn, label=label, score=score))
     c = best.select("cutoff").scalar()
     strict = _counts(scored, classify(score, c), label, [])

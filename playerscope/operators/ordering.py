@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import default_partitions
+from ..session import default_partitions, written_once
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
@@ -35,10 +35,10 @@ def global_positions(df: DataFrame, order: list[Column], name: str = "position",
     ranked = (df.repartitionByRange(n, *order)
               .sortWithinPartitions(*order)
               .withColumn("_rid", F.monotonically_increasing_id()))
-    ranked = ranked.withColumns({
+    ranked = written_once(ranked.withColumns({
         "_band": F.shiftright("_rid", _LOCAL_BITS),
         "_local": F.col("_rid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)),
-    }).checkpoint(eager=True)
+    }))
     sizes = ranked.groupBy("_band").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_band", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
@@ -56,7 +56,7 @@ def running_totals(df: DataFrame, order: list[Column], values: list[str], suffix
     gives the local running sum and a per-band total table gives the offset.
     """
     n = bands or default_partitions(df.sparkSession)
-    banded = df.repartitionByRange(n, *order).withColumn("_band", F.spark_partition_id()).checkpoint(eager=True)
+    banded = written_once(df.repartitionByRange(n, *order).withColumn("_band", F.spark_partition_id()))
     totals = banded.groupBy("_band").agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
     before_band = Window.orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_band", *[F.coalesce(F.sum(f"_t_{v}").over(before_band), F.lit(0))

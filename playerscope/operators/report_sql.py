@@ -16,7 +16,7 @@ SQL_DIR = Path(__file__).parent / "sql"
 FULL = ["session_rfm", "payment_rfm", "outcome_spend", "sessions_enriched", "value_quantiles", "session_segments",
         "payment_segments", "segment_counts", "segment_shares", "lifecycle_grid", "lifecycle_grid_mix_type",
         "player_value", "mean_clv", "clv_by_lifecycle_cell", "churn_base_job", "churn_rate", "churn_features",
-        "churn_rate_by", "churn_by_lifecycle_cell", "seniority_by_type", "lifecycle_grid_by_gender",
+        "churn_rate_by", "churn_by_lifecycle_cell", "churn_by_segment", "seniority_by_type", "lifecycle_grid_by_gender",
         "lifecycle_grid_by_type", "lifecycle_grid_by_type_seniority", "payment_grid_by_type_income",
         "lifecycle_grid_mix_seniority", "clv_by_profile", "clv_preview", "clv_box_stats", "class_means",
         "segment_means_by_type", "design_matrix", "player_value_job", "fall_season_profile",

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numeric import percent
+from ..session import written_once
 from .ordering import global_positions
 
 
@@ -33,7 +34,7 @@ def stratified_split(df: DataFrame, label: str = "churn", key: str = "player_id"
     brought to the driver."""
     # The keys are read three times (class counts, range sampling, banding):
     # write the two columns once.
-    df = df.select(key, label).checkpoint(eager=True)
+    df = written_once(df.select(key, label))
     counts = {r[0]: r[1] for r in df.groupBy(label).count().collect()}
     quota = class_quotas(counts, test_share)
     order = [F.col(label).asc_nulls_first(), F.xxhash64(F.lit(seed), F.col(key)).asc(), F.col(key).asc()]

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import bins, labels
+from ..session import written_once
 from .quantiles import approx_quantiles, exact_quantiles
 
 BAND_PROBS = {"q33": 0.33, "q66": 0.66}
@@ -26,7 +27,7 @@ def band_edges(base: DataFrame, value: str, exact: bool = True) -> DataFrame:
 def _materialized(base: DataFrame, column: str) -> DataFrame:
     """The base's value column written once to the checkpoint folder, so the
     passes over it do not recompute the event aggregation."""
-    return base.select(column).checkpoint(eager=True)
+    return written_once(base.select(column))
 
 
 def value_quantiles(session_base: DataFrame, payment_base: DataFrame, exact: bool = True) -> DataFrame:
@@ -52,7 +53,7 @@ def _segment(base: DataFrame, value: str, band_name: str, frequency: bins.BinSpe
              seniority: bins.BinSpec, exact: bool, keep: tuple = ()) -> DataFrame:
     # The base is read by the edge passes and by the projection: write it
     # once instead of aggregating the events again for each read.
-    base = base.checkpoint(eager=True)
+    base = written_once(base)
     edges = band_edges(base, value, exact).select(F.struct("q33", "q66").alias("e")).scalar()
     q33, q66 = edges.getField("q33"), edges.getField("q66")
     return base.select(

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import churn, evaluation, lifecycle, logistic, profile, rfm, sampling, segments, stats, value
+from ..session import written_once
 from ..sources.tables import load_tables
 
 
@@ -185,6 +186,13 @@ def churn_by_lifecycle_cell(spark: SparkSession, data_dir: str) -> DataFrame:
                                          segments.payment_segments(rfm.payment_rfm(t.players, t.summer_payments)))
 
 
+def churn_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate per value of each payment-base segment dimension."""
+    t = load_tables(spark, data_dir)
+    return churn.churn_by_segment(churn.churn_base(t.summer_payments, t.fall_payments),
+                                  segments.payment_segments(rfm.payment_rfm(t.players, t.summer_payments)))
+
+
 def churn_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model table."""
     return _features(spark, data_dir)
@@ -227,7 +235,7 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn share of the train and test parts."""
-    features = _features(spark, data_dir).checkpoint(eager=True)
+    features = written_once(_features(spark, data_dir))
     split = sampling.stratified_split(features)
     return sampling.class_balance(features.select("player_id", "churn").join(split, "player_id"))
 
@@ -282,7 +290,7 @@ def churn_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     stays estimable on small or separable data) and report the AUC of the
     train part and of the held-out test part."""
     # The model table feeds the split, the fit and the scoring: write it once.
-    features = _features(spark, data_dir).checkpoint(eager=True)
+    features = written_once(_features(spark, data_dir))
     design = churn.design_matrix(features).join(sampling.stratified_split(features), "player_id")
     train = design.where(F.col("split") == "train")
     fit = logistic.stepwise_select(train, churn.PREDICTORS).fit

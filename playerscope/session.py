@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings the library is tuned for; a cluster deployment sizes
 # shuffle partitions to its cores and data volume.
@@ -58,6 +59,19 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/playerscope/{purpose}/run-{uuid.uuid4().hex[:12]}"
 
 
+def written_once(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder, for inputs read by
+    several passes: the lineage is cut, so the passes neither recompute it
+    nor lose it with an executor.
+
+    A checkpointed plan keeps the column identities of its source; the
+    columns are projected under fresh identities so that the result can be
+    joined with another branch of the same source (a self-join Catalyst
+    would otherwise reject). The projection keeps the partitioning."""
+    saved = df.checkpoint(eager=True)
+    return saved.select(*[F.col(f"`{c}`").alias(c) for c in saved.columns])
+
+
 def default_partitions(spark: SparkSession) -> int:
     """The session's shuffle partition count, used as the number of bands
     when a global order has to be split across tasks."""

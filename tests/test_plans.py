@@ -38,3 +38,14 @@ def test_player_aggregates_join_without_reshuffle(spark, sf001):
     # each shuffled once to dedupe and once to aggregate (players once): the
     # joins between them add no exchange of their own.
     assert plan.count("Exchange hashpartitioning") == 7
+
+
+@pytest.mark.parametrize("name", ["churn_by_lifecycle_cell", "churn_by_segment", "class_balance"])
+def test_written_inputs_rejoin_their_source_without_adaptive_execution(spark, sf001, name):
+    # A checkpointed base joined with another branch of the same scan must
+    # resolve also when adaptive execution is off.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert getattr(q, name)(spark, sf001).count() > 0
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")

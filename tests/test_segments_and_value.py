@@ -141,3 +141,17 @@ def test_sessions_enriched_splits_hot_players(spark, data_root):
     assert split.count() == plain.count() == t.summer_sessions.select("session_id").distinct().count()
     key = ["session_id", "gender", "age", "registration_date"]
     assert sorted(map(tuple, split.select(*key).collect())) == sorted(map(tuple, plain.select(*key).collect()))
+
+
+def test_churn_by_segment_hand_worked(spark, four_payers):
+    players, summer, fall = four_payers
+    base = churn.churn_base(summer, fall)
+    seg = segments.payment_segments(rfm.payment_rfm(players, summer))
+    rows = {(r["dimension"], r["value"]): (r["payers"], r["churners"], r["churn_pct"])
+            for r in churn.churn_by_segment(base, seg).collect()}
+    # Player 1 paid again in the fall; 2 did not; 3's fall payments net to
+    # zero; 4's fall refund is not zero spend.
+    assert rows[("frequency_segment", "2")] == (1, 0, 0.0)
+    assert rows[("frequency_segment", "1")] == (3, 2, 66.67)
+    assert rows[("gender_label", "Male")] == (2, 1, 50.0)
+    assert sum(p for (d, _), (p, _, _) in rows.items() if d == "player_type_label") == 4
