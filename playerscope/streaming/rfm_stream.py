@@ -15,6 +15,10 @@ The backend resends events and delivers some very late, so the stream:
 
 Exactly-once follows from the checkpoint: the state store and source
 offsets are restored on restart, and the upsert is idempotent per batch.
+
+The seen keys grow with the data, so large deployments run the streams with
+the RocksDB state store (set by :func:`playerscope.session.build_session`);
+the provider is fixed by a query's first run and kept in its checkpoint.
 """
 
 from __future__ import annotations

@@ -57,3 +57,28 @@ def test_session_stream_matches_batch(spark, data_root):
     batch = rfm.session_rfm(players, sessions).select(*rfm_stream.SESSION_COLUMNS).collect()
     assert_same_rows([tuple(r) for r in got], [tuple(r) for r in batch])
     assert SESSIONS_SCHEMA.fieldNames()[0] == "session_id"
+
+
+def test_payment_stream_on_rocksdb_state_matches_batch(spark, data_root):
+    from playerscope.session import DEFAULT_CONF
+    key = "spark.sql.streaming.stateStore.providerClass"
+    changelog = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, DEFAULT_CONF[key])
+    spark.conf.set(changelog, DEFAULT_CONF[changelog])
+    try:
+        base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        source, result, ckpt = f"{base}/source", f"{base}/result", f"{base}/ckpt"
+        payments = spark.read.parquet(f"{data_root}/odd/summer_payments.parquet")
+        cut = dt.datetime(2022, 7, 20)
+        payments.where(payments.received_at <= cut).write.mode("append").parquet(source)
+        rfm_stream.payment_rfm_stream(spark, source, result, ckpt)
+        payments.where(payments.received_at > cut).repartition(3).write.mode("append").parquet(source)
+        rfm_stream.payment_rfm_stream(spark, source, result, ckpt, max_files_per_trigger=2)
+        got = rfm_stream.read_result(spark, result).select(*rfm_stream.PAYMENT_COLUMNS).collect()
+        players = spark.read.parquet(f"{data_root}/odd/players.parquet")
+        batch = rfm.payment_rfm(players, payments).select(*rfm_stream.PAYMENT_COLUMNS).collect()
+        assert_same_rows([tuple(r) for r in got], [tuple(r) for r in batch])
+    finally:
+        spark.conf.set(key, before)
+        spark.conf.unset(changelog)
