@@ -40,7 +40,12 @@ def bad_row(source: str) -> Column:
 def validate_inputs(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Write ``<output_dir>/clean/<table>`` and ``<output_dir>/quarantine``
     (source, key, row as JSON) and return per-input counts: rows read,
-    distinct rows, quarantined and clean."""
+    distinct rows, quarantined and clean.
+
+    The rules are row predicates over columns the dedup groups by, so
+    Catalyst pushes each branch's predicate below the dedup into the scan:
+    the clean and the quarantine write each shuffle only their own rows,
+    and every input is shuffled once in total."""
     counts, quarantined = [], []
     for name, (schema, key) in TABLES.items():
         raw = read_table(spark, table_path(data_dir, name), schema, strict=True)

@@ -49,3 +49,18 @@ def test_written_inputs_rejoin_their_source_without_adaptive_execution(spark, sf
         assert getattr(q, name)(spark, sf001).count() > 0
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_ingest_rules_reach_the_scan_before_the_dedup(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from playerscope.sources.ingest import bad_row
+    from playerscope.sources.tables import TABLES, read_table, table_path
+    schema, _ = TABLES["summer_sessions"]
+    raw = read_table(spark, table_path(sf001, "summer_sessions"), schema, strict=True)
+    flagged = raw.dropDuplicates().withColumn("_bad", bad_row("summer_sessions"))
+    for branch in (flagged.where(~F.col("_bad")), flagged.where(F.col("_bad"))):
+        plan = _plan(branch)
+        assert plan.count("Exchange") == 1
+        scan = [line for line in plan.splitlines() if "FileScan" in line][0]
+        assert "PushedFilters: []" not in scan
