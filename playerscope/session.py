@@ -7,11 +7,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Settings the library is tuned for; a cluster deployment sizes
-# shuffle partitions to its cores and data volume.
+# Settings the library is tuned for. Adaptive execution coalesces small
+# shuffle partitions toward the advisory size, splits skewed join partitions
+# and switches to a broadcast join when a side turns out small at run time.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
@@ -26,16 +28,23 @@ DEFAULT_CONF = {
 
 
 def build_session(master: str = "local[*]", app_name: str = "playerscope",
-                  shuffle_partitions: int = 8, checkpoint_dir: str | None = None,
+                  shuffle_partitions: int | None = None, checkpoint_dir: str | None = None,
                   extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the library's defaults.
 
-    ``checkpoint_dir`` is applied only when the session has none yet: on a
-    cluster the shared folder comes from ``spark.checkpoint.dir``.
+    ``shuffle_partitions`` defaults to 8 on a local master; on a cluster the
+    deployment's own setting is kept (size it so that one partition of the
+    largest shuffle fits an executor core's memory; adaptive execution then
+    coalesces the small ones). ``checkpoint_dir`` is applied only when the
+    session has none yet: on a cluster the shared folder comes from
+    ``spark.checkpoint.dir``.
     """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions is None and master.startswith("local"):
+        shuffle_partitions = 8
+    if shuffle_partitions is not None:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
