@@ -141,3 +141,69 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
                 value = float(m2[i, j] / math.sqrt(sa * sb))
             rows.append((a, b, value))
     return df.sparkSession.createDataFrame(rows, "column_a string, column_b string, correlation double")
+
+
+def grouped_correlations(df: DataFrame, columns: list[str], by: str) -> DataFrame:
+    """:func:`correlation_matrix` within each value of ``by`` (for example
+    the train and test parts of a split): columns ``by``, column_a,
+    column_b, correlation.
+
+    Every task reduces its rows to one (n, means, co-moments) per group it
+    holds; the partial results of a group, one per task, are shuffled to
+    one task and merged exactly there, so the driver receives nothing and
+    any number of groups works."""
+    import numpy as np
+
+    cols = list(columns)
+    k = len(cols)
+
+    def merge(n, mean, m2, bn, bmean, bm2):
+        delta = bmean - mean
+        tot = n + bn
+        return tot, mean + delta * bn / tot, m2 + bm2 + np.outer(delta, delta) * n * bn / tot
+
+    def per_partition(batches):
+        import pandas as pd
+        acc = {}
+        for pdf in batches:
+            for g, part in pdf.groupby("_g", dropna=True, sort=False):
+                x = part[cols].to_numpy(dtype=float)
+                x = x[~np.isnan(x).any(axis=1)]
+                if len(x) == 0:
+                    continue
+                c = x - x.mean(axis=0)
+                n, mean, m2 = acc.get(g, (0, np.zeros(k), np.zeros((k, k))))
+                acc[g] = merge(n, mean, m2, len(x), x.mean(axis=0), c.T @ c)
+        yield pd.DataFrame({"_g": list(acc), "n": [v[0] for v in acc.values()],
+                            "mean": [v[1].tolist() for v in acc.values()],
+                            "m2": [v[2].ravel().tolist() for v in acc.values()]},
+                           columns=["_g", "n", "mean", "m2"])
+
+    def correlate(pdf):
+        import math
+
+        import pandas as pd
+        n, mean, m2 = 0, np.zeros(k), np.zeros((k, k))
+        for r in pdf.itertuples(index=False):
+            n, mean, m2 = merge(n, mean, m2, r.n, np.array(r.mean), np.array(r.m2).reshape(k, k))
+        rows = []
+        for i, a in enumerate(cols):
+            for j, b in enumerate(cols):
+                sa, sb = m2[i, i], m2[j, j]
+                if n < 2 or sa <= 0 or sb <= 0:
+                    value = None
+                elif i == j:
+                    value = 1.0
+                else:
+                    value = float(m2[i, j] / math.sqrt(sa * sb))
+                rows.append((pdf["_g"].iloc[0], a, b, value))
+        return pd.DataFrame(rows, columns=["_g", "column_a", "column_b", "correlation"])
+
+    group_type = df.schema[by].dataType.simpleString()
+    # Columns go to the tasks as they are (numpy converts them to float);
+    # rows without a group value are skipped there.
+    partials = (df.select(F.col(by).alias("_g"), *cols)
+                .mapInPandas(per_partition, f"_g {group_type}, n long, mean array<double>, m2 array<double>"))
+    out = partials.groupBy("_g").applyInPandas(
+        correlate, f"_g {group_type}, column_a string, column_b string, correlation double")
+    return out.withColumnRenamed("_g", by)

@@ -228,6 +228,14 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.correlation_matrix(_features(spark, data_dir), churn.FEATURES + ["churn"])
 
 
+def feature_correlations_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlations among the features and the label within the
+    train part and within the test part of the seeded split."""
+    features = written_once(_features(spark, data_dir))
+    parts = features.join(sampling.stratified_split(features), "player_id")
+    return stats.grouped_correlations(parts, churn.FEATURES + ["churn"], "split")
+
+
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded 70/30 train/test split of the model table."""
     return sampling.stratified_split(_features(spark, data_dir))

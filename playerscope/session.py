@@ -5,7 +5,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Settings the library is tuned for. Adaptive execution coalesces small
 # shuffle partitions toward the advisory size, splits skewed join partitions
@@ -74,17 +73,21 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/playerscope/{purpose}/run-{uuid.uuid4().hex[:12]}"
 
 
-def written_once(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared checkpoint folder, for inputs read by
-    several passes: the lineage is cut, so the passes neither recompute it
-    nor lose it with an executor.
-
-    A checkpointed plan keeps the column identities of its source; the
-    columns are projected under fresh identities so that the result can be
-    joined with another branch of the same source (a self-join Catalyst
-    would otherwise reject). The projection keeps the partitioning."""
-    saved = df.checkpoint(eager=True)
-    return saved.select(*[F.col(f"`{c}`").alias(c) for c in saved.columns])
+def written_once(df: DataFrame, purpose: str = "written") -> DataFrame:
+    """``df`` written as a Parquet table to a new folder below the shared
+    checkpoint root and read back, for inputs read by several passes: the
+    lineage is cut, so the passes neither recompute it nor lose it with an
+    executor, and each pass reads only the columns it needs.
+
+    The table read back has fresh column identities, so it can be joined
+    with another branch of the source it came from. (Re-aliasing every
+    column of a checkpoint would give the same, but each alias adds an
+    equality that Catalyst's constraint inference combines with every
+    other one, which grows exponentially with the column count.)"""
+    spark = df.sparkSession
+    folder = scratch_folder(spark, purpose)
+    df.write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def default_partitions(spark: SparkSession) -> int:

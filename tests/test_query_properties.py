@@ -86,3 +86,21 @@ def test_stepwise_final_model_meets_its_stopping_rules(spark, sf001):
         c2, s2 = fitted
         aic2 = 2 * (len(chosen) + 2) - 2 * _loglik(x, y, c2)
         assert _p(c2, s2)[-1] >= 0.05 or aic2 >= aic, term
+
+
+def test_correlations_by_split_match_numpy(spark, sf001):
+    got = {(r.split, r.column_a, r.column_b): r.correlation
+           for r in q.feature_correlations_by_split(spark, sf001).collect()}
+    features = q.churn_features(spark, sf001).join(q.stratified_split(spark, sf001), "player_id").toPandas()
+    columns = churn.FEATURES + ["churn"]
+    assert len(got) == 2 * len(columns) ** 2
+    for part, rows in features.groupby("split"):
+        x = rows[columns].to_numpy(dtype=float)
+        expected = np.corrcoef(x, rowvar=False)
+        for i, a in enumerate(columns):
+            for j, b in enumerate(columns):
+                value = got[(part, a, b)]
+                if np.isnan(expected[i, j]):
+                    assert value is None
+                else:
+                    assert value == pytest.approx(expected[i, j], rel=1e-9, abs=1e-12)

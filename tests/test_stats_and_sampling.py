@@ -63,3 +63,18 @@ def test_stratified_split_sizes_and_stability(spark, parts):
     assert abs(n1 - share) <= 1
     again = {r.player_id: r.split for r in sampling.stratified_split(df.repartition(3)).collect()}
     assert again == split
+
+
+def test_grouped_correlations_per_group(spark):
+    from playerscope.operators.stats import grouped_correlations
+    # Made-up rows: group b has a constant column, one row has no group.
+    rows = [("a", 1.0, 2.0, 5.0), ("a", 2.0, 4.5, 5.0), ("a", 3.0, 5.5, 1.0), ("a", 4.0, 8.0, 0.0),
+            ("b", 1.0, 3.0, 7.0), ("b", 2.0, 1.0, 7.0), ("b", 3.0, 2.0, 7.0), (None, 9.0, -9.0, 9.0)]
+    df = spark.createDataFrame(rows, "g string, x double, y double, z double").repartition(3)
+    got = {(r.g, r.column_a, r.column_b): r.correlation for r in grouped_correlations(df, ["x", "y", "z"], "g").collect()}
+    assert len(got) == 18
+    a = np.array([r[1:] for r in rows if r[0] == "a"])
+    assert got[("a", "x", "y")] == pytest.approx(np.corrcoef(a[:, 0], a[:, 1])[0, 1], rel=1e-12)
+    assert got[("a", "y", "z")] == pytest.approx(np.corrcoef(a[:, 1], a[:, 2])[0, 1], rel=1e-12)
+    assert got[("b", "x", "z")] is None and got[("b", "z", "z")] is None
+    assert got[("b", "x", "x")] == 1.0
