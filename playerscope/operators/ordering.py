@@ -8,9 +8,9 @@ band (bounded by the band count, so it is safe to broadcast).
 The order must be total (end it with a unique key) so that ties split
 across bands. The range bounds come from sampling, and two scans of the
 same range shuffle may sample differently, so the banded rows are
-checkpointed (to the shared checkpoint folder) once and both the band sizes
-and the rows are read from that one copy; a lost executor then re-reads the
-checkpoint instead of re-sampling.
+written once (a Parquet table below the shared checkpoint folder) and both
+the band sizes and the rows are read from that one copy; a lost executor
+then re-reads the table instead of re-sampling.
 """
 
 from __future__ import annotations

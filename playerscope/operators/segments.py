@@ -25,7 +25,7 @@ def band_edges(base: DataFrame, value: str, exact: bool = True) -> DataFrame:
 
 
 def _materialized(base: DataFrame, column: str) -> DataFrame:
-    """The base's value column written once to the checkpoint folder, so the
+    """The base's value column written once to the shared folder, so the
     passes over it do not recompute the event aggregation."""
     return written_once(base.select(column))
 
