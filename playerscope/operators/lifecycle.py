@@ -31,16 +31,18 @@ SHARE_DIMENSIONS = {
 }
 
 
-def segmented_bases(session_base: DataFrame, payment_base: DataFrame, exact: bool = True) -> DataFrame:
+def segmented_bases(session_base: DataFrame, payment_base: DataFrame, exact: bool = True,
+                    bands: bool = True) -> DataFrame:
     """Both segmented bases in one table: ``base`` is 'session' or
     'payment'; ``frequency`` is the raw count as text; each base keeps its
-    own value band column (the other is null)."""
-    s = session_segments(session_base, exact, keep=("frequency",)).select(
+    own value band column (the other is null; without ``bands`` both are)."""
+    none = F.lit(None).cast("string")
+    s = session_segments(session_base, exact, keep=("frequency",), band=bands).select(
         F.lit("session").alias("base"), "player_id", F.col("frequency").cast("string").alias("frequency"),
-        *SEGMENT_COLUMNS, "duration_band", F.lit(None).cast("string").alias("spend_band"))
-    p = payment_segments(payment_base, exact, keep=("frequency",)).select(
+        *SEGMENT_COLUMNS, F.col("duration_band") if bands else none.alias("duration_band"), none.alias("spend_band"))
+    p = payment_segments(payment_base, exact, keep=("frequency",), band=bands).select(
         F.lit("payment").alias("base"), "player_id", F.col("frequency").cast("string").alias("frequency"),
-        *SEGMENT_COLUMNS, F.lit(None).cast("string").alias("duration_band"), "spend_band")
+        *SEGMENT_COLUMNS, none.alias("duration_band"), F.col("spend_band") if bands else none.alias("spend_band"))
     return s.unionByName(p)
 
 

@@ -11,6 +11,7 @@ rows; a stepwise search fits all of its candidate models in the same passes.
 
 from __future__ import annotations
 
+import itertools
 import math
 from dataclasses import dataclass, field
 
@@ -117,11 +118,13 @@ def _solve(h: np.ndarray, g: np.ndarray, max_condition: float = 1e12):
 
 
 def fit_many(design: DataFrame, predictors: list[str], label: str, models: dict,
-             max_iter: int = 60, tol: float = 1e-10, start: LogitFit | None = None) -> dict:
+             tol: float = 1e-10, start: LogitFit | None = None) -> dict:
     """Fit every model in ``models`` (name -> list of predictor names) by
     Newton's method, all in the same data passes. Returns name ->
-    :class:`LogitFit`, or None for a model whose design is singular or
-    which does not converge (e.g. perfect separation). ``start`` warm-starts
+    :class:`LogitFit`, or None for a model without a finite maximum (a
+    singular design or perfect separation, where the Hessian vanishes). A step
+    that lowers the likelihood is halved until it does not, so every other
+    model converges. ``start`` warm-starts
     every model from a fitted model's coefficients (new terms start at 0)."""
     index = {p: i for i, p in enumerate(predictors)}
 
@@ -137,12 +140,18 @@ def fit_many(design: DataFrame, predictors: list[str], label: str, models: dict,
     state = {name: ([index[t] for t in terms], initial(terms)) for name, terms in models.items()}
     prev_ll = {name: None for name in models}
     results, it = {}, 0
-    while state and it < max_iter:
+    reached: dict = {}  # name -> (coefficients, step taken from them)
+    while state:
         it += 1
         sums = _partial_sums(design, predictors, label, state)
         nxt = {}
         for name, (idx, beta) in state.items():
             ll, n, g, h = sums[name]
+            if prev_ll[name] is not None and ll < prev_ll[name] - tol * (abs(ll) + 1.0):
+                origin, step = reached[name]
+                reached[name] = (origin, step / 2.0)
+                nxt[name] = (idx, origin + step / 2.0)
+                continue
             solved = _solve(h, g)
             if solved is None:
                 results[name] = None
@@ -157,11 +166,9 @@ def fit_many(design: DataFrame, predictors: list[str], label: str, models: dict,
                 terms = [INTERCEPT] + list(models[name])
                 results[name] = LogitFit(terms, beta + step, se, ll, True, it, n)
                 continue
-            prev_ll[name] = ll
+            prev_ll[name], reached[name] = ll, (beta, step)
             nxt[name] = (idx, beta + step)
         state = nxt
-    for name in state:
-        results[name] = None
     return results
 
 
@@ -264,11 +271,11 @@ class StepwiseResult:
 
 
 def stepwise_select(design: DataFrame, predictors: list[str], label: str = "churn", p_enter: float = 0.05,
-                    p_stay: float = 0.05, max_steps: int = 100) -> StepwiseResult:
+                    p_stay: float = 0.05) -> StepwiseResult:
     """Bidirectional stepwise selection by Wald p-values and AIC.
 
     Start from the intercept. Each round fits every one-term extension
-    (all in shared passes) and adds the term with the lowest p if it is
+    (all in shared passes) and adds the most significant term if its p is
     below ``p_enter`` and lowers the AIC; then removes the term with the
     highest p while it exceeds ``p_stay``. Stops when a round changes
     nothing or a term set repeats. Constant, collinear, separating or
@@ -276,33 +283,40 @@ def stepwise_select(design: DataFrame, predictors: list[str], label: str = "chur
     """
     cached = design.select(*predictors, label).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return _stepwise(cached, predictors, label, p_enter, p_stay, max_steps)
+        return _stepwise(cached, predictors, label, p_enter, p_stay)
     finally:
         cached.unpersist()
 
 
-def _stepwise(design: DataFrame, predictors: list[str], label: str, p_enter: float, p_stay: float,
-              max_steps: int) -> StepwiseResult:
+def _strength(fit: LogitFit, term: str) -> float:
+    """|z| of a term. It orders terms as their p-values do, but stays exact
+    where those underflow to 0."""
+    return abs(float(fit.z[fit.terms.index(term)]))
+
+
+def _stepwise(design: DataFrame, predictors: list[str], label: str, p_enter: float,
+              p_stay: float) -> StepwiseResult:
     pool, current = usable_predictors(design, predictors, label, with_base=True)
     selected: list = []
     seen = {tuple()}
     trace = []
-    for step in range(1, max_steps + 1):
+    for step in itertools.count(1):
         changed = False
         remaining = [t for t in pool if t not in selected]
         if remaining:
             fits = fit_many(design, predictors, label, {t: selected + [t] for t in remaining}, start=current)
-            ok = [(f.p_of(t), t, f) for t, f in fits.items() if f is not None and np.isfinite(f.p_of(t))]
+            ok = [(-_strength(f, t), t, f) for t, f in fits.items() if f is not None and np.isfinite(f.p_of(t))]
             if ok:
-                p, term, f = min(ok, key=lambda r: (r[0], r[1]))
+                _, term, f = min(ok, key=lambda r: r[:2])
+                p = f.p_of(term)
                 if p < p_enter and (current is None or f.aic < current.aic):
                     selected = selected + [term]
                     current = f
                     changed = True
                     trace.append((step, "add", term, float(p), float(f.aic)))
         while selected and current is not None:
-            pvals = [(current.p_of(t), t) for t in selected]
-            worst_p, worst = max(pvals, key=lambda r: (r[0], r[1]))
+            worst = max(selected, key=lambda t: (-_strength(current, t), t))
+            worst_p = current.p_of(worst)
             if worst_p <= p_stay:
                 break
             selected = [t for t in selected if t != worst]

@@ -89,8 +89,7 @@ def heavy_hitters(events: DataFrame, key: str = "player_id", share: float = 0.01
     them), from a per-key count that is reduced map-side."""
     counts = events.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     total = counts.agg(F.sum("_n")).first()[0] or 0
-    limit = int(1 / share) + 1
-    return [r[key] for r in counts.where(F.col("_n") > total * share).limit(limit).collect()]
+    return [r[key] for r in counts.where(F.col("_n") > total * share).collect()]
 
 
 def sessions_enriched(players: DataFrame, sessions: DataFrame, hot_share: float = 0.01) -> DataFrame:

@@ -50,33 +50,38 @@ def _decoded(base: DataFrame) -> dict:
 
 
 def _segment(base: DataFrame, value: str, band_name: str, frequency: bins.BinSpec,
-             seniority: bins.BinSpec, exact: bool, keep: tuple = ()) -> DataFrame:
-    # The base is read by the edge passes and by the projection: write it
-    # once instead of aggregating the events again for each read.
-    base = written_once(base)
-    edges = band_edges(base, value, exact).select(F.struct("q33", "q66").alias("e")).scalar()
-    q33, q66 = edges.getField("q33"), edges.getField("q66")
+             seniority: bins.BinSpec, exact: bool, keep: tuple, band: bool) -> DataFrame:
+    bands = []
+    if band:
+        # The base is read by the edge passes and by the projection: write it
+        # once instead of aggregating the events again for each read.
+        base = written_once(base)
+        edges = band_edges(base, value, exact).select(F.struct("q33", "q66").alias("e")).scalar()
+        bands = [bins.value_band(value, edges.getField("q33"), edges.getField("q66")).alias(band_name)]
     return base.select(
         "player_id", *keep,
         bins.bin_column("frequency", frequency).alias("frequency_segment"),
         bins.bin_column("recency_days", bins.RECENCY).alias("recency_segment"),
         bins.bin_column("tenure_years", seniority).alias("seniority_segment"),
         bins.bin_column("age", bins.AGE).alias("age_segment"),
-        bins.value_band(value, q33, q66).alias(band_name),
+        *bands,
         *[expr.alias(name) for name, expr in _decoded(base).items()],
     )
 
 
-def session_segments(session_base: DataFrame, exact: bool = True, keep: tuple = ()) -> DataFrame:
+def session_segments(session_base: DataFrame, exact: bool = True, keep: tuple = (),
+                     band: bool = True) -> DataFrame:
     """Frequency, recency, seniority, age and duration segments and decoded
     attributes for every row of the session base; ``keep`` passes base
-    columns through."""
+    columns through. Without ``band`` the duration band, whose edges take
+    passes of their own, is left out."""
     return _segment(session_base, "total_duration", "duration_band", bins.SESSION_FREQUENCY,
-                    bins.SENIORITY, exact, keep)
+                    bins.SENIORITY, exact, keep, band)
 
 
-def payment_segments(payment_base: DataFrame, exact: bool = True, keep: tuple = ()) -> DataFrame:
+def payment_segments(payment_base: DataFrame, exact: bool = True, keep: tuple = (),
+                     band: bool = True) -> DataFrame:
     """As :func:`session_segments` for the payment base, with payment
     frequency bins, an inclusive lowest seniority edge and a spend band."""
     return _segment(payment_base, "spend", "spend_band", bins.PAYMENT_FREQUENCY,
-                    bins.PAYMENT_SENIORITY, exact, keep)
+                    bins.PAYMENT_SENIORITY, exact, keep, band)

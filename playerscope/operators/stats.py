@@ -78,6 +78,13 @@ def welch_ttests(df: DataFrame, features: list[str], label: str = "churn") -> Da
                       .alias("p_value"))
 
 
+def _clear_constant(m2, low, high) -> None:
+    """Set the co-moments of columns with one value to exactly 0, where
+    rounding leaves a trace."""
+    m2[low == high] = 0.0
+    m2[:, low == high] = 0.0
+
+
 def comoments(df: DataFrame, columns: list[str]):
     """Count, means and centred cross-product matrix of ``columns`` over rows
     with no missing value, in one pass: every task reduces its rows to
@@ -92,11 +99,13 @@ def comoments(df: DataFrame, columns: list[str]):
     def per_partition(batches):
         import pandas as pd
         n, mean, m2 = 0, np.zeros(k), np.zeros((k, k))
+        low, high = np.full(k, np.inf), np.full(k, -np.inf)
         for pdf in batches:
             x = pdf[cols].to_numpy(dtype=float)
             x = x[~np.isnan(x).any(axis=1)]
             if len(x) == 0:
                 continue
+            low, high = np.minimum(low, x.min(axis=0)), np.maximum(high, x.max(axis=0))
             bn, bmean = len(x), x.mean(axis=0)
             c = x - bmean
             bm2 = c.T @ c
@@ -105,20 +114,25 @@ def comoments(df: DataFrame, columns: list[str]):
             m2 = m2 + bm2 + np.outer(delta, delta) * n * bn / tot
             mean = mean + delta * bn / tot
             n = tot
-        yield pd.DataFrame({"n": [n], "mean": [mean.tolist()], "m2": [m2.ravel().tolist()]})
+        yield pd.DataFrame({"n": [n], "mean": [mean.tolist()], "m2": [m2.ravel().tolist()],
+                            "low": [low.tolist()], "high": [high.tolist()]})
 
     parts = (df.select(*[F.col(c).cast("double").alias(c) for c in cols])
-             .mapInPandas(per_partition, "n long, mean array<double>, m2 array<double>").collect())
+             .mapInPandas(per_partition, "n long, mean array<double>, m2 array<double>, low array<double>, "
+                                         "high array<double>").collect())
     n, mean, m2 = 0, np.zeros(k), np.zeros((k, k))
+    low, high = np.full(k, np.inf), np.full(k, -np.inf)
     for r in parts:
         if not r.n:
             continue
+        low, high = np.minimum(low, r.low), np.maximum(high, r.high)
         bmean, bm2 = np.array(r.mean), np.array(r.m2).reshape(k, k)
         delta = bmean - mean
         tot = n + r.n
         m2 = m2 + bm2 + np.outer(delta, delta) * n * r.n / tot
         mean = mean + delta * r.n / tot
         n = tot
+    _clear_constant(m2, low, high)
     return n, mean, m2
 
 
@@ -172,12 +186,15 @@ def grouped_correlations(df: DataFrame, columns: list[str], by: str) -> DataFram
                 if len(x) == 0:
                     continue
                 c = x - x.mean(axis=0)
-                n, mean, m2 = acc.get(g, (0, np.zeros(k), np.zeros((k, k))))
-                acc[g] = merge(n, mean, m2, len(x), x.mean(axis=0), c.T @ c)
+                n, mean, m2, low, high = acc.get(g, (0, np.zeros(k), np.zeros((k, k)), np.inf, -np.inf))
+                acc[g] = (*merge(n, mean, m2, len(x), x.mean(axis=0), c.T @ c),
+                          np.minimum(low, x.min(axis=0)), np.maximum(high, x.max(axis=0)))
         yield pd.DataFrame({"_g": list(acc), "n": [v[0] for v in acc.values()],
                             "mean": [v[1].tolist() for v in acc.values()],
-                            "m2": [v[2].ravel().tolist() for v in acc.values()]},
-                           columns=["_g", "n", "mean", "m2"])
+                            "m2": [v[2].ravel().tolist() for v in acc.values()],
+                            "low": [v[3].tolist() for v in acc.values()],
+                            "high": [v[4].tolist() for v in acc.values()]},
+                           columns=["_g", "n", "mean", "m2", "low", "high"])
 
     def correlate(pdf):
         import math
@@ -186,6 +203,7 @@ def grouped_correlations(df: DataFrame, columns: list[str], by: str) -> DataFram
         n, mean, m2 = 0, np.zeros(k), np.zeros((k, k))
         for r in pdf.itertuples(index=False):
             n, mean, m2 = merge(n, mean, m2, r.n, np.array(r.mean), np.array(r.m2).reshape(k, k))
+        _clear_constant(m2, np.min(np.stack(pdf["low"]), axis=0), np.max(np.stack(pdf["high"]), axis=0))
         rows = []
         for i, a in enumerate(cols):
             for j, b in enumerate(cols):
@@ -203,7 +221,8 @@ def grouped_correlations(df: DataFrame, columns: list[str], by: str) -> DataFram
     # Columns go to the tasks as they are (numpy converts them to float);
     # rows without a group value are skipped there.
     partials = (df.select(F.col(by).alias("_g"), *cols)
-                .mapInPandas(per_partition, f"_g {group_type}, n long, mean array<double>, m2 array<double>"))
+                .mapInPandas(per_partition, f"_g {group_type}, n long, mean array<double>, m2 array<double>, "
+                                "low array<double>, high array<double>"))
     out = partials.groupBy("_g").applyInPandas(
         correlate, f"_g {group_type}, column_a string, column_b string, correlation double")
     return out.withColumnRenamed("_g", by)

@@ -2,7 +2,9 @@
 
 Each function takes a session and the folder holding ``players``,
 ``summer_sessions``, ``fall_sessions``, ``summer_payments`` and
-``fall_payments`` and returns a lazy DataFrame; nothing is collected.
+``fall_payments`` and returns a DataFrame. Only the tables that a report reads
+must be there. Reports that need an exact quantile, a global order or a fitted
+model run those passes, and write the copies they read, when called.
 """
 
 from __future__ import annotations
@@ -69,10 +71,10 @@ def payment_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- distributions and lifecycle grids -----------------------------------
 
-def _segmented(spark: SparkSession, data_dir: str) -> DataFrame:
+def _segmented(spark: SparkSession, data_dir: str, bands: bool = False) -> DataFrame:
     t = load_tables(spark, data_dir)
     return lifecycle.segmented_bases(rfm.session_rfm(t.players, t.summer_sessions),
-                                     rfm.payment_rfm(t.players, t.summer_payments))
+                                     rfm.payment_rfm(t.players, t.summer_payments), bands=bands)
 
 
 def segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +84,7 @@ def segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentage of players per value of every reported distribution."""
-    return lifecycle.segment_shares(_segmented(spark, data_dir))
+    return lifecycle.segment_shares(_segmented(spark, data_dir, bands=True))
 
 
 def seniority_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +116,7 @@ def payment_grid_by_type_income(spark: SparkSession, data_dir: str) -> DataFrame
     """Payment lifecycle grid split by player type and income."""
     t = load_tables(spark, data_dir)
     return lifecycle.payment_grid_by_type_income(
-        segments.payment_segments(rfm.payment_rfm(t.players, t.summer_payments)))
+        segments.payment_segments(rfm.payment_rfm(t.players, t.summer_payments), band=False))
 
 
 def lifecycle_grid_mix_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +133,7 @@ def lifecycle_grid_mix_seniority(spark: SparkSession, data_dir: str) -> DataFram
 
 def _value_table(spark: SparkSession, data_dir: str, keep: tuple = ()) -> DataFrame:
     t = load_tables(spark, data_dir)
-    return value.player_value_table(rfm.payment_rfm(t.players, t.summer_payments), keep=keep)
+    return value.player_value_table(rfm.payment_rfm(t.players, t.summer_payments), keep=keep, band=False)
 
 
 def player_value(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,7 +185,8 @@ def churn_by_lifecycle_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn rate per payment lifecycle cell."""
     t = load_tables(spark, data_dir)
     return churn.churn_by_lifecycle_cell(churn.churn_base(t.summer_payments, t.fall_payments),
-                                         segments.payment_segments(rfm.payment_rfm(t.players, t.summer_payments)))
+                                         segments.payment_segments(rfm.payment_rfm(t.players, t.summer_payments),
+                                                                   band=False))
 
 
 def churn_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,11 +211,6 @@ def churn_rate_by(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn.churn_rate_by(_features(spark, data_dir))
 
 
-def class_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feature means overall, for churners and for retained players."""
-    return stats.class_means(_features(spark, data_dir), churn.FEATURES)
-
-
 def segment_means_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature means per player type and churn group."""
     return stats.segment_means(_features(spark, data_dir), churn.FEATURES, "player_type")
@@ -284,12 +282,11 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Churn probability of every model player under the full model."""
-    design = churn.design_matrix(_features(spark, data_dir))
+    """Churn probability of every model player under the full model; null
+    where that model has no finite fit, for example on separated data."""
+    # Fitted and scored from one copy.
+    design = written_once(churn.design_matrix(_features(spark, data_dir)))
     fit, _ = logistic.logistic_fit(design, churn.PREDICTORS)
-    if fit is None:
-        # No finite maximum (e.g. separated data): score with the stepwise model.
-        fit = logistic.stepwise_select(design, churn.PREDICTORS).fit
     return design.select("player_id", "churn", logistic.churn_probability(fit).alias("score"))
 
 

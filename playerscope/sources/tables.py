@@ -8,8 +8,6 @@ hashing one BIGINT instead of every column.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -81,8 +79,8 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, strict: boo
     :class:`SchemaMismatch` is raised before any data is read.
     """
     if strict:
-        found = spark.read.parquet(path).schema
-        found_types = {f.name: _comparable(f.dataType) for f in found.fields}
+        table = spark.read.parquet(path)
+        found_types = {f.name: _comparable(f.dataType) for f in table.schema.fields}
         problems = []
         for field in schema.fields:
             if field.name not in found_types:
@@ -92,7 +90,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, strict: boo
                                 f"found {found_types[field.name]}")
         if problems:
             raise SchemaMismatch(f"{path}: " + "; ".join(problems))
-        return spark.read.parquet(path).select(*[f.name for f in schema.fields])
+        return table.select(*[f.name for f in schema.fields])
     return spark.read.schema(schema).parquet(path)
 
 
@@ -102,25 +100,43 @@ def distinct_rows(df: DataFrame, key: str | None = None) -> DataFrame:
     return df.dropDuplicates([key]) if key else df.dropDuplicates()
 
 
-@dataclass(frozen=True)
 class GameTables:
-    """The five inputs as read (resends included)."""
+    """The five inputs as read (resends included). Each is opened and its
+    schema checked on first use, so a report needs only the tables it reads."""
 
-    players: DataFrame
-    summer_sessions: DataFrame
-    fall_sessions: DataFrame
-    summer_payments: DataFrame
-    fall_payments: DataFrame
+    def __init__(self, spark: SparkSession, data_dir: str, strict: bool = True) -> None:
+        self._open = lambda name: read_table(spark, table_path(data_dir, name), TABLES[name][0], strict)
+        self._opened: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
-        return getattr(self, name)
+        if name not in self._opened:
+            self._opened[name] = self._open(name)
+        return self._opened[name]
 
     def distinct(self, name: str) -> DataFrame:
         return distinct_rows(self.table(name), TABLES[name][1])
 
+    @property
+    def players(self) -> DataFrame:
+        return self.table("players")
+
+    @property
+    def summer_sessions(self) -> DataFrame:
+        return self.table("summer_sessions")
+
+    @property
+    def fall_sessions(self) -> DataFrame:
+        return self.table("fall_sessions")
+
+    @property
+    def summer_payments(self) -> DataFrame:
+        return self.table("summer_payments")
+
+    @property
+    def fall_payments(self) -> DataFrame:
+        return self.table("fall_payments")
+
 
 def load_tables(spark: SparkSession, data_dir: str, strict: bool = True) -> GameTables:
-    """Read the five inputs of ``data_dir`` with their declared schemas."""
-    frames = {name: read_table(spark, table_path(data_dir, name), schema, strict)
-              for name, (schema, _) in TABLES.items()}
-    return GameTables(**frames)
+    """The five inputs of ``data_dir`` with their declared schemas."""
+    return GameTables(spark, data_dir, strict)

@@ -7,14 +7,14 @@ The backend resends events and delivers some very late, so the stream:
   in the distributed state store, partitioned by key);
 * aggregates per player in update mode, so each micro-batch emits only the
   players whose profile changed, with their full current values;
-* upserts those rows into the result table. Each batch writes a complete new
-  snapshot (previous snapshot minus the changed players, plus their new
-  rows) into its own folder, committed last, so a batch replayed after a
-  failure rewrites nothing that was committed and readers always see a
-  complete table.
+* writes only those rows, with the number of their batch. The result table
+  has the latest row of every player. Each attempt at a batch has a folder of
+  its own, which counts once its write is committed, so what an interrupted
+  attempt leaves behind is never read.
 
 Exactly-once follows from the checkpoint: the state store and source
-offsets are restored on restart, and the upsert is idempotent per batch.
+offsets are restored on restart, and a batch that is already committed is
+not written again.
 
 The seen keys grow with the data, so large deployments run the streams with
 the RocksDB state store (set by :func:`playerscope.session.build_session`);
@@ -24,6 +24,7 @@ the provider is fixed by a query's first run and kept in its checkpoint.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ from ..functions.dates import AS_OF, recency_days
 from ..functions.numeric import nan_to_null
 from ..sources.tables import PAYMENTS_SCHEMA, SESSION_MEASURES, SESSIONS_SCHEMA
 
-_SNAPSHOT = "snapshot-"
+_BATCH = "batch-"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -41,50 +42,41 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-def _committed_snapshots(spark: SparkSession, result_dir: str) -> list[int]:
+def _committed(spark: SparkSession, result_dir: str) -> dict[int, str]:
+    """The folder of every committed batch."""
     fs, root, jvm = _fs(spark, result_dir)
     if not fs.exists(root):
-        return []
-    ids = []
+        return {}
+    found = {}
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if name.startswith(_SNAPSHOT) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            ids.append(int(name[len(_SNAPSHOT):]))
-    return sorted(ids)
+        if name.startswith(_BATCH) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found[int(name.split("-")[1])] = f"{result_dir}/{name}"
+    return found
 
 
 def read_result(spark: SparkSession, result_dir: str) -> DataFrame | None:
-    """The latest committed result table, or None before the first batch."""
-    ids = _committed_snapshots(spark, result_dir)
-    if not ids:
+    """The latest committed row of every player, or None before the first batch."""
+    folders = _committed(spark, result_dir)
+    if not folders:
         return None
-    return spark.read.parquet(f"{result_dir}/{_SNAPSHOT}{ids[-1]:012d}")
-
-
-def _upsert(result_dir: str, key: str):
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        done = _committed_snapshots(spark, result_dir)
-        if batch_id in done:
-            return  # replayed batch whose snapshot was already committed
-        previous = [i for i in done if i < batch_id]
-        target = f"{result_dir}/{_SNAPSHOT}{batch_id:012d}"
-        if previous:
-            old = spark.read.parquet(f"{result_dir}/{_SNAPSHOT}{previous[-1]:012d}")
-            merged = old.join(batch.select(key), key, "left_anti").unionByName(batch)
-        else:
-            merged = batch
-        # An interrupted attempt leaves no committed files, so appending to
-        # its folder yields exactly this batch's snapshot.
-        merged.write.mode("append").parquet(target)
-    return apply
-
-
-def _run(spark: SparkSession, stream: DataFrame, result_dir: str, checkpoint_dir: str, key: str,
+    rows = spark.read.parquet(*folders.values())
+    columns = [c for c in rows.columns if c not in ("player_id", "batch_id")]
+    return (rows.groupBy("player_id").agg(F.max_by(F.struct(*columns), "batch_id").alias("latest"))
+            .select("player_id", "latest.*"))
+
+
+def _write(batch: DataFrame, batch_id: int, result_dir: str) -> None:
+    if batch_id not in _committed(batch.sparkSession, result_dir):
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.parquet(
+            f"{result_dir}/{_BATCH}{batch_id:012d}-{uuid.uuid4().hex[:12]}")
+
+
+def _run(spark: SparkSession, stream: DataFrame, result_dir: str, checkpoint_dir: str,
          as_of: dt.date, last_col: str):
     def finish(batch: DataFrame, batch_id: int) -> None:
         shaped = batch.withColumn("recency_days", recency_days(last_col, as_of))
-        _upsert(result_dir, key)(shaped, batch_id)
+        _write(shaped, batch_id, result_dir)
 
     query = (stream.writeStream.outputMode("update").foreachBatch(finish)
              .option("checkpointLocation", checkpoint_dir)
@@ -106,7 +98,7 @@ def payment_rfm_stream(spark: SparkSession, source_dir: str, result_dir: str, ch
     profile = events.groupBy("player_id").agg(
         F.count(F.lit(1)).alias("frequency"), F.sum("amount").alias("spend"),
         F.max("payment_date").alias("last_payment_date"))
-    return _run(spark, profile, result_dir, checkpoint_dir, "player_id", as_of, "last_payment_date")
+    return _run(spark, profile, result_dir, checkpoint_dir, as_of, "last_payment_date")
 
 
 def session_rfm_stream(spark: SparkSession, source_dir: str, result_dir: str, checkpoint_dir: str,
@@ -121,7 +113,7 @@ def session_rfm_stream(spark: SparkSession, source_dir: str, result_dir: str, ch
     profile = events.groupBy("player_id").agg(
         F.count(F.lit(1)).alias("frequency"), F.sum("duration").alias("total_duration"),
         F.max("session_date").alias("last_session_date"), *sums)
-    return _run(spark, profile, result_dir, checkpoint_dir, "player_id", as_of, "last_session_date")
+    return _run(spark, profile, result_dir, checkpoint_dir, as_of, "last_session_date")
 
 
 PAYMENT_COLUMNS = ["player_id", "frequency", "spend", "last_payment_date", "recency_days"]
