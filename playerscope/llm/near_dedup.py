@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playerscope.llm.common import join_heavy_apart
@@ -111,61 +111,55 @@ def _confirm(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
     return run
 
 
-def _leaves(sets: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """The members of every leaf that holds two sets or more, and those of the
-    nodes that are still too large at the last level."""
+def _nodes(sets: DataFrame) -> DataFrame:
+    """The members of every final node that holds two sets or more: node, leaf,
+    id, n_shingles and the sketch. ``leaf`` is false where a node is still
+    larger than a leaf at the last level."""
     width = 2 * LAST_LEVEL
     open_ = sets.select("id", "n_shingles", "sketch_1", "sketch_2", F.posexplode(F.array(
         *(F.substring("path", 1 + t * width, width) for t in range(TREES)))).alias("tree", "path"))
-    leaves = None
+    done = None
     for level in range(FIRST_LEVEL, LAST_LEVEL + 1):
         nodes = open_.withColumn("node", F.xxhash64("tree", F.substring("path", 1, 2 * level)))
-        counts = nodes.groupBy(F.col("node").alias("n")).agg(F.count("*").alias("held")).where("held > 1")
-        met = written_once(nodes.join(counts, F.col("node") == F.col("n")).drop("n"), "near-nodes")
-        small, open_ = met.where(F.col("held") <= LEAF), met.where(F.col("held") > LEAF).drop("held", "node")
-        small = small.drop("held", "tree", "path")
-        leaves = small if leaves is None else leaves.union(small)
-        if open_.isEmpty():
-            return leaves, None
-    return leaves, met.where(F.col("held") > LEAF).drop("held", "tree", "path")
-
-
-def _candidates(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Pairs (a < b) that met in a leaf and may be similar by size and sketch,
-    and the pairs to confirm first: each b with its most similar a, and the
-    members of every node too large for a leaf with its smallest id."""
-    # Of 128 sketch bits, (1 + s) / 2 agree on average; allow for 5.5 deviations.
+        counts = nodes.groupBy(F.col("node").alias("n")).agg((F.count("*") <= LEAF).alias("leaf"),
+                                                            F.count("*").alias("held")).where("held > 1")
+        met = written_once(nodes.join(counts, F.col("node") == F.col("n")).drop("n", "held"), "near-nodes")
+        final = met if level == LAST_LEVEL else met.where("leaf")
+        final = final.select("node", "leaf", "id", "n_shingles", "sketch_1", "sketch_2")
+        done = final if done is None else done.union(final)
+        open_ = met.where("NOT leaf").drop("node", "leaf")
+        if level < LAST_LEVEL and open_.isEmpty():
+            break
+    return done
+
+
+def _alike(percent: int) -> Column:
+    """Whether x and y may be similar enough, by their sizes and sketches."""
+    # Of 128 sketch bits, (1 + s) / 2 agree on average; allow for 4.5 deviations.
     agree = (1 + percent / 100) / 2
-    least = math.floor(128 * agree - 5.5 * math.sqrt(128 * agree * (1 - agree)))
-
-    def alike(x: str, y: str):
-        same = 128 - (F.bit_count(F.col(f"{x}.sketch_1").bitwiseXOR(F.col(f"{y}.sketch_1")))
-                      + F.bit_count(F.col(f"{x}.sketch_2").bitwiseXOR(F.col(f"{y}.sketch_2"))))
-        n, m = F.col(f"{x}.n_shingles"), F.col(f"{y}.n_shingles")
-        return same, (same >= least) & (100 * F.least(n, m) >= percent * F.greatest(n, m))
-
-    leaves, crowds = _leaves(sets)
-    same, may = alike("x", "y")
-    pairs = written_once(
-        leaves.alias("x").join(leaves.alias("y"), (F.col("x.node") == F.col("y.node")) & (F.col("x.id") < F.col("y.id"))
-                               & may)
-        .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"), same.alias("same")).distinct(), "near-pairs")
-    first = pairs.groupBy("b").agg(F.max_by("a", F.struct("same", -F.col("a"))).alias("a")).select("a", "b")
-    if crowds is not None:
-        centres = crowds.groupBy("node").agg(F.min_by(F.struct("id", "n_shingles", "sketch_1", "sketch_2"), "id")
-                                             .alias("c")).select("node", "c.*")
-        _, may = alike("x", "y")
-        first = first.union(
-            centres.alias("x").join(crowds.alias("y"), (F.col("x.node") == F.col("y.node"))
-                                    & (F.col("x.id") < F.col("y.id")) & may)
-            .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))).distinct()
-    return pairs.select("a", "b"), written_once(first, "near-pairs")
-
-
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    differ = 128 - math.floor(128 * agree - 4.5 * math.sqrt(128 * agree * (1 - agree)))
+    n, m = F.col("x.n_shingles"), F.col("y.n_shingles")
+    return ((F.bit_count(F.col("x.sketch_1").bitwiseXOR(F.col("y.sketch_1")))
+             + F.bit_count(F.col("x.sketch_2").bitwiseXOR(F.col("y.sketch_2"))) <= differ)
+            & (100 * F.least(n, m) >= percent * F.greatest(n, m)))
+
+
+def _pairs(x: DataFrame, y: DataFrame, condition: Column) -> DataFrame:
+    """Pairs (a < b) of members that share a node."""
+    return written_once(x.alias("x").join(y.alias("y"), (F.col("x.node") == F.col("y.node"))
+                                          & (F.col("x.id") < F.col("y.id")) & condition)
+                        .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct(), "near-pairs")
+
+
+def _links(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """The pairs whose whole shingle sets are similar enough."""
+    # The ids in pairs grow with the corpus, so they are never broadcast.
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("need")).distinct().hint("merge")
+    sets = written_once(texts.join(needed, F.col("doc_id") == F.col("need"), "left_semi")
+                        .mapInArrow(_sets(shingle), "id long, shingles binary").dropDuplicates(["id"]), "near-shingles")
     a, b = (sets.select(F.col("id").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
-    return pairs.join(a, "a").join(b, "b").select("a", "b", "set_a", "set_b").mapInArrow(
-        _confirm(percent), "a long, b long")
+    return written_once(pairs.join(a, "a").join(b, "b").select("a", "b", "set_a", "set_b").mapInArrow(
+        _confirm(percent), "a long, b long"), "near-links")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80,
@@ -189,19 +183,19 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80,
     sets = written_once(signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*prints).agg(
         F.min("doc_id").alias("id"), F.count("*").alias("copies"),
         *(F.first(c).alias(c) for c in ("n_shingles", "sketch_1", "sketch_2", "path"))), "near-sets")
-    pairs, first = _candidates(sets, percent)
-
-    # Confirm few pairs first; of the others, only those between documents that
-    # these leave in different groups can still change the result.
-    needed = pairs.union(first).select(F.explode(F.array("a", "b")).alias("need")).distinct()
-    full = written_once(texts.join(needed, F.col("doc_id") == F.col("need"), "left_semi")
-                        .mapInArrow(_sets(shingle), "id long, shingles binary").dropDuplicates(["id"]), "near-shingles")
-    links = written_once(_links(first, full, percent), "near-links")
-    groups = connected_components(links)
-    at = {x: groups.select(F.col("id").alias(x), F.col("component").alias(f"group_{x}")) for x in "ab"}
-    apart = (pairs.join(first, ["a", "b"], "left_anti").join(at["a"], "a", "left").join(at["b"], "b", "left")
-             .where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b"))
-    groups = connected_components(links.union(_links(apart, full, percent)))
+    nodes = _nodes(sets)
+    alike = _alike(percent)
+
+    # Compare every member of a node with the smallest id in it first. In the
+    # leaves, all pairs that this leaves in different groups follow.
+    centres = nodes.groupBy("node").agg(F.min_by(F.struct("id", "n_shingles", "sketch_1", "sketch_2"), "id")
+                                        .alias("c")).select("node", "c.*")
+    links = _links(_pairs(centres, nodes, alike), texts, shingle, percent)
+    groups = connected_components(links).withColumnRenamed("id", "member")
+    leaves = nodes.where("leaf").join(groups, F.col("id") == F.col("member"), "left").withColumn(
+        "group", F.coalesce("component", "id"))
+    rest = _pairs(leaves, leaves, alike & (F.col("x.group") != F.col("y.group")))
+    groups = connected_components(links.union(_links(rest, texts, shingle, percent)))
 
     n_docs = signed.count()
     known = sets.select(*prints, "id", "copies").join(groups.withColumnRenamed("id", "member"),
