@@ -37,6 +37,10 @@ _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
 _MAIN = {"article", "main"}
 
 
+# Tasks that share the pages of one host.
+SALTS = 64
+
+
 def blocks(page: str | None) -> list[tuple[str, bool, str]]:
     """The text blocks of a page in order: the path of block elements with
     their classes, whether the block lies in the main content, and the text
@@ -124,7 +128,10 @@ def main_text(pages: DataFrame, least_pages: int = 5, importance: float = 0.3) -
     frames = (contents.groupBy("host", "path").agg(total.alias("held"), entropy.alias("entropy"))
               .where((F.col("held") >= least_pages) & (F.col("entropy") < importance))
               .groupBy("host").agg(F.collect_set("path").alias("frame"), F.max("held").alias("held")))
-    joined = parsed.join(frames, "host", "left")
+    # A host with very many pages is dealt to SALTS tasks.
+    joined = parsed.withColumn("salt", F.pmod(F.xxhash64("page_id", "url"), F.lit(SALTS))).join(
+        frames.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long")))),
+        ["host", "salt"], "left")
     kept = F.filter("blocks", lambda b: b["main"] | F.col("frame").isNull()
                     | ~F.array_contains(F.coalesce("frame", F.array().cast("array<string>")), b["path"]))
     return joined.select("page_id", "url", F.array_join(F.transform(kept, lambda b: b["text"]), "\n").alias("text"))
