@@ -45,7 +45,7 @@ def test_declared_schema_mismatch_fails(spark, data_root):
             df = df.withColumn("age", F.col("age").cast("string"))
         df.write.parquet(f"{folder}/{name}.parquet")
     with pytest.raises(SchemaMismatch):
-        load_tables(spark, folder, strict=True)
+        load_tables(spark, folder, strict=True).table("players")
 
 
 def test_player_value_job_writes_the_value_table(spark, sf001):
