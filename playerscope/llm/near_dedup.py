@@ -115,22 +115,33 @@ def _nodes(sets: DataFrame) -> DataFrame:
     """The members of every final node that holds two sets or more: node, leaf,
     id, n_shingles and the sketch. ``leaf`` is false where a node is still
     larger than a leaf at the last level."""
+    def node(level: int) -> Column:
+        return F.xxhash64("tree", F.substring("path", 1, 2 * level))
+
     width = 2 * LAST_LEVEL
-    open_ = sets.select("id", "n_shingles", "sketch_1", "sketch_2", F.posexplode(F.array(
-        *(F.substring("path", 1 + t * width, width) for t in range(TREES)))).alias("tree", "path"))
-    done = None
-    for level in range(FIRST_LEVEL, LAST_LEVEL + 1):
-        nodes = open_.withColumn("node", F.xxhash64("tree", F.substring("path", 1, 2 * level)))
-        counts = nodes.groupBy(F.col("node").alias("n")).agg((F.count("*") <= LEAF).alias("leaf"),
-                                                            F.count("*").alias("held")).where("held > 1")
-        met = written_once(nodes.join(counts, F.col("node") == F.col("n")).drop("n", "held"), "near-nodes")
-        final = met if level == LAST_LEVEL else met.where("leaf")
-        final = final.select("node", "leaf", "id", "n_shingles", "sketch_1", "sketch_2")
-        done = final if done is None else done.union(final)
-        open_ = met.where("NOT leaf").drop("node", "leaf")
-        if level < LAST_LEVEL and open_.isEmpty():
-            break
-    return done
+    about = ["id", "n_shingles", "sketch_1", "sketch_2"]
+    members = sets.select(*about, F.posexplode(F.array(
+        *(F.substring("path", 1 + t * width, width) for t in range(TREES)))).alias("tree", "path")).withColumn(
+        "node", node(FIRST_LEVEL))
+    held = members.groupBy(F.col("node").alias("n")).agg(F.count("*").alias("held")).where("held > 1")
+    met = written_once(members.join(held, F.col("node") == F.col("n"))
+                       .withColumn("leaf", F.col("held") <= LEAF).drop("n", "held"), "near-nodes")
+    leaves, large = met.where("leaf").select("node", "leaf", *about), met.where("NOT leaf")
+    if large.isEmpty():
+        return leaves
+
+    # Too large a node branches on. All its deeper levels are counted together,
+    # and a member goes to the first of its nodes that is small enough.
+    below = large.select(*about, F.explode(F.array(*(
+        F.struct(F.lit(level).alias("level"), node(level).alias("node"), node(level - 1).alias("parent"))
+        for level in range(FIRST_LEVEL + 1, LAST_LEVEL + 1)))).alias("at")).select(*about, "at.*")
+    held = below.groupBy("level", "node", "parent").agg(F.count("*").alias("held"))
+    small = held.where(F.col("held") <= LEAF).select(F.col("node").alias("closed"))
+    final = (held.where((F.col("held") > 1) & ((F.col("held") <= LEAF) | (F.col("level") == LAST_LEVEL)))
+             .join(small, F.col("parent") == F.col("closed"), "left_anti")
+             .select(F.col("node").alias("n"), (F.col("held") <= LEAF).alias("leaf")))
+    return leaves.union(written_once(below.join(final, F.col("node") == F.col("n"))
+                                     .select("node", "leaf", *about), "near-nodes"))
 
 
 def _alike(percent: int) -> Column:
@@ -190,12 +201,13 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80,
     # leaves, all pairs that this leaves in different groups follow.
     centres = nodes.groupBy("node").agg(F.min_by(F.struct("id", "n_shingles", "sketch_1", "sketch_2"), "id")
                                         .alias("c")).select("node", "c.*")
-    links = _links(_pairs(centres, nodes, alike), texts, shingle, percent)
-    groups = connected_components(links).withColumnRenamed("id", "member")
-    leaves = nodes.where("leaf").join(groups, F.col("id") == F.col("member"), "left").withColumn(
-        "group", F.coalesce("component", "id"))
+    groups = connected_components(_links(_pairs(centres, nodes, alike), texts, shingle, percent))
+    leaves = nodes.where("leaf").join(groups.withColumnRenamed("id", "member"), F.col("id") == F.col("member"),
+                                      "left").withColumn("group", F.coalesce("component", "id"))
     rest = _pairs(leaves, leaves, alike & (F.col("x.group") != F.col("y.group")))
-    groups = connected_components(links.union(_links(rest, texts, shingle, percent)))
+    if not rest.isEmpty():
+        groups = connected_components(groups.select(F.col("id").alias("a"), F.col("component").alias("b"))
+                                      .union(_links(rest, texts, shingle, percent)))
 
     n_docs = signed.count()
     known = sets.select(*prints, "id", "copies").join(groups.withColumnRenamed("id", "member"),
