@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 # The season is analysed as of this day.
 AS_OF = dt.date(2022, 8, 30)
+# The last day of the season that follows.
+FALL_AS_OF = dt.date(2022, 11, 30)
 # Seniority counts a year as 360 days; revenue annualises with 365.
 TENURE_YEAR_DAYS = 360
 REVENUE_YEAR_DAYS = 365

@@ -17,6 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.dates import FALL_AS_OF
 from ..operators import churn, evaluation, lifecycle, logistic, rfm, sampling, stats, value
 from ..session import checkpoint_root
 from ..sources import ingest
@@ -133,7 +134,96 @@ def churn_model_job(spark: SparkSession, data_dir: str, output_root: str | None
     }), f"{folder}/evaluation")
 
 
+def heldout_evaluation_job(spark: SparkSession, data_dir: str, output_root: str | None = None,
+                           cost_fp: float = evaluation.COST_FALSE_POSITIVE,
+                           cost_fn: float = evaluation.COST_FALSE_NEGATIVE) -> DataFrame:
+    """Select and fit the churn model on the train part and evaluate its scores
+    fully on the players held out.
+
+    Writes the metrics and the accuracy sweep of both parts and, for the
+    held-out one, the ROC curve, the costs per cutoff, the metrics at the
+    cheapest cutoff and the lift table. Costs are also counted with the mean
+    lifetime value of a payer as the price of a missed churner. Returns every
+    held-out player's score, both cutoffs and the outcome at the first."""
+    folder = run_folder(spark, "heldout_evaluation", output_root)
+    t = load_tables(spark, data_dir, strict=True)
+    features = write_table(
+        churn.churn_features(t.players, t.summer_sessions, t.summer_payments, t.fall_payments),
+        f"{folder}/model_table")
+    split = sampling.stratified_split(features, test_name="validation")
+    design = write_table(churn.design_matrix(features).join(split, "player_id"), f"{folder}/design")
+    fit = logistic.stepwise_select(design.where(F.col("split") == "train"), churn.PREDICTORS).fit
+    scored = write_table(design.select("player_id", "split", "churn", logistic.churn_probability(fit).alias("score")),
+                         f"{folder}/scores")
+    test = scored.where(F.col("split") == "validation").drop("split")
+
+    mean_clv = value.player_value(rfm.payment_rfm(t.players, t.summer_payments)).agg(F.avg("clv")).first()[0]
+    cutoffs = {}
+    for name, price in (("cost_by_cutoff", cost_fn), ("cost_by_cutoff_at_mean_clv", mean_clv)):
+        if price is not None:
+            costs = write_table(evaluation.cost_by_cutoff(test, cost_fp, price), f"{folder}/{name}")
+            cutoffs[name] = evaluation.optimal_cutoff(costs).first()["cutoff"]
+    reports = {
+        "classification_metrics": evaluation.classification_metrics(scored, 0.5, by=["split"]),
+        "accuracy_by_cutoff": evaluation.accuracy_by_cutoff(scored),
+        "roc_curve": evaluation.roc_curve(test),
+        "metrics_at_optimal_cutoff": evaluation.metrics_at_optimal_cutoff(test, cost_fp, cost_fn),
+        "lift_table": evaluation.lift_table(evaluation.score_buckets(evaluation.score_rank(test), keep=("churn",))),
+    }
+    for name, report in reports.items():
+        write_table(report, f"{folder}/{name}")
+    cutoff = cutoffs["cost_by_cutoff"]
+    return write_table(evaluation.outcome_tags(test, cutoff).select(
+        "player_id", "churn", "score", F.lit(cutoff).alias("cutoff"),
+        F.lit(cutoffs.get("cost_by_cutoff_at_mean_clv")).cast("double").alias("value_cutoff"), "outcome"),
+        f"{folder}/outcomes")
+
+
+def retention_campaign_job(spark: SparkSession, data_dir: str, output_root: str | None = None,
+                           discount_cost: float = evaluation.COST_FALSE_POSITIVE) -> DataFrame:
+    """Score the payers of the season just ended with the churn model learnt
+    from the one before, and write the list of those worth a discount.
+
+    A discount is worth it where the lifetime value at risk exceeds the
+    expected cost of a discount for a player who would have stayed. Returns
+    every scored payer; scores are null if the model has no finite fit."""
+    folder = run_folder(spark, "retention_campaign", output_root)
+    t = load_tables(spark, data_dir, strict=True)
+    known = write_table(churn.design_matrix(
+        churn.churn_features(t.players, t.summer_sessions, t.summer_payments, t.fall_payments)), f"{folder}/design")
+    fit, _ = logistic.logistic_fit(known, churn.PREDICTORS)
+    # What these players will spend next is not known yet.
+    unknown = t.fall_payments.where(F.lit(False))
+    season = churn.design_matrix(churn.churn_features(t.players, t.fall_sessions, t.fall_payments, unknown, FALL_AS_OF))
+    clv = value.player_value(rfm.payment_rfm(t.players, t.fall_payments, FALL_AS_OF)).select("player_id", "clv")
+    score = F.col("score")
+    payers = write_table(
+        season.select("player_id", logistic.churn_probability(fit).alias("score")).join(clv, "player_id", "left")
+        .withColumns({"missed_cost": score * F.col("clv"), "discount_cost": (1 - score) * F.lit(discount_cost)})
+        .withColumn("offer", F.coalesce((F.col("missed_cost") > F.col("discount_cost")).cast("int"), F.lit(0))),
+        f"{folder}/scored_payers")
+    write_table(payers.where(F.col("offer") == 1), f"{folder}/offers")
+    return payers
+
+
+def publish_run(spark: SparkSession, folder: str) -> None:
+    """Record a finished run, so that :func:`current_run` finds it."""
+    job = folder.rsplit("/", 1)[0]
+    (spark.createDataFrame([(folder,)], "folder string").withColumn("finished_at", F.current_timestamp())
+     .coalesce(1).write.mode("append").parquet(f"{job}/published"))
+
+
+def current_run(spark: SparkSession, job: str, output_root: str | None = None) -> str:
+    """The folder of the last finished run of ``job``."""
+    root = (output_root or f"{checkpoint_root(spark)}/playerscope").rstrip("/")
+    return spark.read.parquet(f"{root}/{job}/published").agg(F.max_by("folder", "finished_at")).first()[0]
+
+
 def raw_ingest_validation(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Validate and clean the five raw inputs; see
-    :func:`playerscope.sources.ingest.validate_inputs`."""
-    return ingest.validate_inputs(spark, data_dir, run_folder(spark, "ingest", output_root))
+    :func:`playerscope.sources.ingest.validate_inputs`. A finished rerun takes
+    the place of the run before it: readers open ``current_run(spark, "ingest")``."""
+    folder = run_folder(spark, "ingest", output_root)
+    counts = ingest.validate_inputs(spark, data_dir, folder)
+    publish_run(spark, folder)
+    return counts

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import churn, evaluation, lifecycle, logistic, profile, rfm, sampling, segments, stats, value
+from ..operators import activity, churn, evaluation, lifecycle, logistic, profile, rfm, sampling, segments, stats, value
 from ..session import written_once
 from ..sources.tables import load_tables
 
@@ -69,6 +69,30 @@ def payment_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.payment_segments(rfm.payment_rfm(t.players, t.summer_payments))
 
 
+# --- both seasons -----------------------------------------------------------
+
+def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions, active players, their 30-day reach, payers and revenue per
+    day of both seasons."""
+    t = load_tables(spark, data_dir)
+    return activity.daily_activity(t.summer_sessions.unionByName(t.fall_sessions),
+                                   t.summer_payments.unionByName(t.fall_payments))
+
+
+def lifecycle_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players who move from each summer lifecycle cell to each fall one."""
+    t = load_tables(spark, data_dir)
+    return activity.lifecycle_migration(t.summer_sessions, t.fall_sessions)
+
+
+def nonpayer_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per segment, the players who played in summer without paying and how
+    many of them paid in fall."""
+    t = load_tables(spark, data_dir)
+    segmented = segments.session_segments(rfm.session_rfm(t.players, t.summer_sessions), keep=("fall_bonus",))
+    return activity.nonpayer_conversion(segmented, t.summer_payments, t.fall_payments)
+
+
 # --- distributions and lifecycle grids -----------------------------------
 
 def _segmented(spark: SparkSession, data_dir: str, bands: bool = False) -> DataFrame:
