@@ -4,8 +4,9 @@ Every document is a set of word shingles. In each of several independent
 trees, documents branch by the shingle of theirs that a hash function ranks
 first, one function per level, so that similar documents tend to take the same
 path. A node that is small enough is a leaf, whose documents are compared with
-each other; a larger one branches further. Links are confirmed on the whole
-shingle sets, and linked documents form a group.
+each other; a larger one branches further. Since similar documents part more
+often on longer paths, the members of branched nodes go through more trees.
+Links are confirmed on the whole shingle sets, and linked documents form a group.
 """
 
 from __future__ import annotations
@@ -27,9 +28,13 @@ from playerscope.session import written_once
 # s^3 or more where few documents meet. With 16 trees, a pair at 0.8 is missed
 # about once in 100,000 times.
 TREES, FIRST_LEVEL, LAST_LEVEL = 16, 3, 8
-# Documents in a leaf.
+# Down to the last level that chance is s^8. A pair at 0.8 whose nodes have
+# branched is missed by these further trees once in 100,000 times.
+MORE_TREES = 64
+# Documents in a leaf, and in a block of a larger node.
 LEAF = 256
-_FUNCTIONS = TREES * LAST_LEVEL
+# Members of a node whose blocks one task compares with all others.
+_PART = 16_384
 
 
 def shingle_sets(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -49,10 +54,18 @@ def shingle_sets(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[new], np.bincount(texts[new], minlength=len(n_words))
 
 
-def _signatures(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+_SIGNATURE = ("doc_id long, n_shingles long, print_1 long, print_2 long, sketch_1 long, sketch_2 long, "
+              "path binary")
+
+
+def _signatures(size: int, first_tree: int, trees: int) -> Callable[[Iterator[pa.RecordBatch]],
+                                                                    Iterator[pa.RecordBatch]]:
     """Arrow function from texts to their set's size, 128-bit fingerprint,
-    path (two bytes for each function's first shingle) and 128-bit sketch."""
-    seeds = mix(np.arange(1, 2 * _FUNCTIONS + 1, dtype=np.uint64)).astype(np.uint32)
+    path in each tree (two bytes for each function's first shingle) and
+    128-bit sketch."""
+    n_functions = trees * LAST_LEVEL
+    begin_at = 2 * first_tree * LAST_LEVEL
+    seeds = mix(np.arange(begin_at + 1, begin_at + 2 * n_functions + 1, dtype=np.uint64)).astype(np.uint32)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -60,11 +73,11 @@ def _signatures(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
                 shingles, sizes = shingle_sets(words, size)
                 some = np.flatnonzero(sizes)
                 begin = (np.cumsum(sizes) - sizes)[some]
-                lows = np.zeros((len(sizes), _FUNCTIONS), np.uint32)
+                lows = np.zeros((len(sizes), n_functions), np.uint32)
                 prints = np.zeros((2, len(sizes)), np.uint64)
                 if len(some):
                     short = (shingles >> np.uint64(32)).astype(np.uint32)
-                    for f in range(_FUNCTIONS):
+                    for f in range(n_functions):
                         lows[some, f] = np.minimum.reduceat((short ^ seeds[2 * f]) * (seeds[2 * f + 1] | np.uint32(1)),
                                                             begin)
                     prints[0, some] = np.add.reduceat(mix(shingles), begin)
@@ -111,24 +124,24 @@ def _confirm(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
     return run
 
 
-def _nodes(sets: DataFrame) -> DataFrame:
-    """The members of every final node that holds two sets or more: node, leaf,
-    id, n_shingles and the sketch. ``leaf`` is false where a node is still
-    larger than a leaf at the last level."""
+def _nodes(sets: DataFrame, first_tree: int, trees: int) -> tuple[DataFrame, DataFrame | None]:
+    """The members of every final node that holds two sets or more (node, id,
+    n_shingles and the sketch), and the ids in nodes that have branched, if
+    any. Only at the last level is a final node larger than a leaf."""
     def node(level: int) -> Column:
         return F.xxhash64("tree", F.substring("path", 1, 2 * level))
 
     width = 2 * LAST_LEVEL
     about = ["id", "n_shingles", "sketch_1", "sketch_2"]
     members = sets.select(*about, F.posexplode(F.array(
-        *(F.substring("path", 1 + t * width, width) for t in range(TREES)))).alias("tree", "path")).withColumn(
-        "node", node(FIRST_LEVEL))
+        *(F.substring("path", 1 + t * width, width) for t in range(trees)))).alias("tree", "path")).withColumn(
+        "tree", F.col("tree") + first_tree).withColumn("node", node(FIRST_LEVEL))
     held = members.groupBy(F.col("node").alias("n")).agg(F.count("*").alias("held")).where("held > 1")
     met = written_once(members.join(held, F.col("node") == F.col("n"))
                        .withColumn("leaf", F.col("held") <= LEAF).drop("n", "held"), "near-nodes")
-    leaves, large = met.where("leaf").select("node", "leaf", *about), met.where("NOT leaf")
+    leaves, large = met.where("leaf").select("node", *about), met.where("NOT leaf")
     if large.isEmpty():
-        return leaves
+        return leaves, None
 
     # Too large a node branches on. All its deeper levels are counted together,
     # and a member goes to the first of its nodes that is small enough.
@@ -138,30 +151,92 @@ def _nodes(sets: DataFrame) -> DataFrame:
     held = below.groupBy("level", "node", "parent").agg(F.count("*").alias("held"))
     small = held.where(F.col("held") <= LEAF).select(F.col("node").alias("closed"))
     final = (held.where((F.col("held") > 1) & ((F.col("held") <= LEAF) | (F.col("level") == LAST_LEVEL)))
-             .join(small, F.col("parent") == F.col("closed"), "left_anti")
-             .select(F.col("node").alias("n"), (F.col("held") <= LEAF).alias("leaf")))
-    return leaves.union(written_once(below.join(final, F.col("node") == F.col("n"))
-                                     .select("node", "leaf", *about), "near-nodes"))
+             .join(small, F.col("parent") == F.col("closed"), "left_anti").select(F.col("node").alias("n")))
+    return (leaves.union(written_once(below.join(final, F.col("node") == F.col("n")).select("node", *about),
+                                      "near-nodes")), large.select("id").distinct())
 
 
-def _alike(percent: int) -> Column:
-    """Whether x and y may be similar enough, by their sizes and sketches."""
+def _most_apart(percent: int) -> int:
+    """The sketch bits in which two sets that are similar enough may differ."""
     # Of 128 sketch bits, (1 + s) / 2 agree on average; allow for 4.5 deviations.
     agree = (1 + percent / 100) / 2
-    differ = 128 - math.floor(128 * agree - 4.5 * math.sqrt(128 * agree * (1 - agree)))
-    n, m = F.col("x.n_shingles"), F.col("y.n_shingles")
-    return ((F.bit_count(F.col("x.sketch_1").bitwiseXOR(F.col("y.sketch_1")))
-             + F.bit_count(F.col("x.sketch_2").bitwiseXOR(F.col("y.sketch_2"))) <= differ)
-            & (100 * F.least(n, m) >= percent * F.greatest(n, m)))
+    return 128 - math.floor(128 * agree - 4.5 * math.sqrt(128 * agree * (1 - agree)))
 
 
-def _pairs(x: DataFrame, y: DataFrame, condition: Column) -> DataFrame:
-    """Pairs (a < b) of members that share a node."""
-    return written_once(x.alias("x").join(y.alias("y"), (F.col("x.node") == F.col("y.node"))
-                                          & (F.col("x.id") < F.col("y.id")) & condition)
+def _centre_pairs(nodes: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a < b) of a node's smallest id and another member that may be
+    similar enough, by their sizes and sketches."""
+    centres = nodes.groupBy("node").agg(F.min_by(F.struct("id", "n_shingles", "sketch_1", "sketch_2"), "id")
+                                        .alias("c")).select("node", "c.*")
+    n, m = F.col("x.n_shingles"), F.col("y.n_shingles")
+    alike = ((F.bit_count(F.col("x.sketch_1").bitwiseXOR(F.col("y.sketch_1")))
+              + F.bit_count(F.col("x.sketch_2").bitwiseXOR(F.col("y.sketch_2"))) <= _most_apart(percent))
+             & (100 * F.least(n, m) >= percent * F.greatest(n, m)))
+    return written_once(centres.alias("x").join(nodes.alias("y"), (F.col("x.node") == F.col("y.node"))
+                                                & (F.col("x.id") < F.col("y.id")) & alike)
                         .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct(), "near-pairs")
 
 
+def _compare(percent: int, closest: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Arrow function from two blocks of members to their pairs in different
+    groups that may be similar enough; with ``closest``, to the closest such
+    pair of every two groups."""
+    most = _most_apart(percent)
+
+    def columns(blocks: pa.ListArray) -> tuple[np.ndarray, list[np.ndarray]]:
+        offsets = blocks.offsets.to_numpy()
+        return offsets - offsets[0], [c.to_numpy(zero_copy_only=False) for c in blocks.flatten().flatten()]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            (x_at, x), (y_at, y) = columns(batch["x"]), columns(batch["y"])
+            found = [np.zeros((5, 0), np.int64)]
+            for k in range(len(batch)):
+                id_a, n_a, s_a, t_a, g_a = (c[x_at[k]:x_at[k + 1], None] for c in x)
+                id_b, n_b, s_b, t_b, g_b = (c[None, y_at[k]:y_at[k + 1]] for c in y)
+                apart = np.bitwise_count((s_a ^ s_b).view(np.uint64)) + np.bitwise_count((t_a ^ t_b).view(np.uint64))
+                i, j = np.nonzero((apart <= most) & (g_a != g_b)
+                                  & (100 * np.minimum(n_a, n_b) >= percent * np.maximum(n_a, n_b)))
+                if not len(i):
+                    continue
+                a, b, g, h = id_a[i, 0], id_b[0, j], g_a[i, 0], g_b[0, j]
+                pairs = np.stack([np.minimum(a, b), np.maximum(a, b), np.minimum(g, h), np.maximum(g, h),
+                                  apart[i, j].astype(np.int64)])
+                if closest:
+                    pairs = pairs[:, np.lexsort(pairs[[1, 0, 4, 3, 2]])]
+                    new = np.ones(pairs.shape[1], bool)
+                    new[1:] = (pairs[2:4, 1:] != pairs[2:4, :-1]).any(axis=0)
+                    pairs = pairs[:, new]
+                found.append(pairs)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(found, axis=1)],
+                                             ["a", "b", "group_a", "group_b", "apart"])
+    return run
+
+
+def _blocks(nodes: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs x, y of blocks of members that share a node and are not all in
+    one group. Every two members in different groups are in such a pair."""
+    grouped = nodes.join(groups.withColumnRenamed("id", "member"), F.col("id") == F.col("member"), "left").withColumn(
+        "group", F.coalesce("component", "id")).drop("member", "component")
+    mixed = grouped.groupBy(F.col("node").alias("n")).agg(
+        F.count("*").alias("held"), F.min("group").alias("least"), F.max("group").alias("greatest")).where(
+        "least < greatest")
+    # Blocks below 0 are of one group, so they are not compared with each other.
+    block = F.pmod(F.xxhash64("id"), F.ceil(F.col("held") / LEAF))
+    blocks = written_once(
+        grouped.join(mixed, F.col("node") == F.col("n"))
+        .withColumn("block", F.when(F.col("group") == F.col("least"), -1 - block).otherwise(block))
+        .groupBy("node", "block", F.ceil(F.col("held") / _PART).alias("parts"))
+        .agg(F.collect_list(F.struct("id", "n_shingles", "sketch_1", "sketch_2", "group")).alias("members")),
+        "near-blocks")
+    x = blocks.withColumn("part", F.pmod("block", "parts")).alias("x")
+    y = blocks.where("block >= 0").withColumn("part", F.explode(F.sequence(
+        F.lit(0).cast("long"), F.col("parts") - 1))).alias("y")
+    return x.join(y, (F.col("x.node") == F.col("y.node")) & (F.col("x.part") == F.col("y.part"))
+                  & (F.col("x.block") <= F.col("y.block"))).select(F.col("x.members").alias("x"),
+                                                                  F.col("y.members").alias("y"))
+
+
 def _links(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
     """The pairs whose whole shingle sets are similar enough."""
     # The ids in pairs grow with the corpus, so they are never broadcast.
@@ -186,28 +261,34 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80,
     empty table gives an empty result, and other columns are not read.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
-    signed = written_once(texts.mapInArrow(
-        _signatures(shingle), "doc_id long, n_shingles long, print_1 long, print_2 long, sketch_1 long, "
-                              "sketch_2 long, path binary"), "near-signatures")
+    signed = written_once(texts.mapInArrow(_signatures(shingle, 0, TREES), _SIGNATURE), "near-signatures")
     prints = ["print_1", "print_2"]
     # Documents with equal sets are one from here on.
     sets = written_once(signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*prints).agg(
         F.min("doc_id").alias("id"), F.count("*").alias("copies"),
         *(F.first(c).alias(c) for c in ("n_shingles", "sketch_1", "sketch_2", "path"))), "near-sets")
-    nodes = _nodes(sets)
-    alike = _alike(percent)
-
-    # Compare every member of a node with the smallest id in it first. In the
-    # leaves, all pairs that this leaves in different groups follow.
-    centres = nodes.groupBy("node").agg(F.min_by(F.struct("id", "n_shingles", "sketch_1", "sketch_2"), "id")
-                                        .alias("c")).select("node", "c.*")
-    groups = connected_components(_links(_pairs(centres, nodes, alike), texts, shingle, percent))
-    leaves = nodes.where("leaf").join(groups.withColumnRenamed("id", "member"), F.col("id") == F.col("member"),
-                                      "left").withColumn("group", F.coalesce("component", "id"))
-    rest = _pairs(leaves, leaves, alike & (F.col("x.group") != F.col("y.group")))
-    if not rest.isEmpty():
+    nodes, branched = _nodes(sets, 0, TREES)
+    # Comparing every member of a node with the smallest id in it joins most of
+    # a large group.
+    groups = connected_components(_links(_centre_pairs(nodes, percent), texts, shingle, percent))
+    if branched is not None:
+        paths = (texts.join(branched.hint("merge"), F.col("doc_id") == F.col("id"), "left_semi")
+                 .mapInArrow(_signatures(shingle, TREES, MORE_TREES), _SIGNATURE)
+                 .select(*prints, "path").dropDuplicates(prints))
+        nodes = nodes.union(_nodes(written_once(sets.drop("path").join(paths, prints), "near-sets"),
+                                   TREES, MORE_TREES)[0])
+    # Then the members in different groups are compared: first the closest two
+    # of any two groups, which mostly settles them, then all that are left.
+    for closest in (True, False):
+        pairs = _blocks(nodes, groups).mapInArrow(
+            _compare(percent, closest), "a long, b long, group_a long, group_b long, apart long")
+        if closest:
+            pairs = pairs.groupBy("group_a", "group_b").agg(F.min(F.struct("apart", "a", "b")).alias("p")).select("p.*")
+        pairs = written_once(pairs.select("a", "b").distinct(), "near-pairs")
+        if pairs.isEmpty():
+            break
         groups = connected_components(groups.select(F.col("id").alias("a"), F.col("component").alias("b"))
-                                      .union(_links(rest, texts, shingle, percent)))
+                                      .union(_links(pairs, texts, shingle, percent)))
 
     n_docs = signed.count()
     known = sets.select(*prints, "id", "copies").join(groups.withColumnRenamed("id", "member"),

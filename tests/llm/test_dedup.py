@@ -112,6 +112,20 @@ def test_near_duplicates(spark, size, monkeypatch):
     assert near_dedup.near_duplicates(frame(spark, rows).where("doc_id < 0"), size).count() == 0
 
 
+def test_near_duplicates_in_nodes_larger_than_a_leaf(spark, monkeypatch):
+    """Forty pairs at a similarity of 0.82, all made from one text, so that
+    each is at 0.78 to the other pairs."""
+    monkeypatch.setattr(near_dedup, "LEAF", 2)
+    text = [f"w{k}" for k in range(200)]
+    rows = [(i + 40 * copy, " ".join(text + [f"pair{i}x{k}" for k in range(5)]
+                                     + [f"own{i}x{copy}x{k}" for k in range(23)]))
+            for i in range(40) for copy in range(2)]
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept)
+           for r in near_dedup.near_duplicates(frame(spark, rows), 1).collect()}
+    assert got == brute_groups(rows, 1, 80)
+    assert sum(kept for _, _, kept in got.values()) == 40
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(70, 80), (80, 70), (90, 90)], "a long, b long")
     got = {r.id: r.component for r in connected_components(links).collect()}
