@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playerscope.llm.common import ascii_lower, join_heavy_apart
-from playerscope.session import scratch_folder
+from playerscope.session import scratch_folder, written_once
 
 # The directory never has more buckets than about twice this, whatever the
 # number of texts: the bucket capacity grows instead.
@@ -30,10 +30,16 @@ class TextIndex:
     directory: DataFrame
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` written once with a number of its own for every row, _row."""
+    return written_once(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+
+
 def _keys(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     text = ascii_lower(F.coalesce(F.col(text_col), F.lit("")))
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), text.alias("norm")).select(
-        "doc_id", "norm", F.xxhash64("norm").alias("hash"))
+    row = F.col("_row") if "_row" in docs.columns else F.lit(None).cast("long")
+    return docs.select(F.col(id_col).cast("long").alias("doc_id"), row.alias("row"), text.alias("norm")).select(
+        "doc_id", "row", "norm", F.xxhash64("norm").alias("hash"))
 
 
 def _slot(hash_: Column, depth: int) -> Column:
@@ -69,8 +75,9 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     spark: SparkSession = docs.sparkSession
     folder = scratch_folder(spark, "text-index")
     (_keys(docs, id_col, text_col).groupBy("hash", "norm")
-     .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-     .select("hash", F.sha2("norm", 256).alias("sha"), "keep_id", "group_size")
+     .agg(F.max(F.struct("doc_id", "row")).alias("keep"), F.count("*").alias("group_size"))
+     .select("hash", F.sha2("norm", 256).alias("sha"), F.col("keep.doc_id").alias("keep_id"),
+             F.col("keep.row").alias("keep_row"), "group_size")
      .write.parquet(f"{folder}/texts"))
     texts = spark.read.parquet(f"{folder}/texts")
     capacity = max(min_capacity, texts.count() // MAX_BUCKETS)
@@ -90,30 +97,35 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     return TextIndex(folder, spark.read.parquet(f"{folder}/buckets"), directory)
 
 
+def _grouped(numbered: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The columns of :func:`duplicate_groups` and row, the row's number."""
+    index = build_index(numbered, id_col, text_col)
+    n_rows = index.entries.agg(F.sum("group_size")).first()[0] or 0
+    entries = index.entries.select("sha", "hash", "keep_id", "keep_row", "group_size")
+    rows = _keys(numbered, id_col, text_col).select("doc_id", "row", F.sha2("norm", 256).alias("sha"), "hash")
+    found = join_heavy_apart(rows, entries, ["sha", "hash"], F.col("group_size") > max(1000, n_rows // 1000),
+                             spread="row")
+    return found.select("row", "doc_id", "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"),
+                        F.col("sha").alias("text_sha256"))
+
+
 def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs`` with the group of equal texts it is in.
 
     Texts are equal when identical after lower-casing A-Z. Columns: doc_id,
     keep_id (largest doc_id of the group), group_size, kept, text_sha256
-    (of the lower-cased text). A null text counts as empty. Repeated rows
-    count each; those with the largest doc_id are all kept. A row with a null
-    doc_id is never kept unless its group has no other id, where keep_id is
-    null and kept is false. An empty table gives an empty result; other
-    columns of ``docs`` are not read.
+    (of the lower-cased text). A null text counts as empty. Exactly one row of
+    each group is kept: one with the largest doc_id, or with a null one if the
+    group has no other. An empty table gives an empty result; other columns of
+    ``docs`` are not read.
     """
-    index = build_index(docs, id_col, text_col)
-    n_rows = index.entries.agg(F.sum("group_size")).first()[0] or 0
-    entries = index.entries.select("sha", "hash", "keep_id", "group_size")
-    rows = _keys(docs, id_col, text_col).select("doc_id", F.sha2("norm", 256).alias("sha"), "hash")
-    found = join_heavy_apart(rows, entries, ["sha", "hash"], F.col("group_size") > max(1000, n_rows // 1000),
-                             spread="doc_id")
-    return found.select("doc_id", "keep_id", "group_size",
-                        F.coalesce(F.col("doc_id") == F.col("keep_id"), F.lit(False)).alias("kept"),
-                        F.col("sha").alias("text_sha256"))
+    return _grouped(_numbered(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))),
+                    "doc_id", "text").drop("row")
 
 
 def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that :func:`duplicate_groups` keeps, with all
-    their columns."""
-    kept = duplicate_groups(docs, id_col, text_col).where("kept").select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(kept, docs[id_col] == kept["_kept_id"], "left_semi")
+    """One row of each group of :func:`duplicate_groups`, with all the columns
+    of ``docs``."""
+    numbered = _numbered(docs)
+    kept = _grouped(numbered, id_col, text_col).where("kept").select("row")
+    return numbered.join(kept, F.col("_row") == F.col("row"), "left_semi").drop("_row")

@@ -26,12 +26,21 @@ def test_exact_groups(spark):
             (9, "X" * 200_000), (None, "alone")]
     got = exact_dedup.duplicate_groups(frame(spark, rows)).collect()
     assert len(got) == len(rows)
-    by_id = {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in got}
-    assert by_id == {1: (7, 4, False), 2: (7, 4, False), 7: (7, 4, True), 3: (3, 1, True), 4: (4, 1, True),
-                     5: (6, 2, False), 6: (6, 2, True), 8: (9, 2, False), 9: (9, 2, True), None: (None, 1, False)}
+    by_row = sorted(((r.doc_id or 0, r.keep_id, r.group_size, r.kept) for r in got), key=str)
+    assert by_row == [(0, None, 1, True), (1, 7, 4, False), (2, 7, 4, False), (3, 3, 1, True), (4, 4, 1, True),
+                      (5, 6, 2, False), (6, 6, 2, True), (7, 7, 4, False), (7, 7, 4, True), (8, 9, 2, False),
+                      (9, 9, 2, True)]
     assert {r.text_sha256 for r in got if r.doc_id == 1} == {hashlib.sha256(b"a b").hexdigest()}
     assert exact_dedup.duplicate_groups(frame(spark, rows).where("doc_id < 0")).count() == 0
-    assert sorted(r.doc_id for r in exact_dedup.drop_duplicates(frame(spark, rows)).collect()) == [3, 4, 6, 7, 7, 9]
+
+
+def test_one_row_of_each_text_stays(spark):
+    rows = [(None, "alone"), (None, "twice"), (None, "Twice"), (1, "resent"), (1, "resent"), (2, "known"), (None, "known"),
+            (3, "one id"), (3, "two texts"), (4, "two texts")]
+    got = exact_dedup.drop_duplicates(frame(spark, rows)).collect()
+    assert sorted((r.doc_id or 0, r.text.lower(), r.hash, r.key) for r in got) == [
+        (0, "alone", "x", 1), (0, "twice", "x", 1), (1, "resent", "x", 1), (2, "known", "x", 1), (3, "one id", "x", 1),
+        (4, "two texts", "x", 1)]
 
 
 def test_directory_splits_overfull_buckets(spark):
