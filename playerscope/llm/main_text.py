@@ -1,22 +1,26 @@
 """Main text of web pages by site style trees.
 
 The pages of a host are merged into one style tree: a node is a path of tags
-with their classes, and remembers on how many pages it stands and how often each
-content occurs there. A node whose content is nearly the same on every page has
-low entropy and so says little: it is part of the site's frame. Those branches
-are removed from each page, with those whose tag or class names their role.
+with their classes, and remembers on how many pages it stands, how its children
+are laid out there and which texts it holds. A node is important when its layout
+or its texts vary from page to page; branches without an important node are part
+of the site's frame and removed, and so is a single text repeated on most pages.
+Tag and class names that tell a framing role support this, but never remove an
+element that holds the main content.
 """
 
 from __future__ import annotations
 
 import html
 import re
+import zlib
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playerscope.session import written_once
 
 # Comments, then tags with their attributes.
 _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
@@ -32,35 +36,44 @@ _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd",
            "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var",
            "br", "img", "wbr"}
-# The main content is never judged by how often it is repeated: a host may
-# show one article under many addresses.
 _MAIN = {"article", "main"}
+# Weight of the texts below a node with one layout; each further layout lowers it.
+_GAMMA = 0.9
 
 
 # Tasks that share the pages of one host.
 SALTS = 64
 
 
-def blocks(page: str | None) -> list[tuple[str, bool, str]]:
-    """The text blocks of a page in order: the path of block elements with
-    their classes, whether the block lies in the main content, and the text
-    with character references decoded and single spaces. Blocks whose element
-    has a framing role are left out. Unclosed elements end with their parent."""
-    out: list[tuple[str, bool, str]] = []
-    open_: list[tuple[str, str, bool, bool]] = []  # tag, path, in frame, in main
+def blocks(page: str | None) -> tuple[list[tuple[str, bool, str]], dict[str, list[str]]]:
+    """The text blocks of a page in order, and the child elements of every path.
+
+    A block has the path of block elements with their classes, whether it lies
+    in an article, and the text with character references decoded and single
+    spaces. Blocks whose element has a framing role are left out, unless that
+    element holds the longest article or, on a page without one, over half of
+    the text. Unclosed elements end with their parent."""
+    out: list[tuple[str, tuple[int, ...], str]] = []
+    layout: dict[str, list[str]] = {}
+    # Framing and main elements: whether it is a frame, a main one, the
+    # elements of both kinds around it with itself, characters.
+    marked: list[list] = []
+    open_: list[tuple[str, str, tuple[int, ...]]] = []  # tag, path, marked elements around
     parts: list[str] = []
 
     def close() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            out.append((open_[-1][1] if open_ else "", bool(open_) and open_[-1][3], text))
+            around = open_[-1][2] if open_ else ()
+            out.append((open_[-1][1] if open_ else "", around, text))
+            for i in around:
+                marked[i][3] += len(text)
 
     page, at = page or "", 0
     while at < len(page):
         tag = _MARKUP.search(page, at)
-        if not (open_ and open_[-1][2]):
-            parts.append(page[at:tag.start() if tag else len(page)])
+        parts.append(page[at:tag.start() if tag else len(page)])
         if not tag:
             break
         at, name = tag.end(), (tag[2] or "").lower()
@@ -75,20 +88,33 @@ def blocks(page: str | None) -> list[tuple[str, bool, str]]:
             depth = next((i for i in range(len(open_) - 1, -1, -1) if open_[i][0] == name), None)
             if depth is not None:
                 del open_[depth:]
+        elif name in _RAW:
+            end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
+            at = end.end() if end else len(page)
         elif name not in _VOID and not tag[3].endswith("/"):
             if name in ("p", "li") and open_ and open_[-1][0] == name:
                 open_.pop()
             names = " ".join(next(filter(None, m), "") for m in _NAMED.findall(tag[3]))
-            _, path, frame, main = open_[-1] if open_ else ("", "", False, False)
-            main = main or name in _MAIN
-            frame = frame or name in _FRAME and not (name == "header" and main) or bool(_FRAME_NAMES.search(names))
-            open_.append((name, f"{path}/{name}" + (f".{'.'.join(names.split())}" if names else ""), frame, main))
-            if name in _RAW:
-                end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
-                at = end.end() if end else len(page)
-                open_.pop()
+            _, path, around = open_[-1] if open_ else ("", "", ())
+            main = name in _MAIN
+            frame = (name in _FRAME and not (name == "header" and any(marked[i][1] for i in around))
+                     or bool(_FRAME_NAMES.search(names)))
+            if main or frame:
+                around = (*around, len(marked))
+                marked.append([frame, main, around, 0])
+            step = (name + (f".{'.'.join(names.split())}" if names else "")).replace("/", "_")
+            layout.setdefault(path, []).append(step)
+            open_.append((name, f"{path}/{step}", around))
     close()
-    return out
+    longest = max((m for m in marked if m[1]), key=lambda m: m[3], default=None)
+    if longest:
+        holds = set(longest[2])
+    else:
+        half = sum(len(text) for *_, text in out) / 2
+        holds = {i for i, m in enumerate(marked) if m[3] > half}
+    frames = {i for i, m in enumerate(marked) if m[0]} - holds
+    return [(path, any(marked[i][1] for i in around), text) for path, around, text in out
+            if frames.isdisjoint(around)], layout
 
 
 def _host(url: str | None) -> str:
@@ -97,41 +123,93 @@ def _host(url: str | None) -> str:
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     kind = pa.list_(pa.struct([("path", pa.string()), ("main", pa.bool_()), ("text", pa.string())]))
+    styles = pa.list_(pa.struct([("path", pa.string()), ("style", pa.int64())]))
     for batch in batches:
         for k in range(0, len(batch), 500):
             part = batch.slice(k, 500)
-            found = [[dict(zip(("path", "main", "text"), b)) for b in blocks(page)] for page in part["html"].to_pylist()]
+            found = [blocks(page) for page in part["html"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [part["page_id"], part["url"], pa.array([_host(u) for u in part["url"].to_pylist()], pa.string()),
-                 pa.array(found, kind)], ["page_id", "url", "host", "blocks"])
+                 pa.array([[dict(zip(("path", "main", "text"), b)) for b in own] for own, _ in found], kind),
+                 pa.array([[{"path": path, "style": zlib.crc32(" ".join(steps).encode("utf-8", "replace"))}
+                            for path, steps in layout.items()] for _, layout in found], styles)],
+                ["page_id", "url", "host", "blocks", "styles"])
+
+
+def _site_frames(parsed: DataFrame, least_pages: int, importance: float) -> DataFrame:
+    """host, frame (paths of unimportant branches' nodes) and repeated (hashes
+    of path and text of unimportant texts)."""
+    # One row for each layout of a node, and one for each of its texts.
+    features = F.concat(
+        F.transform("styles", lambda s: F.struct(s["path"].alias("path"), F.lit(True).alias("layout"),
+                                                 s["style"].alias("value"))),
+        F.array_distinct(F.transform("blocks", lambda b: F.struct(
+            b["path"].alias("path"), F.lit(False).alias("layout"), F.xxhash64(b["path"], b["text"]).alias("value")))))
+    seen = written_once(parsed.select("host", F.explode(features).alias("f"))
+                        .groupBy("host", "f.path", "f.layout", "f.value").agg(F.count("*").alias("n")), "style-tree")
+    pages = (seen.where("layout AND path = ''").groupBy("host").agg(F.sum("n").alias("pages"))
+             .where(F.col("pages") >= F.greatest(F.lit(2), F.lit(least_pages))))
+    # A text on one page has importance 1, one on all pages 0.
+    valued = seen.join(pages, "host").withColumn("own", 1 - F.log("n") / F.log("pages"))
+    texts, n = valued.where("NOT layout"), F.col("n")
+    total = F.sum("n")
+    layouts = valued.where("layout").groupBy("host", "path").agg(
+        F.count("*").alias("styles"),
+        F.when(total > 1, (F.log(total) - F.sum(n * F.log("n")) / total) / F.log(total)).otherwise(1.0).alias("varied"))
+
+    def above(path: str):
+        """The path and those of all elements around it."""
+        steps = F.split(path, "/")
+        return F.transform(F.sequence(F.lit(1), F.size(steps)), lambda i: F.array_join(F.slice(steps, 1, i), "/"))
+
+    content = (texts.groupBy("host", "path").agg(F.sum(n * F.col("own")).alias("worth"), total.alias("held"))
+               .select("host", F.explode(above("path")).alias("path"), "worth", "held")
+               .groupBy("host", "path").agg((F.sum("worth") / F.sum("held")).alias("content"),
+                                            F.sum("held").alias("held")))
+    weight = F.pow(F.lit(_GAMMA), F.coalesce("styles", F.lit(0)))
+    nodes = content.join(layouts, ["host", "path"], "left").withColumn(
+        "value", (1 - weight) * F.coalesce("varied", F.lit(0.0)) + weight * F.col("content"))
+    # A branch goes when no node in it is important.
+    frames = (nodes.select("host", F.explode(above("path")).alias("path"), "value", "held")
+        .groupBy("host", "path").agg(F.max("value").alias("value"), F.max("held").alias("held"))
+        .where((F.col("held") >= least_pages) & (F.col("value") < importance))
+        .groupBy("host").agg(F.collect_set("path").alias("frame")))
+    repeated = (texts.where((n >= least_pages) & (F.col("own") < importance))
+                .groupBy("host").agg(F.collect_set("value").alias("repeated")))
+    return frames.join(repeated, "host", "full")
 
 
 def main_text(pages: DataFrame, least_pages: int = 5, importance: float = 0.3) -> DataFrame:
     """page_id, url and text of every row of ``pages`` (page_id, url, html).
 
-    A node outside the main content is dropped when it stands on at least
-    ``least_pages`` pages of its host and the entropy of its content, from 0
-    (always the same) to 1 (always another), is below ``importance``. The
-    remaining blocks are joined in page order by a line feed. Null and empty
-    pages give an empty text, pages with a null url form a host of their own,
-    repeated rows give equal texts, and an empty table gives an empty result.
+    Branches and texts of a host's style tree that stand on at least
+    ``least_pages`` pages are dropped when their importance, from 0 (the same
+    on every page) to 1 (always another), is below ``importance``. An article
+    that would lose half of its text or more is a copy shown under several
+    addresses and stays whole. The remaining blocks are joined in page order by
+    a line feed. Null and empty pages give an empty text, pages with a null url
+    form a host of their own, repeated rows give equal texts, and an empty table
+    gives an empty result.
     """
     parsed = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
                           F.col("html").cast("string").alias("html")).mapInArrow(
         _parse, "page_id long, url string, host string, "
-                "blocks array<struct<path: string, main: boolean, text: string>>")
-    contents = (parsed.select("host", F.explode("blocks").alias("b")).where("NOT b.main")
-                .groupBy("host", "b.path", F.xxhash64("b.text").alias("content")).agg(F.count("*").alias("n")))
-    total = F.sum("n")
-    # Entropy to the base of the number of occurrences.
-    entropy = (F.log(total) - F.sum(F.col("n") * F.log("n")) / total) / F.log(total)
-    frames = (contents.groupBy("host", "path").agg(total.alias("held"), entropy.alias("entropy"))
-              .where((F.col("held") >= least_pages) & (F.col("entropy") < importance))
-              .groupBy("host").agg(F.collect_set("path").alias("frame"), F.max("held").alias("held")))
+                "blocks array<struct<path: string, main: boolean, text: string>>, "
+                "styles array<struct<path: string, style: long>>")
+    frames = written_once(_site_frames(parsed, least_pages, importance), "site-frames")
     # A host with very many pages is dealt to SALTS tasks.
-    joined = parsed.withColumn("salt", F.pmod(F.xxhash64("page_id", "url"), F.lit(SALTS))).join(
+    joined = parsed.drop("styles").withColumn("salt", F.pmod(F.xxhash64("page_id", "url"), F.lit(SALTS))).join(
         frames.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long")))),
         ["host", "salt"], "left")
-    kept = F.filter("blocks", lambda b: b["main"] | F.col("frame").isNull()
-                    | ~F.array_contains(F.coalesce("frame", F.array().cast("array<string>")), b["path"]))
-    return joined.select("page_id", "url", F.array_join(F.transform(kept, lambda b: b["text"]), "\n").alias("text"))
+
+    def framing(b):
+        return (F.coalesce(F.array_contains("frame", b["path"]), F.lit(False))
+                | F.coalesce(F.array_contains("repeated", F.xxhash64(b["path"], b["text"])), F.lit(False)))
+
+    def size(found):
+        return F.aggregate(found, F.lit(0), lambda total, b: total + F.length(b["text"]))
+
+    judged = joined.withColumn("rest", F.filter("blocks", lambda b: ~framing(b)))
+    whole = 2 * size(F.filter("rest", lambda b: b["main"])) <= size(F.filter("blocks", lambda b: b["main"]))
+    kept = F.when(whole, F.filter("blocks", lambda b: b["main"] | ~framing(b))).otherwise(F.col("rest"))
+    return judged.select("page_id", "url", F.array_join(F.transform(kept, lambda b: b["text"]), "\n").alias("text"))

@@ -90,6 +90,19 @@ def test_main_text(spark):
                    10: "", 11: "", 12: "kept"}
 
 
+def test_main_text_is_judged_by_the_whole_site(spark):
+    """A notice inside every article goes, and a telling name on an element
+    around the article does not remove it. One article under many addresses stays."""
+    pages = [(i, "http://c.org/", "<body class='has-sidebar'><form><article><p>Call us today</p><div>" + f"Story {i} " * 9
+              + "</div></article></form><div class=sidebar>More</div>") for i in range(8)]
+    pages += [(10 + i, "http://d.org/", "<div class='page menu'><p>The same story</p></div><footer>End</footer>"
+               if i == 0 else "<main><p>The same story</p><p>told twice</p></main>") for i in range(8)]
+    got = {r.page_id: r.text for r in main_text.main_text(
+        spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {**{i: " ".join([f"Story {i}"] * 9) for i in range(8)}, 10: "The same story",
+                   **{10 + i: "The same story\ntold twice" for i in range(1, 8)}}
+
+
 def test_url_rules_nest(spark):
     rules = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("org", "/fr/", "allow")]
     urls = {1: "http://www.Example.net/en/1?x", 2: "http://example.net/de", 3: "http://a.org/fr/2", 4: "http://a.org/en",
