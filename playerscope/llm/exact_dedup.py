@@ -68,31 +68,31 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 min_capacity: int = 100_000) -> TextIndex:
     """Write the index of the texts of ``docs`` below the shared folder.
 
-    Copies are combined on the map side before the shuffle, so a text held
-    by a third of all rows reaches its owner task once per map task. The
-    grouping compares whole texts; the hash only spreads them.
+    The directory is made from the hashes alone. Then every text is filed
+    under its bucket, where equal texts are found by their hash and bytes.
+    Copies are combined on the map side before the shuffle, so a text held by
+    a third of all rows reaches its owner task once per map task.
     """
     spark: SparkSession = docs.sparkSession
     folder = scratch_folder(spark, "text-index")
-    (_keys(docs, id_col, text_col).groupBy("hash", "norm")
-     .agg(F.max(F.struct("doc_id", "row")).alias("keep"), F.count("*").alias("group_size"))
-     .select("hash", F.sha2("norm", 256).alias("sha"), F.col("keep.doc_id").alias("keep_id"),
-             F.col("keep.row").alias("keep_row"), "group_size")
-     .write.parquet(f"{folder}/texts"))
-    texts = spark.read.parquet(f"{folder}/texts")
-    capacity = max(min_capacity, texts.count() // MAX_BUCKETS)
-    buckets = _directory(texts, capacity)
+    keys = _keys(docs, id_col, text_col)
+    hashes = written_once(keys.select("hash").distinct(), "text-hashes")
+    buckets = _directory(hashes, max(min_capacity, hashes.count() // MAX_BUCKETS))
     directory = spark.createDataFrame(
         [(i, depth, slot, n) for i, (depth, slot, n) in enumerate(buckets)],
         "bucket int, depth int, slot long, n_entries long")
-    # An entry belongs to the one bucket whose slot leads its hash.
+    # A text belongs to the one bucket whose slot leads its hash.
     by_depth = F.array(*(F.struct(F.lit(d).alias("depth"), _slot(F.col("hash"), d).alias("slot"))
-                         for d in sorted({b[0] for b in buckets}))) if buckets else None
-    if by_depth is None:
-        return TextIndex(folder, texts.withColumn("bucket", F.lit(0)), directory)
-    (texts.withColumn("at", F.explode(by_depth)).select("*", "at.*").drop("at")
-     .join(F.broadcast(directory.drop("n_entries")), ["depth", "slot"]).drop("depth", "slot")
-     .repartition("bucket").sortWithinPartitions("bucket", "hash", "sha")
+                         for d in sorted({b[0] for b in buckets} or {1})))
+    entries = (keys.withColumn("at", F.explode(by_depth)).select("*", "at.*").drop("at")
+               .join(F.broadcast(directory.drop("n_entries")), ["depth", "slot"])
+               .groupBy("bucket", "hash", "norm")
+               .agg(F.max(F.struct("doc_id", "row")).alias("keep"), F.count("*").alias("group_size"))
+               .select("bucket", "hash", F.sha2("norm", 256).alias("sha"), F.col("keep.doc_id").alias("keep_id"),
+                       F.col("keep.row").alias("keep_row"), "group_size"))
+    if not buckets:
+        return TextIndex(folder, entries, directory)
+    (entries.repartition("bucket").sortWithinPartitions("bucket", "hash", "sha")
      .write.partitionBy("bucket").parquet(f"{folder}/buckets"))
     return TextIndex(folder, spark.read.parquet(f"{folder}/buckets"), directory)
 

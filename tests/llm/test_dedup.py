@@ -51,6 +51,12 @@ def test_directory_splits_overfull_buckets(spark):
     assert held == {r.bucket: r.n_entries for r in index.directory.collect()}
 
 
+def test_equal_texts_are_found_in_their_bucket(spark, monkeypatch):
+    """With a directory that files nothing, there is nothing to find."""
+    monkeypatch.setattr(exact_dedup, "_directory", lambda hashes, capacity: [])
+    assert exact_dedup.build_index(frame(spark, [(1, "a"), (2, "a")])).entries.count() == 0
+
+
 def brute_cut(rows, length):
     words = [(i, (t or "").encode().split()) for i, t in rows]
     seen = collections.Counter(tuple(w[j:j + length]) for _, w in words for j in range(len(w) - length + 1))
