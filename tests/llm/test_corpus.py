@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from playerscope.llm import bpe, decontaminate, license_scan, main_text, sharding, toxicity, url_rules
 
 
@@ -31,6 +32,11 @@ def test_bpe_matches_the_tokenizers_library(spark):
         assert r.decoded == theirs.decode(ids, skip_special_tokens=False)
 
 
+def test_pipeline_decodes_its_tokens(spark):
+    got = corpus_pipeline.tokenize(spark, frame(spark, [(1, "The  Cat")]), "").collect()
+    assert [(r.doc_id, r.n_tokens > 0, r.decoded.startswith("the")) for r in got] == [(1, True, True)]
+
+
 def plain_distance(item, text):
     row = [0] * (len(text) + 1)
     for i, a in enumerate(item, 1):
