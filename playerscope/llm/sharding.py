@@ -87,17 +87,22 @@ def shard_by_bytes(docs: DataFrame, n_shards: int, id_col: str = "doc_id", text_
         .where((key >= F.col("lo")) & (F.col("hi").isNull() | (key < F.col("hi"))))
         .drop("slot", "lo", "hi"), "shard-ranges")
 
-    # Ranges that hold over a quarter of a shard are cut into pieces by a hash
-    # of the id, which spreads the copies of one text.
+    # Ranges that hold over a quarter of a shard are cut into pieces by their
+    # keys. Only a text that alone holds as much is spread by a hash of the id.
     filled = ranged.groupBy("range_id").agg(F.sum("size").alias("range_size"))
     pieces = filled.select("range_id", F.when(F.col("range_size") > overfull,
                                               F.ceil(F.col("range_size") / target)).otherwise(1).alias("n_pieces"))
+    # At most four such texts per shard.
+    large = (ranged.join(F.broadcast(pieces.where("n_pieces > 1").select("range_id")), "range_id", "left_semi")
+             .groupBy("key").agg(F.sum("size").alias("key_size")).where(F.col("key_size") > overfull)
+             .select("key", F.lit(True).alias("spread")))
     # Tasks number at most about ROWS_PER_CELL rows each.
     cells = max(1, n_rows // (n_ranges * ROWS_PER_CELL))
-    placed = (ranged.join(F.broadcast(pieces), "range_id")
-              .withColumn("piece", F.pmod(F.xxhash64("doc_id", F.lit("piece")), F.col("n_pieces")))
+    placed = (ranged.join(F.broadcast(pieces), "range_id").join(F.broadcast(large), "key", "left")
+              .withColumn("piece", F.pmod(F.when(F.col("spread"), F.xxhash64("doc_id", F.lit("piece")))
+                                          .otherwise(F.xxhash64("key", F.lit("piece"))), F.col("n_pieces")))
               .withColumn("cell", F.pmod(F.xxhash64("doc_id", F.lit("cell")), F.lit(cells)))
-              .drop("n_pieces"))
+              .drop("n_pieces", "spread"))
     # At most two pieces per range on average, so a few thousand rows.
     sizes = placed.groupBy("range_id", "piece").agg(F.sum("size").alias("size")).collect()
     shards = docs.sparkSession.createDataFrame(

@@ -133,6 +133,14 @@ def test_licenses(spark):
                    (5, 12): (0, None, None, "", "gpl-3"), (5, 5): (1, 0, 0, "cc-by-nc", "cc-by-nc")}
 
 
+def test_copies_beside_a_very_frequent_text_share_a_shard(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "RANGES_PER_SHARD", 4)
+    rows = [(i, "copy " * 40) for i in range(3000)] + [(3000 + i, f"text {i % 300} " * 5) for i in range(1800)]
+    got = sharding.shard_by_bytes(frame(spark, rows), 4).groupBy("text_crc32").agg(
+        F.count("*").alias("n"), F.countDistinct("shard").alias("shards")).collect()
+    assert {(r.n, r.shards) for r in got} == {(3000, 4), (6, 1)}
+
+
 def test_shards_are_even_and_gapless(spark):
     rng = random.Random(4)
     rows = [(i, "x" * rng.randint(0, 300)) for i in range(2000)] + [(i, "copy " * 40) for i in range(2000, 3000)]
