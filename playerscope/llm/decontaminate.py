@@ -53,11 +53,16 @@ def best_match(item: str, text: str) -> tuple[int, int]:
     return best
 
 
-def _search(shared, share: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _stands_alone(text: str, begin: int, end: int) -> bool:
+    """Whether no letter or digit touches ``text[begin:end]``."""
+    return not (text[max(0, begin - 1):begin].isalnum() or text[end:end + 1].isalnum())
+
+
+def _search(shared, share: float, shortest: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items, found_at = shared.value, {}
         for k, (_, item) in enumerate(items):
-            for offset, piece in pieces(item, int(share * len(item))):
+            for offset, piece in pieces(item, int(share * len(item)) if len(item) >= shortest else 0):
                 found_at.setdefault(piece, []).append((k, offset))
         search = ahocorasick.Automaton()
         for piece, places in found_at.items():
@@ -68,9 +73,14 @@ def _search(shared, share: float) -> Callable[[Iterator[pa.RecordBatch]], Iterat
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 text = normal_form(text.as_py())
                 hits: dict[int, set[int]] = {}
+                exact: dict[int, int] = {}
                 for end, (size, places) in search.iter(text):
                     for k, offset in places:
-                        hits.setdefault(k, set()).add(end + 1 - size - offset)
+                        if len(items[k][1]) >= shortest:
+                            hits.setdefault(k, set()).add(end + 1 - size - offset)
+                        elif k not in exact and _stands_alone(text, end + 1 - size, end + 1):
+                            exact[k] = end + 1
+                rows += [(doc_id, items[k][0], 0, end, len(items[k][1])) for k, end in exact.items()]
                 for k, begins in hits.items():
                     item_id, item = items[k]
                     edits = int(share * len(item))
@@ -87,11 +97,11 @@ def _search(shared, share: float) -> Callable[[Iterator[pa.RecordBatch]], Iterat
                         matches.append((distance, a + end))
                     distance, end = min(matches)
                     if distance <= edits:
-                        rows.append((doc_id, item_id, distance, end))
+                        rows.append((doc_id, item_id, distance, end, len(item)))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.int32(),
-                                                                          pa.int64()))],
-                ["doc_id", "item_id", "edits", "end"])
+                                                                          pa.int64(), pa.int32()))],
+                ["doc_id", "item_id", "edits", "end", "length"])
     return run
 
 
@@ -100,10 +110,11 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, share: float = 0.05
     """Benchmark items (item_id, text) that stand in the texts of ``docs`` with
     at most ``share`` of their characters edited.
 
-    One row per text and item: doc_id, item_id, edits (the fewest) and end (of
-    that match, in characters of the text in lower case with single spaces).
-    Items of fewer than ``shortest`` characters, which say little, and null
-    texts match nothing; a repeated row gives its matches again; a null doc_id
+    One row per text and item: doc_id, item_id, edits (the fewest), end (of
+    that match, in characters of the text in lower case with single spaces) and
+    length (of the item, likewise). Items of fewer than ``shortest`` characters
+    match only unedited and as whole words; empty items and null texts match
+    nothing; a repeated row gives its matches again; a null doc_id
     or item_id is passed on; empty tables give an empty result. Other columns
     are not read.
     """
@@ -115,9 +126,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, share: float = 0.05
     out = None
     for i in range(passes):
         own = items.where(F.pmod(F.xxhash64("item"), F.lit(passes)) == i).collect()
-        own = [(r.item_id, t) for r in own if len(t := normal_form(r.item)) >= shortest]
-        found = texts.mapInArrow(_search(spark.sparkContext.broadcast(own), share),
-                                 "doc_id long, item_id long, edits int, end long")
+        own = [(r.item_id, t) for r in own if (t := normal_form(r.item))]
+        found = texts.mapInArrow(_search(spark.sparkContext.broadcast(own), share, shortest),
+                                 "doc_id long, item_id long, edits int, end long, length int")
         out = found if out is None else out.union(found)
     return out
 

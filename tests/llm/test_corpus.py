@@ -84,6 +84,13 @@ def test_learned_lexicon_generalises(spark):
     assert all((r.score >= 0.5) == (r.doc_id % 5 == 0) for r in scored)
 
 
+def test_short_benchmark_items_are_found_as_whole_words(spark):
+    benchmark = spark.createDataFrame([(1, "Who is  Ada?"), (2, "art"), (3, " ")], "item_id long, text string")
+    rows = [(1, "Quiz: who is ada? Art"), (2, "a party"), (3, "who was ada?"), (4, "party art")]
+    got = decontaminate.benchmark_matches(frame(spark, rows), benchmark).collect()
+    assert sorted(tuple(r) for r in got) == [(1, 1, 0, 17, 11), (1, 2, 0, 21, 3), (4, 2, 0, 9, 3)]
+
+
 def test_main_text(spark):
     frame_ = "<nav><a href=/>Home</a></nav><div class='x box'>About   this site</div>"
     pages = [(i, "http://a.org/", f"<html><head><title>t</title></head><body>{frame_}<article><h1>T&amp;{i}</h1><p>one\n two"
