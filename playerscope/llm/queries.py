@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playerscope.llm import (bpe, decontaminate, exact_dedup, license_scan, main_text, near_dedup, sharding,
-                             substring_dedup, toxicity, url_rules)
+from playerscope.llm import (bpe, decontaminate, exact_dedup, license_scan, main_text, near_dedup, periodic_runs,
+                             ranked_search, secret_scan, sharding, substring_dedup, toxicity, url_rules)
 
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"),
              ("org", "/fr/", "allow")]
@@ -80,3 +80,35 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents grouped by equal text, the largest id kept."""
     return exact_dedup.duplicate_groups(_table(spark, data_dir, "documents"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """How every document repeats itself: its number of runs, the strongest one,
+    and checksums of all runs and of the text that says each run once."""
+    lines = F.array_join(F.transform("runs", lambda r: F.concat_ws(",", r.start, r.length, r.period)), "\n")
+    return periodic_runs.periodic_runs(docs).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "strongest.start", "strongest.length",
+        "strongest.period", F.expr("1000 * strongest.length div strongest.period").alias("exponent_milli"),
+        F.sha2(F.when(F.size("runs") > 0, F.concat(lines, F.lit("\n"))).otherwise(""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that fit each benchmark item best."""
+    return ranked_search.ranked_search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), 20)
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: their number by kind, and where they stand."""
+    kinds = [*secret_scan.FORMS, "random"]
+
+    def joined(spans: str):
+        names = F.array(*map(F.lit, kinds))
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s.kind), s.begin, s.end)), ",")
+
+    def number(kind: int):
+        return F.size(F.filter("known", lambda s: s.kind == kind)).cast("long")
+
+    return secret_scan.find_secrets(_table(spark, data_dir, "documents")).select(
+        "doc_id", *(number(k).alias(f"n_{name}") for k, name in enumerate(secret_scan.FORMS)),
+        F.sha2(joined("known"), 256).alias("base_sha256"), joined("spans").alias("spans"))
