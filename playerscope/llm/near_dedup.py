@@ -31,8 +31,12 @@ TREES, FIRST_LEVEL, LAST_LEVEL = 16, 3, 8
 # Down to the last level that chance is s^8. A pair at 0.8 whose nodes have
 # branched is missed by these further trees once in 100,000 times.
 MORE_TREES = 64
-# Documents in a leaf, and in a block of a larger node.
+# Documents in a leaf.
 LEAF = 256
+# Documents, and shingles of theirs, in a block of a larger node.
+BLOCK, BLOCK_SHINGLES = 1024, 2_000_000
+# Shingles that are counted together.
+_ELEMENTS = 4096
 # Members of a node whose blocks one task compares with all others.
 _PART = 16_384
 
@@ -132,8 +136,8 @@ def _nodes(sets: DataFrame, first_tree: int, trees: int) -> tuple[DataFrame, Dat
         return F.xxhash64("tree", F.substring("path", 1, 2 * level))
 
     width = 2 * LAST_LEVEL
-    about = ["id", "n_shingles", "sketch_1", "sketch_2"]
-    members = sets.select(*about, F.posexplode(F.array(
+    about = ["id", "n_shingles", "sketch_1", "sketch_2", "tree"]
+    members = sets.select(*about[:-1], F.posexplode(F.array(
         *(F.substring("path", 1 + t * width, width) for t in range(trees)))).alias("tree", "path")).withColumn(
         "tree", F.col("tree") + first_tree).withColumn("node", node(FIRST_LEVEL))
     held = members.groupBy(F.col("node").alias("n")).agg(F.count("*").alias("held")).where("held > 1")
@@ -177,72 +181,127 @@ def _centre_pairs(nodes: DataFrame, percent: int) -> DataFrame:
                         .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct(), "near-pairs")
 
 
-def _compare(percent: int, closest: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Arrow function from two blocks of members to their pairs in different
-    groups that may be similar enough; with ``closest``, to the closest such
-    pair of every two groups."""
+def _columns(lists: pa.ListArray) -> tuple[np.ndarray, list[pa.Array]]:
+    """Where each list of structs begins and ends, and the structs' columns."""
+    offsets = lists.offsets.to_numpy()
+    return offsets - offsets[0], lists.flatten().flatten()
+
+
+def _compare(percent: int, trees: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Arrow function from two blocks of a node's members to those that may be
+    similar enough to one in another group. A pair that meets in the nodes of
+    several trees counts in the first of them only."""
     most = _most_apart(percent)
 
-    def columns(blocks: pa.ListArray) -> tuple[np.ndarray, list[np.ndarray]]:
-        offsets = blocks.offsets.to_numpy()
-        return offsets - offsets[0], [c.to_numpy(zero_copy_only=False) for c in blocks.flatten().flatten()]
+    def members(lists: pa.ListArray) -> tuple[np.ndarray, list[np.ndarray]]:
+        at, (*columns, places) = _columns(lists)
+        return at, [*(c.to_numpy(zero_copy_only=False) for c in columns), places.flatten().to_numpy().reshape(-1, trees)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            (x_at, x), (y_at, y) = columns(batch["x"]), columns(batch["y"])
-            found = [np.zeros((5, 0), np.int64)]
-            for k in range(len(batch)):
-                id_a, n_a, s_a, t_a, g_a = (c[x_at[k]:x_at[k + 1], None] for c in x)
-                id_b, n_b, s_b, t_b, g_b = (c[None, y_at[k]:y_at[k + 1]] for c in y)
-                apart = np.bitwise_count((s_a ^ s_b).view(np.uint64)) + np.bitwise_count((t_a ^ t_b).view(np.uint64))
-                i, j = np.nonzero((apart <= most) & (g_a != g_b)
-                                  & (100 * np.minimum(n_a, n_b) >= percent * np.maximum(n_a, n_b)))
-                if not len(i):
-                    continue
-                a, b, g, h = id_a[i, 0], id_b[0, j], g_a[i, 0], g_b[0, j]
-                pairs = np.stack([np.minimum(a, b), np.maximum(a, b), np.minimum(g, h), np.maximum(g, h),
-                                  apart[i, j].astype(np.int64)])
-                if closest:
-                    pairs = pairs[:, np.lexsort(pairs[[1, 0, 4, 3, 2]])]
-                    new = np.ones(pairs.shape[1], bool)
-                    new[1:] = (pairs[2:4, 1:] != pairs[2:4, :-1]).any(axis=0)
-                    pairs = pairs[:, new]
-                found.append(pairs)
+            (x_at, x), (y_at, y) = members(batch["x"]), members(batch["y"])
+            found = [np.zeros((3, 0), np.int64)]
+            for k, (cell, place) in enumerate(zip(batch["cell"].to_pylist(), batch["place"].to_pylist())):
+                id_a, n_a, s_a, t_a, g_a, at_a = (c[x_at[k]:x_at[k + 1]] for c in x)
+                id_b, n_b, s_b, t_b, g_b, at_b = (c[y_at[k]:y_at[k + 1]] for c in y)
+                apart = (np.bitwise_count((s_a[:, None] ^ s_b).view(np.uint64))
+                         + np.bitwise_count((t_a[:, None] ^ t_b).view(np.uint64)))
+                i, j = np.nonzero((apart <= most) & (g_a[:, None] != g_b)
+                                  & (100 * np.minimum(n_a[:, None], n_b) >= percent * np.maximum(n_a[:, None], n_b)))
+                both = (at_a[i] == at_b[j]) & (at_a[i] != 0)
+                here = at_a[i, both.argmax(axis=1)] == place
+                i, j = np.unique(i[here]), np.unique(j[here])
+                ids, first = np.unique(np.concatenate([id_a[i], id_b[j]]), return_index=True)
+                found.append(np.stack([np.full(len(ids), cell), ids, np.concatenate([g_a[i], g_b[j]])[first]]))
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(found, axis=1)],
-                                             ["a", "b", "group_a", "group_b", "apart"])
+                                             ["cell", "id", "group"])
+    return run
+
+
+def _shared(sets: list[np.ndarray]) -> np.ndarray:
+    """The number of elements that each two sets have in common."""
+    element, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    _, number, held = np.unique(element, return_inverse=True, return_counts=True)
+    common = held[number] > 1
+    number = np.cumsum(held > 1)[number[common]] - 1
+    order = np.argsort(number, kind="stable")
+    number, owner = number[order], owner[common][order]
+    out = np.zeros((len(sets), len(sets)), np.float32)
+    for low in range(0, int(number[-1]) + 1 if len(number) else 0, _ELEMENTS):
+        own = slice(*np.searchsorted(number, [low, low + _ELEMENTS]))
+        holds = np.zeros((len(sets), _ELEMENTS), np.float32)
+        holds[owner[own], number[own] - low] = 1
+        out += holds @ holds.T
+    return out
+
+
+def _join_groups(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Arrow function from documents with their whole shingle sets to links
+    that join all groups with a pair that is similar enough: fewer than there
+    are documents."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at, (ids, groups, sets) = _columns(batch["members"])
+            ids, groups, found = ids.to_numpy(), groups.to_numpy(), []
+            for begin, end in zip(at, at[1:]):
+                own = [np.frombuffer(x.as_buffer(), np.uint64) for x in sets[begin:end]]
+                shared, size, group = _shared(own), np.array([len(x) for x in own]), groups[begin:end]
+                i, j = np.nonzero((100 * shared >= percent * (size[:, None] + size - shared)) & (group[:, None] < group))
+                joined: dict[int, int] = {}
+                for a, b in zip((begin + i).tolist(), (begin + j).tolist()):
+                    g, h = int(groups[a]), int(groups[b])
+                    while g in joined:
+                        g = joined[g]
+                    while h in joined:
+                        h = joined[h]
+                    if g != h:
+                        joined[max(g, h)] = min(g, h)
+                        found.append((ids[a], ids[b]))
+            yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in found], pa.int64()) for k in (0, 1)], ["a", "b"])
     return run
 
 
-def _blocks(nodes: DataFrame, groups: DataFrame) -> DataFrame:
+def _blocks(nodes: DataFrame, groups: DataFrame, trees: int) -> DataFrame:
     """Pairs x, y of blocks of members that share a node and are not all in
     one group. Every two members in different groups are in such a pair."""
     grouped = nodes.join(groups.withColumnRenamed("id", "member"), F.col("id") == F.col("member"), "left").withColumn(
         "group", F.coalesce("component", "id")).drop("member", "component")
-    mixed = grouped.groupBy(F.col("node").alias("n")).agg(
-        F.count("*").alias("held"), F.min("group").alias("least"), F.max("group").alias("greatest")).where(
-        "least < greatest")
+    mixed = written_once(grouped.groupBy(F.col("node").alias("n")).agg(
+        F.count("*").alias("held"), F.min("group").alias("least"), F.max("group").alias("greatest"),
+        F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks")).where(
+        "least < greatest"), "near-mixed")
     # Blocks below 0 are of one group, so they are not compared with each other.
-    block = F.pmod(F.xxhash64("id"), F.ceil(F.col("held") / LEAF))
+    block = F.pmod(F.xxhash64("id"), F.col("blocks"))
+    met = written_once(grouped.join(mixed, F.col("node") == F.col("n")).withColumn("place", F.hash("node")), "near-met")
+    # The node of each member in each tree, 0 for none.
+    by_tree = met.groupBy(F.col("id").alias("member")).agg(
+        F.map_from_entries(F.collect_list(F.struct("tree", "place"))).alias("m")).select("member", F.transform(
+            F.sequence(F.lit(0), F.lit(trees - 1)), lambda t: F.coalesce(F.element_at("m", t), F.lit(0))).alias("places"))
     blocks = written_once(
-        grouped.join(mixed, F.col("node") == F.col("n"))
+        met.join(by_tree, F.col("id") == F.col("member"))
         .withColumn("block", F.when(F.col("group") == F.col("least"), -1 - block).otherwise(block))
-        .groupBy("node", "block", F.ceil(F.col("held") / _PART).alias("parts"))
-        .agg(F.collect_list(F.struct("id", "n_shingles", "sketch_1", "sketch_2", "group")).alias("members")),
+        .groupBy("node", "place", "block", F.ceil(F.col("held") / _PART).alias("parts"))
+        .agg(F.collect_list(F.struct("id", "n_shingles", "sketch_1", "sketch_2", "group", "places")).alias("members")),
         "near-blocks")
     x = blocks.withColumn("part", F.pmod("block", "parts")).alias("x")
     y = blocks.where("block >= 0").withColumn("part", F.explode(F.sequence(
         F.lit(0).cast("long"), F.col("parts") - 1))).alias("y")
     return x.join(y, (F.col("x.node") == F.col("y.node")) & (F.col("x.part") == F.col("y.part"))
-                  & (F.col("x.block") <= F.col("y.block"))).select(F.col("x.members").alias("x"),
-                                                                  F.col("y.members").alias("y"))
+                  & (F.col("x.block") <= F.col("y.block"))).select(
+        F.xxhash64("x.node", "x.block", "y.block").alias("cell"), "x.place",
+        F.col("x.members").alias("x"), F.col("y.members").alias("y"))
+
+
+def _sets_of(ids: DataFrame, texts: DataFrame, shingle: int) -> DataFrame:
+    """id and shingles of the documents in column ``need``."""
+    # These ids grow with the corpus, so they are never broadcast.
+    return written_once(texts.join(ids.distinct().hint("merge"), F.col("doc_id") == F.col("need"), "left_semi")
+                        .mapInArrow(_sets(shingle), "id long, shingles binary").dropDuplicates(["id"]), "near-shingles")
 
 
 def _links(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
     """The pairs whose whole shingle sets are similar enough."""
-    # The ids in pairs grow with the corpus, so they are never broadcast.
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("need")).distinct().hint("merge")
-    sets = written_once(texts.join(needed, F.col("doc_id") == F.col("need"), "left_semi")
-                        .mapInArrow(_sets(shingle), "id long, shingles binary").dropDuplicates(["id"]), "near-shingles")
+    sets = _sets_of(pairs.select(F.explode(F.array("a", "b")).alias("need")), texts, shingle)
     a, b = (sets.select(F.col("id").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
     return written_once(pairs.join(a, "a").join(b, "b").select("a", "b", "set_a", "set_b").mapInArrow(
         _confirm(percent), "a long, b long"), "near-links")
@@ -268,6 +327,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80,
         F.min("doc_id").alias("id"), F.count("*").alias("copies"),
         *(F.first(c).alias(c) for c in ("n_shingles", "sketch_1", "sketch_2", "path"))), "near-sets")
     nodes, branched = _nodes(sets, 0, TREES)
+    trees = TREES
     # Comparing every member of a node with the smallest id in it joins most of
     # a large group.
     groups = connected_components(_links(_centre_pairs(nodes, percent), texts, shingle, percent))
@@ -277,18 +337,16 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80,
                  .select(*prints, "path").dropDuplicates(prints))
         nodes = nodes.union(_nodes(written_once(sets.drop("path").join(paths, prints), "near-sets"),
                                    TREES, MORE_TREES)[0])
-    # Then the members in different groups are compared: first the closest two
-    # of any two groups, which mostly settles them, then all that are left.
-    for closest in (True, False):
-        pairs = _blocks(nodes, groups).mapInArrow(
-            _compare(percent, closest), "a long, b long, group_a long, group_b long, apart long")
-        if closest:
-            pairs = pairs.groupBy("group_a", "group_b").agg(F.min(F.struct("apart", "a", "b")).alias("p")).select("p.*")
-        pairs = written_once(pairs.select("a", "b").distinct(), "near-pairs")
-        if pairs.isEmpty():
-            break
-        groups = connected_components(groups.select(F.col("id").alias("a"), F.col("component").alias("b"))
-                                      .union(_links(pairs, texts, shingle, percent)))
+        trees += MORE_TREES
+    # Then the members in different groups are compared with each other, by
+    # their sketches first. Whole sets go only where these leave it open.
+    open_members = written_once(_blocks(nodes, groups, trees).mapInArrow(
+        _compare(percent, trees), "cell long, id long, group long"), "near-open")
+    whole = _sets_of(open_members.select(F.col("id").alias("need")), texts, shingle).withColumnRenamed("id", "member")
+    links = open_members.join(whole, F.col("id") == F.col("member")).groupBy("cell").agg(
+        F.collect_list(F.struct("id", "group", "shingles")).alias("members")).select("members").mapInArrow(
+        _join_groups(percent), "a long, b long")
+    groups = connected_components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(links))
 
     n_docs = signed.count()
     known = sets.select(*prints, "id", "copies").join(groups.withColumnRenamed("id", "member"),
@@ -304,7 +362,13 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80,
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80,
                          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows that :func:`near_duplicates` does not keep."""
-    gone = (near_duplicates(docs, shingle, percent, id_col, text_col).where(~F.col("kept"))
-            .select(F.col("doc_id").alias("_gone_id")).distinct())
-    return docs.join(gone, docs[id_col] == gone["_gone_id"], "left_anti")
+    """``docs`` without the rows that :func:`near_duplicates` does not keep.
+
+    Rows are told apart by id and text together, so null and repeated ids do
+    no harm; rows equal in both are kept or dropped together. An empty table
+    stays empty, and other columns are passed on.
+    """
+    row = F.xxhash64(docs[id_col], docs[text_col])
+    gone = (near_duplicates(docs.select(row.alias("row"), docs[text_col].alias("text")), shingle, percent, "row", "text")
+            .where(~F.col("kept")).select(F.col("doc_id").alias("_gone")).distinct())
+    return docs.join(gone, row == gone["_gone"], "left_anti")

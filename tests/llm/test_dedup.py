@@ -114,6 +114,7 @@ def brute_groups(rows, size, percent):
 @pytest.mark.parametrize("size", [2, 5])
 def test_near_duplicates(spark, size, monkeypatch):
     monkeypatch.setattr(near_dedup, "LEAF", 8)
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 1000)
     rng = random.Random(5)
     rows = [(0, None), (1, ""), (2, "one"), (3, "ONE"), (4, "one two")]
     for family in range(12):
@@ -131,6 +132,7 @@ def test_near_duplicates_in_nodes_larger_than_a_leaf(spark, monkeypatch):
     """Forty pairs at a similarity of 0.82, all made from one text, so that
     each is at 0.78 to the other pairs."""
     monkeypatch.setattr(near_dedup, "LEAF", 2)
+    monkeypatch.setattr(near_dedup, "BLOCK", 2)
     text = [f"w{k}" for k in range(200)]
     rows = [(i + 40 * copy, " ".join(text + [f"pair{i}x{k}" for k in range(5)]
                                      + [f"own{i}x{copy}x{k}" for k in range(23)]))
@@ -141,6 +143,17 @@ def test_near_duplicates_in_nodes_larger_than_a_leaf(spark, monkeypatch):
     assert sum(kept for _, _, kept in got.values()) == 40
 
 
+def test_one_row_of_each_near_copy_stays(spark):
+    """Also where ids are null or belong to several texts."""
+    text = " ".join(f"w{k}" for k in range(60))
+    rows = [(None, text), (None, text + " more"), (5, text + " else"), (5, "quite another text"), (None, "alone"), (6, None),
+            (6, "")]
+    got = near_dedup.drop_near_duplicates(frame(spark, rows)).collect()
+    assert len([r for r in got if (r.text or "").startswith(text)]) == 1
+    assert sorted((r.text or "" for r in got), key=len)[:4] == ["", "", "alone", "quite another text"] and len(got) == 5
+    assert {(r.hash, r.key) for r in got} == {("x", 1)}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(70, 80), (80, 70), (90, 90)], "a long, b long")
     got = {r.id: r.component for r in connected_components(links).collect()}
