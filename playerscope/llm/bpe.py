@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,8 +28,8 @@ from pyspark.sql import functions as F
 _ENDINGS = "'s|'t|'re|'ve|'m|'ll|'d"
 _ANY = regex.compile(_ENDINGS + r"|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 _ASCII = re.compile(_ENDINGS + r"|[a-z]+|[0-9]|[^\sa-z0-9]+", re.ASCII)
-# Texts encoded together, and the words that a task remembers.
-_BATCH, _REMEMBERED = 2_000, 400_000
+# Bytes of text encoded together, and of words that a task remembers.
+_PORTION, _REMEMBERED = 2_000_000, 16_000_000
 
 
 def _byte_letters() -> list[str]:
@@ -159,22 +160,36 @@ def _words(text: str) -> list[str]:
     return _ANY.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
 
 
+def _portions(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+    """``batch`` in parts of about _PORTION bytes of ``column``; a larger value
+    is a part of its own."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    k = 0
+    while k < len(batch):
+        room = _PORTION + (ends[k - 1] if k else 0)
+        until = max(k + 1, int(np.searchsorted(ends, room, side="right")))
+        yield batch.slice(k, until - k)
+        k = until
+
+
 def _encoder(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary: Vocabulary = shared.value
         marks = re.compile("(" + "|".join(map(re.escape, vocabulary.special)) + ")")
         special = {s: int(i).to_bytes(4, "little") for s, i in vocabulary.special.items()}
         known: dict[str, bytes] = {}
+        remembered = 0
         for batch in batches:
-            for k in range(0, len(batch), _BATCH):
-                part = batch.slice(k, _BATCH)
+            for part in _portions(batch, "text"):
                 texts = [[(piece, piece in special) for piece in marks.split(t or "")]
                          for t in part["text"].to_pylist()]
                 texts = [[piece if mark else _words(piece) for piece, mark in pieces] for pieces in texts]
-                if len(known) > _REMEMBERED:
-                    known = {}
+                if remembered > _REMEMBERED:
+                    known, remembered = {}, 0
                 new = list({w for pieces in texts for p in pieces if isinstance(p, list) for w in p} - known.keys())
                 known.update(zip(new, encode_words([w.encode() for w in new], vocabulary)))
+                # A word and its ids take about a hundred bytes besides their own.
+                remembered += sum(map(len, new)) + 100 * len(new)
                 ids = [b"".join([special[p] if isinstance(p, str) else b"".join(map(known.__getitem__, p))
                                  for p in pieces]) for pieces in texts]
                 yield pa.RecordBatch.from_arrays(
@@ -187,8 +202,7 @@ def _decoder(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordB
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = shared.value.tokens
         for batch in batches:
-            for k in range(0, len(batch), _BATCH):
-                part = batch.slice(k, _BATCH)
+            for part in _portions(batch, "ids"):
                 texts = [" ".join(map(tokens.__getitem__, np.frombuffer(i or b"", "<u4").tolist()))
                          for i in part["ids"].to_pylist()]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())],
@@ -201,6 +215,10 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+
+
 def encode(docs: DataFrame, vocabulary: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Token ids of every text: doc_id, n_tokens and ids (binary, little-endian
     unsigned 32-bit numbers).
@@ -211,8 +229,7 @@ def encode(docs: DataFrame, vocabulary: str | None = None, id_col: str = "doc_id
     like any other, and other columns are not read.
     """
     shared = docs.sparkSession.sparkContext.broadcast(Vocabulary.read(vocabulary or default_vocabulary()))
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text")) \
-        .mapInArrow(_encoder(shared), "doc_id long, n_tokens long, ids binary")
+    return _texts(docs, id_col, text_col).mapInArrow(_encoder(shared), "doc_id long, n_tokens long, ids binary")
 
 
 def decode(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
@@ -222,3 +239,13 @@ def decode(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(Vocabulary.read(vocabulary or default_vocabulary()))
     return encoded.select("doc_id", "n_tokens", "ids").mapInArrow(
         _decoder(shared), "doc_id long, n_tokens long, ids binary, decoded string")
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: str | None = None, id_col: str = "doc_id",
+                      text_col: str = "text") -> DataFrame:
+    """:func:`decode` of :func:`encode`, in one Python worker for each task,
+    which holds the vocabulary once."""
+    shared = docs.sparkSession.sparkContext.broadcast(Vocabulary.read(vocabulary or default_vocabulary()))
+    encoder, decoder = _encoder(shared), _decoder(shared)
+    return _texts(docs, id_col, text_col).mapInArrow(
+        lambda batches: decoder(encoder(batches)), "doc_id long, n_tokens long, ids binary, decoded string")

@@ -133,9 +133,15 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, share: float = 0.05
     return out
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, share: float = 0.05,
-                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows in which a benchmark item stands."""
-    found = benchmark_matches(docs, benchmark, share, id_col=id_col, text_col=text_col)
-    gone = found.select(F.col("doc_id").alias("_gone_id")).distinct()
-    return docs.join(gone, docs[id_col] == gone["_gone_id"], "left_anti")
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, share: float = 0.05, text_col: str = "text") -> DataFrame:
+    """``docs`` without the rows in which a benchmark item stands.
+
+    That depends on a row's text alone, so null and repeated ids do no harm.
+    Null texts stay, empty tables change nothing, and other columns are passed
+    on.
+    """
+    key = F.xxhash64(docs[text_col])
+    found = benchmark_matches(docs.select(key.alias("key"), docs[text_col].alias("text")), benchmark, share,
+                              id_col="key", text_col="text")
+    gone = found.select(F.col("doc_id").alias("_gone")).distinct()
+    return docs.join(gone, key == gone["_gone"], "left_anti")

@@ -126,6 +126,8 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row of each group of :func:`duplicate_groups`, with all the columns
     of ``docs``."""
-    numbered = _numbered(docs)
-    kept = _grouped(numbered, id_col, text_col).where("kept").select("row")
-    return numbered.join(kept, F.col("_row") == F.col("row"), "left_semi").drop("_row")
+    # The columns travel as one, so that none of their names can clash.
+    numbered = _numbered(docs.select(F.struct("*").alias("doc")))
+    keys = numbered.select(F.col("doc")[id_col].alias("doc_id"), F.col("doc")[text_col].alias("text"), "_row")
+    kept = _grouped(keys, "doc_id", "text").where("kept").select("row")
+    return numbered.join(kept, F.col("_row") == F.col("row"), "left_semi").select("doc.*")

@@ -45,7 +45,7 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded to token ids and decoded again."""
-    return bpe.decode(bpe.encode(_table(spark, data_dir, "documents"))).select(
+    return bpe.encode_and_decode(_table(spark, data_dir, "documents")).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

@@ -10,6 +10,8 @@ of the weights is set against the length of the text.
 from __future__ import annotations
 
 import math
+import string
+import unicodedata
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
@@ -24,8 +26,20 @@ from pyspark.sql import functions as F
 from playerscope.session import written_once
 
 # Cyrillic and Greek letters and the digits and signs that pass for Latin ones.
-_LOOKS = "авеіјкмнорстухѕ" "αεικνορτυχ" "013457@$"
-_LIKE = "abeijkmhopctyxs" "aeikvoptux" "oieastas"
+# As 1 stands for both i and l, these two are one letter.
+_LOOKS = "авеіјкмнорстухѕ" "αεικνορτυχ" "013457@$" "l"
+_LIKE = "abeijkmhopctyxs" "aeikvoptux" "oieastas" "i"
+
+
+def _dressed_letters() -> dict[str, str]:
+    """Accented, full-width and otherwise dressed small letters a-z."""
+    plain = {c: unicodedata.normalize("NFKD", c)[0] for c in map(chr, [*range(0xC0, 0x250), *range(0x1E00, 0x1F00),
+                                                                       *range(0x249C, 0x24EA), *range(0xFF41, 0xFF5B)])}
+    return {c: like.translate(str.maketrans(_LOOKS, _LIKE)) for c, like in plain.items()
+            if like in string.ascii_lowercase and c not in string.ascii_lowercase}
+
+
+_DRESSED = _dressed_letters()
 # Plain insults, known without any labels.
 INSULTS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
 EXCEPTIONS = ("trash bag", "trash bin", "trash can")
@@ -40,18 +54,26 @@ class Lexicon:
     cut: float = 0.15
 
 
+def _as_folded(term: str) -> str:
+    """A plain lower-case term as :func:`folded` writes it."""
+    return term.translate(str.maketrans(_LOOKS, _LIKE))
+
+
 def folded(text: Column) -> Column:
-    """Words of letters, each after one space, and a space at the end."""
-    plain = F.translate(F.lower(F.coalesce(text, F.lit(""))), _LOOKS, _LIKE)
-    return F.regexp_replace(F.concat(F.lit(" "), plain, F.lit(" ")), r"[^\p{L}\p{M}]+", " ")
+    """Words of letters, each after one space, and a space at the end. Marks and
+    invisible characters go, and letters set apart by signs (a.b.c) are a word."""
+    plain = F.translate(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[\p{M}\p{Cf}]+", ""),
+                        _LOOKS + "".join(_DRESSED), _LIKE + "".join(_DRESSED.values()))
+    together = F.regexp_replace(plain, r"(?<=(?<!\p{L})\p{L})[^\p{L}\s]+(?=\p{L}(?!\p{L}))", "")
+    return F.regexp_replace(F.concat(F.lit(" "), together, F.lit(" ")), r"\P{L}+", " ")
 
 
 def _matcher(lexicon: Lexicon) -> Callable[[str], float]:
     search = ahocorasick.Automaton()
     for term, weight in lexicon.weights.items():
-        search.add_word(f" {term}", (len(term) + 1, weight))
+        search.add_word(f" {_as_folded(term)}", (len(term) + 1, weight))
     for phrase in lexicon.exceptions:
-        search.add_word(f" {phrase} ", (len(phrase) + 2, None))
+        search.add_word(f" {_as_folded(phrase)} ", (len(phrase) + 2, None))
     search.make_automaton()
 
     def density(text: str) -> float:
@@ -99,9 +121,10 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, sample: int = 20_000, cand
     n = labelled.count()
     drawn = labelled.where(F.pmod(F.xxhash64("label_id"), F.lit(1_000_000)) < 1_000_000 * sample // max(n, 1))
     texts = written_once(
-        docs.join(F.broadcast(drawn), docs[id_col] == drawn["label_id"])
-        .select(F.xxhash64(text_col).alias("text_id"), folded(F.col(text_col)).alias("folded"), "toxic")
-        .dropDuplicates(["text_id"]), "toxicity-sample")
+        docs.select(F.col(id_col).alias("doc_id"), folded(F.col(text_col)).alias("folded"))
+        .join(F.broadcast(drawn), F.col("doc_id") == F.col("label_id"))
+        .groupBy("folded").agg(F.max("toxic").alias("toxic"))
+        .select(F.xxhash64("folded").alias("text_id"), "folded", "toxic"), "toxicity-sample")
     words = texts.select("text_id", "toxic", F.explode(F.array_distinct(F.split(F.trim("folded"), " "))).alias("word"))
     counts = written_once(words.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic"))
                                                     .alias("clean")), "toxicity-words")
@@ -120,7 +143,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, sample: int = 20_000, cand
              .groupBy("term").agg(F.collect_set("text_id").alias("texts")).collect()) if support else []
     texts_of = {r.term: set(r.texts) for r in found}
     covered, chosen = Counter(), []
-    for known in INSULTS:
+    for known in map(_as_folded, INSULTS):
         covered.update(texts_of.get(known, ()))
         texts_of = {t: ids for t, ids in texts_of.items() if not (t.startswith(known) or known.startswith(t))}
     while texts_of:
@@ -136,7 +159,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, sample: int = 20_000, cand
     # Words that begin like an entry and stand in clean texts only.
     begins = F.lit(False)
     for t in weights:
-        begins |= F.col("word").startswith(t)
+        begins |= F.col("word").startswith(_as_folded(t))
     harmless = [r.word for r in counts.where("toxic = 0 AND clean >= 2").where(begins).select("word").collect()]
     lexicon = Lexicon(weights, (*EXCEPTIONS, *sorted(harmless)))
     return Lexicon(weights, lexicon.exceptions, _cut(texts, lexicon))

@@ -26,6 +26,8 @@ def test_bpe_matches_the_tokenizers_library(spark):
     got = bpe.decode(bpe.encode(frame(spark, rows), path), path).collect()
     texts = dict(rows)
     assert len(got) == len(rows)
+    both = bpe.encode_and_decode(frame(spark, rows), path).collect()
+    assert sorted(map(str, both)) == sorted(map(str, got))
     for r in got:
         ids = theirs.encode(texts[r.doc_id] or "", add_special_tokens=False).ids
         assert np.frombuffer(r.ids, "<u4").tolist() == ids and r.n_tokens == len(ids)
@@ -159,3 +161,27 @@ def test_shards_are_even_and_gapless(spark):
     assert all(r.lo == 0 and r.hi == r.n - 1 and r.slots == r.n for r in shards)
     assert max(r.bytes for r in shards) < 1.03 * min(r.bytes for r in shards)
     assert sharding.shard_by_bytes(frame(spark, rows).where("doc_id < 0"), 8).count() == 0
+
+
+def test_insults_are_seen_through_disguise(spark):
+    """Invented insults in look-alike letters, with signs between letters or
+    invisible characters in them."""
+    rows = list(enumerate(["you 1oser", "you id\u200biot", "you i.d.i.o.t", "you \uff49\uff44\uff49\uff4f\uff54", "you \u00eddiot",
+                           "you idi\u03bft", "you STUP1D", "you i\u0301diot", "a trash can", "e.g. the U.S. sent it", "idle talk", ""]))
+    got = {r.doc_id: r.score >= 0.5 for r in toxicity.toxicity_scores(frame(spark, rows), toxicity.Lexicon()).collect()}
+    assert got == {i: i < 8 for i, _ in rows}
+
+
+def test_labels_meet_documents_with_clashing_columns(spark):
+    docs = frame(spark, [(i, f"zonk w{i}" if i % 2 else f"fine w{i}") for i in range(40)]).withColumn("toxic", F.lit("x"))
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)] + [(None, 1), (3, None)], "doc_id long, toxic int")
+    lexicon = toxicity.learn_lexicon(docs, labels)
+    assert {r.text for r in toxicity.drop_toxic(docs, lexicon).collect()} == {f"fine w{i}" for i in range(0, 40, 2)}
+
+
+def test_leaks_are_dropped_by_text(spark):
+    item = "which of the seven wizards watched the lazy dog from the hill that night"
+    rows = [(None, f"so: {item}?"), (1, item), (1, "clean"), (None, None), (2, "")]
+    benchmark = spark.createDataFrame([(10, item)], "item_id long, text string")
+    got = decontaminate.drop_contaminated(frame(spark, rows), benchmark).collect()
+    assert sorted(((r.doc_id, r.text, r.key) for r in got), key=str) == [(1, "clean", "x"), (2, "", "x"), (None, None, "x")]

@@ -8,6 +8,7 @@ import random
 import string
 
 import pytest
+from pyspark.sql import functions as F
 
 from playerscope.llm import exact_dedup, hashing, near_dedup, substring_dedup
 from playerscope.llm.components import connected_components
@@ -43,6 +44,13 @@ def test_one_row_of_each_text_stays(spark):
         (4, "two texts", "x", 1)]
 
 
+def test_columns_may_have_any_name(spark):
+    docs = frame(spark, [(1, "a"), (2, "A"), (3, "b")]).withColumns({"row": F.lit(7), "_row": F.lit(8), "doc": F.lit(9)})
+    got = exact_dedup.drop_duplicates(docs)
+    assert got.columns == docs.columns
+    assert sorted(map(tuple, got.collect())) == [(2, "A", "x", 1, 7, 8, 9), (3, "b", "x", 1, 7, 8, 9)]
+
+
 def test_directory_splits_overfull_buckets(spark):
     docs = frame(spark, [(i, f"text {i}") for i in range(500)])
     index = exact_dedup.build_index(docs, min_capacity=40)
