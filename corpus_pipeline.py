@@ -36,7 +36,7 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """doc_id, n_tokens, token ids and the text decoded from them of every document."""
-    return bpe.decode(bpe.encode(docs))
+    return bpe.encode_and_decode(docs)
 
 
 STAGES = [("drop toxic", drop_toxic), ("drop copies", drop_copies), ("drop near-copies", drop_near_copies),
