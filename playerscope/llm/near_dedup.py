@@ -34,7 +34,7 @@ MORE_TREES = 64
 # Documents in a leaf.
 LEAF = 256
 # Documents, and shingles of theirs, in a block of a larger node.
-BLOCK, BLOCK_SHINGLES = 1024, 2_000_000
+BLOCK, BLOCK_SHINGLES = 2048, 2_000_000
 # Shingles that are counted together.
 _ELEMENTS = 4096
 # Members of a node whose blocks one task compares with all others.
@@ -62,42 +62,60 @@ _SIGNATURE = ("doc_id long, n_shingles long, print_1 long, print_2 long, sketch_
               "path binary")
 
 
-def _signatures(size: int, first_tree: int, trees: int) -> Callable[[Iterator[pa.RecordBatch]],
-                                                                    Iterator[pa.RecordBatch]]:
-    """Arrow function from texts to their set's size, 128-bit fingerprint,
-    path in each tree (two bytes for each function's first shingle) and
-    128-bit sketch."""
+def _smallest(shingles: np.ndarray, sizes: np.ndarray, first_tree: int, trees: int) -> np.ndarray:
+    """For each set, one after the other in ``shingles``, the lowest value that
+    each tree's functions give to any of its shingles, spread over 64 bits."""
     n_functions = trees * LAST_LEVEL
     begin_at = 2 * first_tree * LAST_LEVEL
     seeds = mix(np.arange(begin_at + 1, begin_at + 2 * n_functions + 1, dtype=np.uint64)).astype(np.uint32)
+    some = np.flatnonzero(sizes)
+    begin = (np.cumsum(sizes) - sizes)[some]
+    lows = np.zeros((len(sizes), n_functions), np.uint32)
+    if len(some):
+        short = (shingles >> np.uint64(32)).astype(np.uint32)
+        for f in range(n_functions):
+            lows[some, f] = np.minimum.reduceat((short ^ seeds[2 * f]) * (seeds[2 * f + 1] | np.uint32(1)), begin)
+    return mix(lows.astype(np.uint64) + np.uint64(1))
+
+
+def _paths(smallest: np.ndarray) -> pa.Array:
+    """Two bytes for each function's first shingle."""
+    return pa.array([row.tobytes() for row in (smallest & np.uint64(0xFFFF)).astype("<u2")], pa.binary())
 
+
+def _signatures(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Arrow function from texts to their set's size, 128-bit fingerprint,
+    128-bit sketch and path in each of the first trees."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k, words in batch_words(batch["text"], lower=True):
                 shingles, sizes = shingle_sets(words, size)
                 some = np.flatnonzero(sizes)
                 begin = (np.cumsum(sizes) - sizes)[some]
-                lows = np.zeros((len(sizes), n_functions), np.uint32)
                 prints = np.zeros((2, len(sizes)), np.uint64)
                 if len(some):
-                    short = (shingles >> np.uint64(32)).astype(np.uint32)
-                    for f in range(n_functions):
-                        lows[some, f] = np.minimum.reduceat((short ^ seeds[2 * f]) * (seeds[2 * f + 1] | np.uint32(1)),
-                                                            begin)
                     prints[0, some] = np.add.reduceat(mix(shingles), begin)
                     prints[1, some] = np.add.reduceat(mix(shingles ^ np.uint64(0x5851F42D4C957F2D)), begin)
-                spread = mix(lows.astype(np.uint64) + np.uint64(1))
-                path = (spread & np.uint64(0xFFFF)).astype("<u2")
-                sketch = np.packbits(((spread >> np.uint64(40)) & np.uint64(1)).astype(bool), axis=1).view(np.int64)
+                smallest = _smallest(shingles, sizes, 0, TREES)
+                sketch = np.packbits(((smallest >> np.uint64(40)) & np.uint64(1)).astype(bool), axis=1).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].slice(k, len(sizes)), pa.array(sizes.astype(np.int64)),
                      pa.array(prints[0].view(np.int64)), pa.array(prints[1].view(np.int64)),
                      pa.array(np.ascontiguousarray(sketch[:, 0])), pa.array(np.ascontiguousarray(sketch[:, 1])),
-                     pa.array([row.tobytes() for row in path], pa.binary())],
+                     _paths(smallest)],
                     ["doc_id", "n_shingles", "print_1", "print_2", "sketch_1", "sketch_2", "path"])
     return run
 
 
+def _more_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Arrow function from whole sets to their paths in the further trees."""
+    for batch in batches:
+        own = [np.frombuffer(x.as_buffer(), np.uint64) for x in batch["shingles"]]
+        if own:
+            smallest = _smallest(np.concatenate(own), np.array([len(x) for x in own]), TREES, MORE_TREES)
+            yield pa.RecordBatch.from_arrays([batch["id"], _paths(smallest)], ["id", "path"])
+
+
 def _sets(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Arrow function from texts to their shingles in ascending order."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -272,13 +290,16 @@ def _blocks(nodes: DataFrame, groups: DataFrame, trees: int) -> DataFrame:
         "least < greatest"), "near-mixed")
     # Blocks below 0 are of one group, so they are not compared with each other.
     block = F.pmod(F.xxhash64("id"), F.col("blocks"))
-    met = written_once(grouped.join(mixed, F.col("node") == F.col("n")).withColumn("place", F.hash("node")), "near-met")
-    # The node of each member in each tree, 0 for none.
-    by_tree = met.groupBy(F.col("id").alias("member")).agg(
-        F.map_from_entries(F.collect_list(F.struct("tree", "place"))).alias("m")).select("member", F.transform(
-            F.sequence(F.lit(0), F.lit(trees - 1)), lambda t: F.coalesce(F.element_at("m", t), F.lit(0))).alias("places"))
+    # All nodes of a member come together, so that it knows its node in each
+    # tree, 0 for none.
+    about = ["id", "n_shingles", "sketch_1", "sketch_2", "group"]
+    met = grouped.join(mixed, F.col("node") == F.col("n")).groupBy(*about).agg(F.collect_list(F.struct(
+        "tree", F.hash("node").alias("place"), "node", "held", "least", "blocks")).alias("at"))
+    places = F.map_from_entries(F.transform("at", lambda n: F.struct(n.tree, n.place)))
     blocks = written_once(
-        met.join(by_tree, F.col("id") == F.col("member"))
+        met.withColumn("m", places).select(*about, "at", F.transform(
+            F.sequence(F.lit(0), F.lit(trees - 1)), lambda t: F.coalesce(F.element_at("m", t), F.lit(0))).alias("places"))
+        .select(*about, "places", F.inline("at"))
         .withColumn("block", F.when(F.col("group") == F.col("least"), -1 - block).otherwise(block))
         .groupBy("node", "place", "block", F.ceil(F.col("held") / _PART).alias("parts"))
         .agg(F.collect_list(F.struct("id", "n_shingles", "sketch_1", "sketch_2", "group", "places")).alias("members")),
@@ -299,9 +320,8 @@ def _sets_of(ids: DataFrame, texts: DataFrame, shingle: int) -> DataFrame:
                         .mapInArrow(_sets(shingle), "id long, shingles binary").dropDuplicates(["id"]), "near-shingles")
 
 
-def _links(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose whole shingle sets are similar enough."""
-    sets = _sets_of(pairs.select(F.explode(F.array("a", "b")).alias("need")), texts, shingle)
     a, b = (sets.select(F.col("id").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
     return written_once(pairs.join(a, "a").join(b, "b").select("a", "b", "set_a", "set_b").mapInArrow(
         _confirm(percent), "a long, b long"), "near-links")
@@ -320,7 +340,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80,
     empty table gives an empty result, and other columns are not read.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
-    signed = written_once(texts.mapInArrow(_signatures(shingle, 0, TREES), _SIGNATURE), "near-signatures")
+    signed = written_once(texts.mapInArrow(_signatures(shingle), _SIGNATURE), "near-signatures")
     prints = ["print_1", "print_2"]
     # Documents with equal sets are one from here on.
     sets = written_once(signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*prints).agg(
@@ -330,13 +350,13 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80,
     trees = TREES
     # Comparing every member of a node with the smallest id in it joins most of
     # a large group.
-    groups = connected_components(_links(_centre_pairs(nodes, percent), texts, shingle, percent))
+    pairs = _centre_pairs(nodes, percent)
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("need"))
+    whole = _sets_of(needed if branched is None else needed.union(branched), texts, shingle)
+    groups = connected_components(_links(pairs, whole, percent))
     if branched is not None:
-        paths = (texts.join(branched.hint("merge"), F.col("doc_id") == F.col("id"), "left_semi")
-                 .mapInArrow(_signatures(shingle, TREES, MORE_TREES), _SIGNATURE)
-                 .select(*prints, "path").dropDuplicates(prints))
-        nodes = nodes.union(_nodes(written_once(sets.drop("path").join(paths, prints), "near-sets"),
-                                   TREES, MORE_TREES)[0])
+        paths = whole.join(branched.hint("merge"), "id", "left_semi").mapInArrow(_more_paths, "id long, path binary")
+        nodes = nodes.union(_nodes(written_once(sets.drop("path").join(paths, "id"), "near-sets"), TREES, MORE_TREES)[0])
         trees += MORE_TREES
     # Then the members in different groups are compared with each other, by
     # their sketches first. Whole sets go only where these leave it open.
