@@ -21,6 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INTERCEPT = "intercept"
+# In log odds: a fit may end once a step has moved every row by less.
+SETTLED = 0.1
+# The share of a step's greatest move that rounding may turn against a label.
+SEPARATED = 1e-7
 
 
 @dataclass
@@ -53,24 +57,25 @@ class LogitFit:
 
 def _partial_sums(design: DataFrame, predictors: list[str], label: str, models: dict) -> dict:
     """One distributed pass: per model, sum over rows of the log-likelihood,
-    gradient and Hessian at the model's current coefficients.
+    gradient and Hessian at the model's current coefficients, and how far its
+    last step moved any row: against the row's label, and at all.
 
     ``models`` maps a name to (indices into ``predictors``, coefficient
-    vector with the intercept first).
+    vector with the intercept first, the step that led to it or None).
     """
-    plan = {name: (list(idx), np.asarray(beta, dtype=float)) for name, (idx, beta) in models.items()}
+    plan = {name: (list(idx), np.asarray(beta, dtype=float), step) for name, (idx, beta, step) in models.items()}
     cols = list(predictors)
 
     def per_partition(batches):
         import pandas as pd
-        acc = {}
+        acc, moved = {}, {}
         for pdf in batches:
             if len(pdf) == 0:
                 continue
             x_all = pdf[cols].to_numpy(dtype=float)
             y = pdf[label].to_numpy(dtype=float)
             ones = np.ones((len(pdf), 1))
-            for name, (idx, beta) in plan.items():
+            for name, (idx, beta, step) in plan.items():
                 x = np.hstack([ones, x_all[:, idx]])
                 eta = x @ beta
                 p = np.exp(-np.logaddexp(0.0, -eta))
@@ -80,25 +85,31 @@ def _partial_sums(design: DataFrame, predictors: list[str], label: str, models:
                 h = (x * w[:, None]).T @ x
                 vec = np.concatenate([[ll, float(len(pdf))], g, h.ravel()])
                 acc[name] = acc[name] + vec if name in acc else vec
+                if step is not None:
+                    with_label = (2.0 * y - 1.0) * (x @ step)
+                    moved[name] = np.maximum(moved.get(name, -np.inf), [-with_label.min(), np.abs(with_label).max()])
         rows = [(name, slot, float(v)) for name, vec in acc.items() for slot, v in enumerate(vec)]
+        # Slots below 0 hold maxima, the others sums.
+        rows += [(name, slot - 2, float(v)) for name, vec in moved.items() for slot, v in enumerate(vec)]
         yield pd.DataFrame(rows, columns=["model", "slot", "value"]).astype(
             {"model": "object", "slot": "int32", "value": "float64"})
 
     sums = (design.select(*cols, label)
             .mapInPandas(per_partition, "model string, slot int, value double")
-            .groupBy("model", "slot").agg(F.sum("value").alias("value"))
+            .groupBy("model", "slot").agg(F.when(F.col("slot") < 0, F.max("value")).otherwise(F.sum("value"))
+                                          .alias("value"))
             .collect())
     out = {}
-    for name, (idx, _) in plan.items():
+    for name, (idx, _, _) in plan.items():
         k = len(idx) + 1
-        out[name] = np.zeros(2 + k + k * k)
+        out[name] = np.zeros(4 + k + k * k)  # the maxima come last
     for r in sums:
         out[r["model"]][r["slot"]] = r["value"]
     result = {}
-    for name, (idx, _) in plan.items():
+    for name, (idx, _, _) in plan.items():
         k = len(idx) + 1
         vec = out[name]
-        result[name] = (vec[0], int(round(vec[1])), vec[2:2 + k], vec[2 + k:].reshape(k, k))
+        result[name] = (vec[0], int(round(vec[1])), vec[2:2 + k], vec[2 + k:-2].reshape(k, k), vec[-2], vec[-1])
     return result
 
 
@@ -122,9 +133,12 @@ def fit_many(design: DataFrame, predictors: list[str], label: str, models: dict,
     """Fit every model in ``models`` (name -> list of predictor names) by
     Newton's method, all in the same data passes. Returns name ->
     :class:`LogitFit`, or None for a model without a finite maximum (a
-    singular design or perfect separation, where the Hessian vanishes). A step
-    that lowers the likelihood is halved until it does not, so every other
-    model converges. ``start`` warm-starts
+    singular design, or separated labels). Labels are separated, wholly or in
+    part, where the coefficients can move for ever in one direction without
+    lowering any row's likelihood. Newton's steps then tend to that direction
+    and keep moving some rows by about 1, while near a maximum they vanish. A
+    step that lowers the likelihood is halved until it does not, so every
+    other model converges. ``start`` warm-starts
     every model from a fitted model's coefficients (new terms start at 0)."""
     index = {p: i for i, p in enumerate(predictors)}
 
@@ -137,7 +151,7 @@ def fit_many(design: DataFrame, predictors: list[str], label: str, models: dict,
                 beta[i + 1] = known.get(t, 0.0)
         return beta
 
-    state = {name: ([index[t] for t in terms], initial(terms)) for name, terms in models.items()}
+    state = {name: ([index[t] for t in terms], initial(terms), None) for name, terms in models.items()}
     prev_ll = {name: None for name in models}
     results, it = {}, 0
     reached: dict = {}  # name -> (coefficients, step taken from them)
@@ -145,12 +159,15 @@ def fit_many(design: DataFrame, predictors: list[str], label: str, models: dict,
         it += 1
         sums = _partial_sums(design, predictors, label, state)
         nxt = {}
-        for name, (idx, beta) in state.items():
-            ll, n, g, h = sums[name]
+        for name, (idx, beta, _) in state.items():
+            ll, n, g, h, against, moved = sums[name]
             if prev_ll[name] is not None and ll < prev_ll[name] - tol * (abs(ll) + 1.0):
                 origin, step = reached[name]
                 reached[name] = (origin, step / 2.0)
-                nxt[name] = (idx, origin + step / 2.0)
+                nxt[name] = (idx, origin + step / 2.0, step / 2.0)
+                continue
+            if moved > SETTLED and against <= SEPARATED * moved:
+                results[name] = None
                 continue
             solved = _solve(h, g)
             if solved is None:
@@ -162,12 +179,13 @@ def fit_many(design: DataFrame, predictors: list[str], label: str, models: dict,
             # next to the standard errors, the next one is smaller still.
             small = np.all(np.abs(step) <= tol * 1e3 * (se + np.abs(beta)))
             flat = prev_ll[name] is not None and abs(ll - prev_ll[name]) <= tol * (abs(ll) + 1.0)
-            if small or (flat and np.max(np.abs(step)) <= 1e-6 * (np.max(np.abs(beta)) + 1.0)):
+            small |= flat and np.max(np.abs(step)) <= 1e-6 * (np.max(np.abs(beta)) + 1.0)
+            if small and (moved <= SETTLED or not np.any(step)):
                 terms = [INTERCEPT] + list(models[name])
                 results[name] = LogitFit(terms, beta + step, se, ll, True, it, n)
                 continue
             prev_ll[name], reached[name] = ll, (beta, step)
-            nxt[name] = (idx, beta + step)
+            nxt[name] = (idx, beta + step, step)
         state = nxt
     return results
 
@@ -189,8 +207,8 @@ def usable_predictors(design: DataFrame, predictors: list[str], label: str,
     of the intercept and earlier predictors, found by a pivoted Cholesky of
     the cross-product matrix (one data pass). With ``with_base`` also the
     intercept-only model, from the same pass."""
-    _, n, g, h = _partial_sums(design, predictors, label,
-                               {"gram": (list(range(len(predictors))), np.zeros(len(predictors) + 1))})["gram"]
+    _, n, g, h, *_ = _partial_sums(design, predictors, label, {
+        "gram": (list(range(len(predictors))), np.zeros(len(predictors) + 1), None)})["gram"]
     gram = h * 4.0
     kept = [0]
     for j in range(1, len(predictors) + 1):

@@ -3,15 +3,18 @@
 Exact quantiles interpolate linearly between order statistics:
 h = (n - 1) p, q = x[floor h] + (h - floor h) (x[ceil h] - x[floor h]).
 
-Rather than buffering every value of a group in one task (what an exact
-``percentile`` aggregate does), values are first counted per distinct value
-(partial aggregation absorbs heavy ties), then a banded running count gives
-each distinct value its range of positions, and one grouped aggregate picks
-the two order statistics each probability needs.
+Neither way buffers every value of a group in one task, as an exact
+``percentile`` aggregate does. Over all rows, the order statistics are selected
+by narrowing down where they can lie. Within groups, values are first counted per
+distinct value (partial aggregation absorbs heavy ties), then a banded running
+count gives each distinct value its range of positions, and one grouped
+aggregate picks the two order statistics each probability needs.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,82 +22,91 @@ from ..functions.numeric import nan_to_null
 from .ordering import running_totals
 
 
-BRACKET_ACCURACY = 100000
+# Relative rank accuracy of the sketches that narrow a search, and the most
+# values that one search brings to the driver.
+SKETCH_ACCURACY = 10_000
+HELD_VALUES = 100_000
 
 
-def _bracketed(df: DataFrame, value: str | Column, probs: dict[str, float],
-               accuracy: int = BRACKET_ACCURACY):
-    """Exact overall quantiles in two aggregate passes, or None when the
-    sketch's bracket misses a target (the caller then uses the banded
-    method).
+def _order_statistics(values: DataFrame, ranks: set[int], n: int, accuracy: int, held: int) -> dict[int, float]:
+    """The value at each of ``ranks`` (from 0) of column _v, which has ``n``
+    values and no nulls.
 
-    Pass one sketches the values (bounded memory) and reads, for each
-    probability, values whose ranks bracket the target order statistics.
-    Pass two counts the values below each bracket exactly and gathers the
-    distinct values inside the brackets with their counts; that slice holds
-    about 6 n / ``accuracy`` values, whatever n is.
+    Each rank is sought in an open interval. A sketch of the values in it gives
+    two values around the rank, and an exact count tells whether the rank is at
+    one of them, between them or, if need be, beyond. That is repeated until at
+    most ``held`` values are left to look through, so neither a task nor the
+    driver ever holds more than a sketch or that many values.
     """
-    import math
-
-    v = nan_to_null(value).cast("double")
-    values = df.select(v.alias("_v")).where(F.col("_v").isNotNull())
-    margin = 3.0 / accuracy
-    qs = []
-    for p in probs.values():
-        qs += [max(0.0, p - margin), min(1.0, p + margin)]
-    first = values.agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("_v", qs, accuracy).alias("q")).first()
-    n = first["n"]
-    if n == 0:
-        return 0, {name: None for name in probs}
-    edges = first["q"]
-    brackets = [(edges[2 * i], edges[2 * i + 1]) for i in range(len(probs))]
-    inside = F.lit(False)
-    for lo, hi in brackets:
-        inside = inside | ((F.col("_v") >= F.lit(lo)) & (F.col("_v") <= F.lit(hi)))
-    # One pass: values inside a bracket are grouped by value; all others fall
-    # into one null group. Summing the below-counts over groups gives them.
-    grouped = values.groupBy(F.when(inside, F.col("_v")).alias("_k")).agg(
-        F.count(F.lit(1)).alias("c"),
-        *[F.count_if(F.col("_v") < F.lit(lo)).alias(f"b{i}") for i, (lo, _) in enumerate(brackets)]).collect()
-    below = {f"b{i}": sum(r[f"b{i}"] for r in grouped) for i in range(len(brackets))}
-    slice_ = sorted((r["_k"], r["c"]) for r in grouped if r["_k"] is not None)
-    out = {}
-    for i, (name, p) in enumerate(probs.items()):
-        lo, hi = brackets[i]
-        h = (n - 1) * p
-        targets = [math.floor(h), math.ceil(h)]
-        pos, found = below[f"b{i}"], {}
-        for val, c in slice_:
-            if val < lo or val > hi:
-                continue
-            for t in targets:
-                if pos <= t < pos + c:
-                    found[t] = val
-            pos += c
-        if any(t not in found for t in targets):
-            return None
-        x_lo, x_hi = found[targets[0]], found[targets[1]]
-        out[name] = x_lo + (h - targets[0]) * (x_hi - x_lo)
-    return n, out
-
-
-def exact_quantiles(df: DataFrame, value: str | Column, probs: dict[str, float],
-                    by: list[str] | None = None) -> DataFrame:
+    found: dict[int, float] = {}
+    # For each rank: the interval (None: no bound), the values up to it, and
+    # those in it.
+    search: dict[int, tuple] = {t: (None, None, 0, n) for t in ranks}
+    v = F.col("_v")
+
+    def within(low: float | None, high: float | None) -> Column:
+        return (F.lit(True) if low is None else v > low) & (F.lit(True) if high is None else v < high)
+
+    while search:
+        if sum({x[:2]: x[3] for x in search.values()}.values()) <= held:
+            inside = F.lit(False)
+            for low, high, _, _ in search.values():
+                inside |= within(low, high)
+            rows = sorted((r["_v"], r["count"]) for r in values.where(inside).groupBy("_v").count().collect())
+            for t, (low, high, below, _) in search.items():
+                for value, count in rows:
+                    if (low is None or value > low) and (high is None or value < high):
+                        below += count
+                        if t < below:
+                            found[t] = value
+                            break
+            return found
+        order = list(search)
+        margin = 2.0 / accuracy
+        sketch = values.agg(*(F.percentile_approx(
+            F.when(within(low, high), v), [max(0.0, (t - below) / size - margin), min(1.0, (t - below + 1) / size + margin)],
+            accuracy) for t in order for low, high, below, size in [search[t]])).first()
+        counts = values.agg(*(F.count_if(test) for t, (a, b) in zip(order, sketch) for low, high, *_ in [search[t]]
+                              for test in (within(low, high) & (v < a), v == a, (v > a) & (v < b), (v == b) & F.lit(a < b))
+                              )).first()
+        for i, (t, (a, b)) in enumerate(zip(order, sketch)):
+            low, high, below, size = search.pop(t)
+            before, at_a, between, at_b = counts[4 * i:4 * i + 4]
+            after = size - before - at_a - between - at_b
+            for value, lowest, highest, count in ((None, low, a, before), (a, a, a, at_a), (None, a, b, between),
+                                                  (b, b, b, at_b), (None, b, high, after)):
+                if t < below + count:
+                    if value is None:
+                        search[t] = (lowest, highest, below, count)
+                    else:
+                        found[t] = value
+                    break
+                below += count
+    return found
+
+
+def exact_quantiles(df: DataFrame, value: str | Column, probs: dict[str, float], by: list[str] | None = None,
+                    accuracy: int = SKETCH_ACCURACY, held: int = HELD_VALUES) -> DataFrame:
     """Per group of ``by`` (or overall): ``n`` and one column per entry of
     ``probs`` (name -> probability). Nulls and NaN are left out; with no
     values the group is absent (overall: n = 0 and null quantiles).
 
-    Overall quantiles use two bracketing passes (:func:`_bracketed`) and
-    return a one-row table; grouped ones, and any bracket miss, use banded
-    running counts."""
+    Overall quantiles select their order statistics by narrowing
+    (:func:`_order_statistics`, within the bounds ``accuracy`` and ``held``) and
+    return a one-row table; grouped ones use banded running counts."""
     keys = list(by or [])
-    if not keys:
-        found = _bracketed(df, value, probs)
-        if found is not None:
-            n, qs = found
-            schema = "n bigint, " + ", ".join(f"{name} double" for name in probs)
-            return df.sparkSession.createDataFrame([(n, *[qs[name] for name in probs])], schema)
-    return _banded_quantiles(df, value, probs, keys)
+    if keys:
+        return _banded_quantiles(df, value, probs, keys)
+    values = df.select(nan_to_null(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    n = values.count()
+    places = {name: (n - 1) * p for name, p in probs.items()} if n else {}
+    at = _order_statistics(values, {f(h) for h in places.values() for f in (math.floor, math.ceil)}, n, accuracy, held)
+    row = [n]
+    for name in probs:
+        h = places.get(name)
+        low, high = (at[math.floor(h)], at[math.ceil(h)]) if n else (None, None)
+        row.append(None if h is None else low if low == high else low + (h - math.floor(h)) * (high - low))
+    return df.sparkSession.createDataFrame([tuple(row)], "n bigint, " + ", ".join(f"{name} double" for name in probs))
 
 
 def _banded_quantiles(df: DataFrame, value: str | Column, probs: dict[str, float], keys: list[str]) -> DataFrame:

@@ -78,6 +78,10 @@ def welch_ttests(df: DataFrame, features: list[str], label: str = "churn") -> Da
                       .alias("p_value"))
 
 
+# Partial results that one task merges, for up to the third power of it tasks.
+_MERGED = 100
+
+
 def _clear_constant(m2, low, high) -> None:
     """Set the co-moments of columns with one value to exactly 0, where
     rounding leaves a trace."""
@@ -85,76 +89,14 @@ def _clear_constant(m2, low, high) -> None:
     m2[:, low == high] = 0.0
 
 
-def comoments(df: DataFrame, columns: list[str]):
-    """Count, means and centred cross-product matrix of ``columns`` over rows
-    with no missing value, in one pass: every task reduces its rows to
-    (n, mean vector, co-moment matrix) with numpy, and the partial results,
-    one per task and of size columns^2, are merged exactly on the driver
-    (pairwise update of Chan, Golub and LeVeque)."""
-    import numpy as np
-
-    cols = list(columns)
-    k = len(cols)
-
-    def per_partition(batches):
-        import pandas as pd
-        n, mean, m2 = 0, np.zeros(k), np.zeros((k, k))
-        low, high = np.full(k, np.inf), np.full(k, -np.inf)
-        for pdf in batches:
-            x = pdf[cols].to_numpy(dtype=float)
-            x = x[~np.isnan(x).any(axis=1)]
-            if len(x) == 0:
-                continue
-            low, high = np.minimum(low, x.min(axis=0)), np.maximum(high, x.max(axis=0))
-            bn, bmean = len(x), x.mean(axis=0)
-            c = x - bmean
-            bm2 = c.T @ c
-            delta = bmean - mean
-            tot = n + bn
-            m2 = m2 + bm2 + np.outer(delta, delta) * n * bn / tot
-            mean = mean + delta * bn / tot
-            n = tot
-        yield pd.DataFrame({"n": [n], "mean": [mean.tolist()], "m2": [m2.ravel().tolist()],
-                            "low": [low.tolist()], "high": [high.tolist()]})
-
-    parts = (df.select(*[F.col(c).cast("double").alias(c) for c in cols])
-             .mapInPandas(per_partition, "n long, mean array<double>, m2 array<double>, low array<double>, "
-                                         "high array<double>").collect())
-    n, mean, m2 = 0, np.zeros(k), np.zeros((k, k))
-    low, high = np.full(k, np.inf), np.full(k, -np.inf)
-    for r in parts:
-        if not r.n:
-            continue
-        low, high = np.minimum(low, r.low), np.maximum(high, r.high)
-        bmean, bm2 = np.array(r.mean), np.array(r.m2).reshape(k, k)
-        delta = bmean - mean
-        tot = n + r.n
-        m2 = m2 + bm2 + np.outer(delta, delta) * n * r.n / tot
-        mean = mean + delta * r.n / tot
-        n = tot
-    _clear_constant(m2, low, high)
-    return n, mean, m2
-
-
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Pearson correlation of every ordered pair of ``columns``, diagonal
-    included; null when either column is constant. The co-moments come from
-    one distributed pass (:func:`comoments`); the result has columns^2 rows."""
-    import math
-
-    n, _, m2 = comoments(df, columns)
-    rows = []
-    for i, a in enumerate(columns):
-        for j, b in enumerate(columns):
-            sa, sb = m2[i, i], m2[j, j]
-            if n < 2 or sa <= 0 or sb <= 0:
-                value = None
-            elif i == j:
-                value = 1.0
-            else:
-                value = float(m2[i, j] / math.sqrt(sa * sb))
-            rows.append((a, b, value))
-    return df.sparkSession.createDataFrame(rows, "column_a string, column_b string, correlation double")
+    """Pearson correlation of every ordered pair of ``columns`` over the rows
+    with no missing value, diagonal included; null when either column is
+    constant or there are fewer than two rows. The result has columns^2 rows."""
+    pairs = grouped_correlations(df.select(*columns, F.lit(0).alias("_every")), columns, "_every")
+    # No rows leave no group, but there are pairs all the same.
+    names = df.sparkSession.createDataFrame([(a, b) for a in columns for b in columns], "column_a string, column_b string")
+    return names.join(pairs, ["column_a", "column_b"], "left").select("column_a", "column_b", "correlation")
 
 
 def grouped_correlations(df: DataFrame, columns: list[str], by: str) -> DataFrame:
@@ -163,9 +105,10 @@ def grouped_correlations(df: DataFrame, columns: list[str], by: str) -> DataFram
     column_b, correlation.
 
     Every task reduces its rows to one (n, means, co-moments) per group it
-    holds; the partial results of a group, one per task, are shuffled to
-    one task and merged exactly there, so the driver receives nothing and
-    any number of groups works."""
+    holds. These are merged exactly (pairwise update of Chan, Golub and
+    LeVeque) over levels of tasks: first those of a few tasks each, then the
+    results of that, so that no task receives more than ``_MERGED`` of them
+    from a million tasks. The driver receives nothing."""
     import numpy as np
 
     cols = list(columns)
@@ -196,14 +139,25 @@ def grouped_correlations(df: DataFrame, columns: list[str], by: str) -> DataFram
                             "high": [v[4].tolist() for v in acc.values()]},
                            columns=["_g", "n", "mean", "m2", "low", "high"])
 
+    def merged(pdf):
+        n, mean, m2 = 0, np.zeros(k), np.zeros((k, k))
+        for r in pdf.itertuples(index=False):
+            n, mean, m2 = merge(n, mean, m2, r.n, np.array(r.mean), np.array(r.m2).reshape(k, k))
+        return n, mean, m2, np.min(np.stack(pdf["low"]), axis=0), np.max(np.stack(pdf["high"]), axis=0)
+
+    def merge_level(pdf):
+        import pandas as pd
+        n, mean, m2, low, high = merged(pdf)
+        return pd.DataFrame({"_g": [pdf["_g"].iloc[0]], "_part": [pdf["_part"].iloc[0]], "n": [n],
+                             "mean": [mean.tolist()], "m2": [m2.ravel().tolist()], "low": [low.tolist()],
+                             "high": [high.tolist()]})
+
     def correlate(pdf):
         import math
 
         import pandas as pd
-        n, mean, m2 = 0, np.zeros(k), np.zeros((k, k))
-        for r in pdf.itertuples(index=False):
-            n, mean, m2 = merge(n, mean, m2, r.n, np.array(r.mean), np.array(r.m2).reshape(k, k))
-        _clear_constant(m2, np.min(np.stack(pdf["low"]), axis=0), np.max(np.stack(pdf["high"]), axis=0))
+        n, _, m2, low, high = merged(pdf)
+        _clear_constant(m2, low, high)
         rows = []
         for i, a in enumerate(cols):
             for j, b in enumerate(cols):
@@ -220,9 +174,12 @@ def grouped_correlations(df: DataFrame, columns: list[str], by: str) -> DataFram
     group_type = df.schema[by].dataType.simpleString()
     # Columns go to the tasks as they are (numpy converts them to float);
     # rows without a group value are skipped there.
-    partials = (df.select(F.col(by).alias("_g"), *cols)
-                .mapInPandas(per_partition, f"_g {group_type}, n long, mean array<double>, m2 array<double>, "
-                                "low array<double>, high array<double>"))
+    sums = "n long, mean array<double>, m2 array<double>, low array<double>, high array<double>"
+    partials = (df.select(F.col(by).alias("_g"), *cols).mapInPandas(per_partition, f"_g {group_type}, {sums}")
+                .withColumn("_part", F.spark_partition_id()))
+    for parts in (_MERGED ** 2, _MERGED):
+        partials = partials.withColumn("_part", F.col("_part") % parts).groupBy("_g", "_part").applyInPandas(
+            merge_level, f"_g {group_type}, _part int, {sums}")
     out = partials.groupBy("_g").applyInPandas(
         correlate, f"_g {group_type}, column_a string, column_b string, correlation double")
     return out.withColumnRenamed("_g", by)

@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import FALL_AS_OF
-from ..operators import churn, evaluation, lifecycle, logistic, rfm, sampling, stats, value
+from ..operators import churn, evaluation, findings, lifecycle, logistic, rfm, sampling, stats, value
 from ..session import checkpoint_root
 from ..sources import ingest
-from ..sources.tables import load_tables
+from ..sources.tables import CsvTables, load_tables
 
 
 def run_folder(spark: SparkSession, job: str, output_root: str | None = None) -> str:
@@ -227,3 +227,21 @@ def raw_ingest_validation(spark: SparkSession, data_dir: str, output_root: str |
     counts = ingest.validate_inputs(spark, data_dir, folder)
     publish_run(spark, folder)
     return counts
+
+
+def findings_from_csv_job(spark: SparkSession, csv_dir: str, output_root: str | None = None) -> DataFrame:
+    """From the raw tables as CSV files to the headline figures on players,
+    spending, lifetime value and churn, written as a table and returned.
+
+    Records that do not fit the declared types are left out and written to a
+    table of their own beside the figures (malformed_records).
+    """
+    folder = run_folder(spark, "findings", output_root)
+    t = CsvTables(spark, csv_dir)
+    write_table(t.malformed(["players", "summer_sessions", "summer_payments", "fall_payments"]),
+                f"{folder}/malformed_records")
+    figures = findings.summary_findings(
+        rfm.session_rfm(t.players, t.summer_sessions),
+        value.player_value_table(rfm.payment_rfm(t.players, t.summer_payments), band=False),
+        churn.churn_features(t.players, t.summer_sessions, t.summer_payments, t.fall_payments))
+    return write_table(figures, f"{folder}/findings")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,6 +21,37 @@ def read_csv(spark: SparkSession, path: str, date_cols: tuple = (), schema: T.St
     return df.withColumns(cols) if cols else df
 
 
+def _parsed_csv(spark: SparkSession, path: str, schema: T.StructType) -> tuple[DataFrame, Column]:
+    """All records with the declared columns and _record, the record as it
+    stands in the file where it is malformed; and whether it is."""
+    rows = (spark.read.schema(T.StructType([*schema.fields, T.StructField("_record", T.StringType())]))
+            .options(header=True, enforceSchema=False, mode="PERMISSIVE", columnNameOfCorruptRecord="_record",
+                     timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]").csv(path))
+    # Spark checks only the columns that a query names. The test names them all,
+    # without using their values, so that the same records are malformed in
+    # every query.
+    nothing = F.left(F.hash(*schema.names).cast("string"), F.lit(0))
+    return rows, F.length(F.coalesce("_record", nothing)) > 0
+
+
+def read_declared_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows of a headered CSV file or folder with declared types, in one pass.
+
+    The header must name the columns in their declared order, and an empty
+    field is null. Records with a value that does not parse or with another
+    number of fields are left out; :func:`malformed_records` lists them.
+    """
+    rows, malformed = _parsed_csv(spark, path, schema)
+    return rows.where(~malformed).drop("_record")
+
+
+def malformed_records(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The records that :func:`read_declared_csv` leaves out, as they stand in
+    the file (record)."""
+    rows, malformed = _parsed_csv(spark, path, schema)
+    return rows.where(malformed).select(F.col("_record").alias("record"))
+
+
 def export_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     """Write ``df`` to a new ``path`` as Parquet or headered CSV and return
     it read back. Writing to an existing path is an error: exports never

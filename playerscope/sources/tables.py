@@ -8,9 +8,14 @@ hashing one BIGINT instead of every column.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .files import malformed_records, read_declared_csv
+
 PLAYERS_SCHEMA = T.StructType([
     T.StructField("player_id", T.LongType()),
     T.StructField("registration_date", T.DateType()),
@@ -137,6 +142,22 @@ class GameTables:
         return self.table("fall_payments")
 
 
+class CsvTables(GameTables):
+    """The inputs as headered CSV files or folders, ``<folder>/<name>.csv``.
+    Records that do not fit the declared types are left out of the tables and
+    listed by :meth:`malformed`."""
+
+    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+        self._of = lambda read, name: read(spark, f"{data_dir.rstrip('/')}/{name}.csv", TABLES[name][0])
+        self._open = lambda name: self._of(read_declared_csv, name)
+        self._opened = {}
+
+    def malformed(self, names: list[str]) -> DataFrame:
+        """The name of the table and the record as it stands in the file."""
+        return reduce(DataFrame.unionByName, (
+            self._of(malformed_records, name).select(F.lit(name).alias("table"), "record") for name in names))
+
+
 def load_tables(spark: SparkSession, data_dir: str, strict: bool = True) -> GameTables:
     """The five inputs of ``data_dir`` with their declared schemas."""
     return GameTables(spark, data_dir, strict)

@@ -84,11 +84,10 @@ def test_banded_fallback_matches_numpy(skewed):
     assert (r.q33, r.q66) == (pytest.approx(np.quantile(vals, 0.33)), pytest.approx(np.quantile(vals, 0.66)))
 
 
-def test_bracketed_quantiles_with_small_sketch(skewed):
-    from playerscope.operators.quantiles import _bracketed
+def test_overall_quantiles_with_small_sketch(skewed):
     df, rows = skewed
     vals = np.array([v for _, v, _ in rows])
-    found = _bracketed(df, "v", {"q33": 0.33, "q66": 0.66}, accuracy=50)
-    assert found is not None and found[0] == len(rows)
-    assert found[1]["q33"] == pytest.approx(np.quantile(vals, 0.33))
-    assert found[1]["q66"] == pytest.approx(np.quantile(vals, 0.66))
+    found = exact_quantiles(df, "v", {"q33": 0.33, "q66": 0.66}, accuracy=50, held=10).first()
+    assert found.n == len(rows)
+    assert found.q33 == pytest.approx(np.quantile(vals, 0.33))
+    assert found.q66 == pytest.approx(np.quantile(vals, 0.66))
