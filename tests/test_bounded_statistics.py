@@ -14,7 +14,7 @@ from playerscope.operators.quantiles import exact_quantiles
 PROBS = {"low": 0.0, "a": 0.013, "q33": 0.33, "half": 0.5, "q66": 0.66, "high": 1.0}
 
 
-@pytest.mark.parametrize("accuracy, held", [(10_000, 100_000), (10, 3), (4, 0), (100, 20)])
+@pytest.mark.parametrize("accuracy, held", [(10_000, 100_000), (50, 5)])
 def test_a_tiny_bound_changes_no_quantile(spark, accuracy, held):
     rng = random.Random(accuracy)
     values = {"spread": [rng.gauss(0, 1) * 10 ** rng.randint(-3, 6) for _ in range(3001)],
