@@ -82,13 +82,6 @@ def welch_ttests(df: DataFrame, features: list[str], label: str = "churn") -> Da
 _MERGED = 100
 
 
-def _clear_constant(m2, low, high) -> None:
-    """Set the co-moments of columns with one value to exactly 0, where
-    rounding leaves a trace."""
-    m2[low == high] = 0.0
-    m2[:, low == high] = 0.0
-
-
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson correlation of every ordered pair of ``columns`` over the rows
     with no missing value, diagonal included; null when either column is
@@ -157,7 +150,9 @@ def grouped_correlations(df: DataFrame, columns: list[str], by: str) -> DataFram
 
         import pandas as pd
         n, _, m2, low, high = merged(pdf)
-        _clear_constant(m2, low, high)
+        # Columns with one value co-vary with nothing; rounding leaves a trace.
+        m2[low == high] = 0.0
+        m2[:, low == high] = 0.0
         rows = []
         for i, a in enumerate(cols):
             for j, b in enumerate(cols):
