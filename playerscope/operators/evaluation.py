@@ -65,81 +65,99 @@ def _rates(c: DataFrame) -> dict:
     }
 
 
-def roc_auc(scored: DataFrame, by: list[str] | None = None, label: str = "churn",
-            score: str = "score") -> DataFrame:
-    """Exact AUC: the share of (positive, negative) pairs where the positive
-    scores higher, ties counting one half, with class counts. Null when a
-    class is empty.
+def score_counts(scored: DataFrame, by: list[str] | None = None, label: str = "churn",
+                 score: str = "score") -> DataFrame:
+    """Rows, positives and negatives at every distinct score of a group of
+    ``by``, with the group's positives and negatives at all lower scores.
 
-    Rows are first counted per distinct score (partial aggregation absorbs
-    ties), a banded running total gives the negatives below each score, and
-    the pair count is summed exactly in decimal arithmetic.
+    Rates, ROC curve and AUC follow from this table, so the scored rows are
+    read once however many of them are asked for. Null scores come first.
     """
     keys = list(by or [])
     y = F.col(label)
-    per = scored.groupBy(*keys, F.col(score).alias("_s")).agg(
-        F.count_if(y == 1).alias("_pos"), F.count_if(y == 0).alias("_neg"))
-    ranked = running_totals(per, [F.col(k).asc_nulls_first() for k in keys] + [F.col("_s").asc_nulls_first()],
-                            ["_neg"])
-    if keys:
-        start = ranked.groupBy(*keys).agg(F.min("_neg_before").alias("_start"))
-        ranked = ranked.join(start, keys).withColumn("_neg_before", F.col("_neg_before") - F.col("_start"))
+    per = scored.groupBy(*keys, F.col(score).alias("_score")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.count_if(y == 1).alias("_pos"), F.count_if(y == 0).alias("_neg"))
+    ranked = running_totals(per, [F.col(k).asc_nulls_first() for k in [*keys, "_score"]], ["_pos", "_neg"])
+    if not keys:
+        return ranked
+    # Running totals go on from group to group: take off what earlier groups hold.
+    group = F.struct(*keys)
+    start = ranked.groupBy(group.alias("_group")).agg(F.min("_pos_before").alias("_pos_start"),
+                                                      F.min("_neg_before").alias("_neg_start"))
+    return (ranked.join(start, group.eqNullSafe(F.col("_group")))
+            .withColumns({f"{v}_before": F.col(f"{v}_before") - F.col(f"{v}_start") for v in ("_pos", "_neg")})
+            .drop("_group", "_pos_start", "_neg_start"))
+
+
+def _auc(pairs: str = "_pairs2") -> Column:
+    """AUC from twice the number of rightly ordered pairs; null when a class
+    is empty."""
+    positives, negatives = F.col("positives").cast("double"), F.col("negatives").cast("double")
+    return F.when((positives > 0) & (negatives > 0), F.col(pairs).cast("double") / (positives * negatives * 2.0))
+
+
+def _summed_counts(counts: DataFrame, keys: list[str], cutoff: float = 0.5) -> DataFrame:
+    """Confusion counts at ``cutoff``, class sizes and AUC per group, in one
+    aggregate over the counts per score."""
+    above = F.coalesce(classify("_score", cutoff), F.lit(-1))
+
+    def total(value: str, predicted: int | None = None) -> Column:
+        kept = F.col(value) if predicted is None else F.when(above == predicted, F.col(value))
+        return F.coalesce(F.sum(kept), F.lit(0)).cast("bigint")
+
     pairs = F.col("_pos").cast("decimal(38,0)") * (F.col("_neg_before") * 2 + F.col("_neg")).cast("decimal(38,0)")
-    agg = (ranked.groupBy(*keys) if keys else ranked.groupBy()).agg(
-        F.sum("_pos").cast("bigint").alias("positives"), F.sum("_neg").cast("bigint").alias("negatives"),
-        F.sum(pairs).alias("_pairs2"))
-    auc = F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
-                 F.col("_pairs2").cast("double")
-                 / (F.col("positives").cast("double") * F.col("negatives").cast("double") * 2.0))
-    return agg.select(*keys, F.coalesce("positives", F.lit(0)).cast("bigint").alias("positives"),
-                      F.coalesce("negatives", F.lit(0)).cast("bigint").alias("negatives"), auc.alias("auc"))
+    return counts.groupBy(*keys).agg(
+        total("_rows").alias("rows"), total("_pos", 1).alias("tp"), total("_neg", 1).alias("fp"),
+        total("_neg", 0).alias("tn"), total("_pos", 0).alias("fn"), total("_pos").alias("positives"),
+        total("_neg").alias("negatives"), F.sum(pairs).alias("_pairs2")).withColumn("auc", _auc())
+
+
+def roc_auc(scored: DataFrame, by: list[str] | None = None, label: str = "churn",
+            score: str = "score") -> DataFrame:
+    """Exact AUC: the share of (positive, negative) pairs where the positive
+    scores higher, ties counting one half, with class counts. Null when a
+    class is empty. The pairs are summed exactly in decimal arithmetic."""
+    keys = list(by or [])
+    return _summed_counts(score_counts(scored, keys, label, score), keys).select(
+        *keys, "positives", "negatives", "auc")
 
 
 def roc_auc_binned(scored: DataFrame, bins: int = 1000, label: str = "churn", score: str = "score",
                    accuracy: int = 10000) -> DataFrame:
-    """AUC from scores grouped into about ``bins`` equal-frequency bins.
-
-    One sketch pass gives the bin edges (quantiles of the score), MLlib's
-    Bucketizer files each row into its bin, and a running total over at most
-    ``bins`` rows gives the pair counts. Pairs in the same bin count one
-    half, as ties do in the exact AUC, so the error is at most half the share
-    of (positive, negative) pairs that share a bin but differ in score;
-    equal-frequency bins keep that share near 1 / ``bins`` for balanced
-    classes wherever the scores concentrate."""
+    """AUC from a histogram of about ``2 * bins`` cells.
+
+    One sketch pass gives quantiles of the negatives' scores. Each quantile is
+    a cell of its own, so a value that many rows share is never mixed with its
+    neighbours, and so is each gap between two of them. Pairs in one cell count
+    one half, as ties do in the exact AUC. A gap holds at most 1 / ``bins`` of
+    the negatives plus the sketch's error (2 / ``accuracy``), so the AUC is off
+    by at most half of that, wherever the scores gather and however rare a
+    class is. Null scores count as lowest."""
     from pyspark.ml.feature import Bucketizer
 
-    y = F.col(label)
-    rows = scored.select(F.col(score).cast("double").alias("_s"), y.alias("_y")).where(F.col("_s").isNotNull())
-    probs = [i / bins for i in range(1, bins)]
-    edges = rows.agg(F.percentile_approx("_s", probs, accuracy)).first()[0] or []
-    splits = [float("-inf")] + sorted(set(edges)) + [float("inf")]
-    binned = Bucketizer(splits=splits, inputCol="_s", outputCol="_b").transform(rows)
-    per = binned.groupBy("_b").agg(F.count_if(F.col("_y") == 1).alias("_pos"),
-                                   F.count_if(F.col("_y") == 0).alias("_neg"))
-    below = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    per = per.withColumn("_neg_before", F.coalesce(F.sum("_neg").over(below), F.lit(0)))
-    agg = per.agg(F.sum("_pos").cast("bigint").alias("positives"), F.sum("_neg").cast("bigint").alias("negatives"),
-                  F.sum(F.col("_pos").cast("double") * (F.col("_neg_before") * 2 + F.col("_neg"))).alias("_p2"))
-    auc = F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
-                 F.col("_p2") / (F.col("positives").cast("double") * F.col("negatives") * 2.0))
-    return agg.select(F.coalesce("positives", F.lit(0)).cast("bigint").alias("positives"),
-                      F.coalesce("negatives", F.lit(0)).cast("bigint").alias("negatives"), auc.alias("auc"))
+    lowest = float("-inf")
+    rows = scored.select(F.coalesce(F.col(score).cast("double"), F.lit(lowest)).alias("_s"), F.col(label).alias("_y"))
+    probs = [i / bins for i in range(bins + 1)]
+    edges = rows.where("_y = 0").agg(F.percentile_approx("_s", probs, accuracy)).first()[0] or []
+    splits = sorted({lowest, *edges, float("inf")})
+    cell = Bucketizer(splits=splits, inputCol="_s", outputCol="_b").transform(rows)
+    beyond = F.col("_s") > F.get(F.lit(splits), F.col("_b").cast("int"))
+    per = cell.groupBy("_b", beyond.alias("_beyond")).agg(F.count_if(F.col("_y") == 1).alias("_pos"),
+                                                          F.count_if(F.col("_y") == 0).alias("_neg"))
+    below = Window.orderBy("_b", "_beyond").rowsBetween(Window.unboundedPreceding, -1)
+    per = per.withColumn("_neg_before", F.coalesce(F.sum("_neg").over(below), F.lit(0))).withColumn("_rows", F.lit(0))
+    return _summed_counts(per.withColumn("_score", F.col("_b")), []).select("positives", "negatives", "auc")
 
 
 def roc_curve(scored: DataFrame, label: str = "churn", score: str = "score") -> DataFrame:
     """True and false positive rate with every distinct score as threshold
     (score >= threshold), plus the origin with a null threshold. No rows
     when a class is empty."""
-    y = F.col(label)
-    per = scored.where(F.col(score).isNotNull()).groupBy(F.col(score).alias("threshold")).agg(
-        F.count_if(y == 1).alias("_pos"), F.count_if(y == 0).alias("_neg"))
-    totals = per.agg(F.sum("_pos").alias("p"), F.sum("_neg").alias("n")).select(
-        F.struct("p", "n").alias("t")).scalar()
+    counts = score_counts(scored.where(F.col(score).isNotNull()), None, label, score)
+    totals = counts.agg(F.sum("_pos").alias("p"), F.sum("_neg").alias("n")).select(F.struct("p", "n")).scalar()
     p_all, n_all = totals.getField("p"), totals.getField("n")
-    ranked = running_totals(per, [F.col("threshold").desc()], ["_pos", "_neg"])
-    curve = ranked.select("threshold",
-                          ((F.col("_neg_before") + F.col("_neg")) / n_all).alias("fpr"),
-                          ((F.col("_pos_before") + F.col("_pos")) / p_all).alias("tpr"))
+    curve = counts.select(F.col("_score").alias("threshold"), ((n_all - F.col("_neg_before")) / n_all).alias("fpr"),
+                          ((p_all - F.col("_pos_before")) / p_all).alias("tpr"))
     origin = scored.sparkSession.range(1).select(F.lit(None).cast("double").alias("threshold"),
                                                   F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"))
     both = (p_all > 0) & (n_all > 0)
@@ -227,13 +245,11 @@ def classification_metrics(scored: DataFrame, cutoff: float = 0.5, by: list[str]
     """Rows, accuracy, AUC, precision, sensitivity and specificity (as
     percentages, 2 places) per group of ``by``."""
     keys = list(by or [])
-    c = _counts(scored, classify(score, cutoff), label, keys)
-    auc = roc_auc(scored, keys, label, score).select(*keys, percent(F.col("auc"), F.lit(1.0)).alias("auc"))
-    joined = c.join(auc, keys) if keys else c.withColumn("auc", auc.select("auc").scalar())
-    rates = _rates(joined)
-    return joined.select(*keys, F.col("rows").cast("bigint"), rates["accuracy"].alias("accuracy"), "auc",
-                         rates["precision"].alias("precision"), rates["sensitivity"].alias("sensitivity"),
-                         rates["specificity"].alias("specificity"))
+    found = _summed_counts(score_counts(scored, keys, label, score), keys, cutoff)
+    rates = _rates(found)
+    return found.select(*keys, "rows", rates["accuracy"].alias("accuracy"),
+                        percent(F.col("auc"), F.lit(1.0)).alias("auc"), rates["precision"].alias("precision"),
+                        rates["sensitivity"].alias("sensitivity"), rates["specificity"].alias("specificity"))
 
 
 def outcome_tags(scored: DataFrame, cutoff: float = 0.5, key: str = "player_id", label: str = "churn",

@@ -126,3 +126,22 @@ def test_binned_auc_with_concentrated_scores(spark):
     df = spark.createDataFrame(rows, "player_id long, churn int, score double")
     exact = ev.roc_auc(df).first().auc
     assert abs(ev.roc_auc_binned(df).first().auc - exact) <= 0.005
+
+
+def test_binned_auc_with_a_rare_class_next_to_a_heavy_score(spark):
+    # Over half of the rows are negatives at 0.5; the few positives lie just above.
+    df = spark.range(200_000).selectExpr(
+        "CAST(id < 100 AS INT) AS churn",
+        "CASE WHEN id < 100 THEN 0.5 + id / 1e7 WHEN id < 120150 THEN 0.5 ELSE 0.5 + (id - 120000) / 1e6 END AS score")
+    exact = ev.roc_auc(df).first()
+    binned = ev.roc_auc_binned(df).first()
+    assert exact[:2] == binned[:2] and abs(binned.auc - exact.auc) <= 0.001
+
+
+def test_metrics_per_group_equal_those_of_each_group_alone(spark):
+    rows = [("a", 1, 0.9), ("a", 0, 0.9), ("a", 0, 0.2), ("a", 1, None), ("b", 0, 0.5), ("b", 1, 0.6), ("b", None, 0.1),
+            (None, 1, 0.4), (None, 0, 0.7)]
+    df = spark.createDataFrame(rows, "part string, churn int, score double")
+    for r in ev.classification_metrics(df, by=["part"]).collect():
+        alone = ev.classification_metrics(df.where(df.part.eqNullSafe(r.part))).first()
+        assert r[1:] == alone[:]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -65,6 +67,23 @@ def test_stratified_split_sizes_and_stability(spark, parts):
     assert again == split
 
 
+@pytest.mark.parametrize("share", [0.0, 0.3, 1.0])
+def test_split_takes_the_lowest_hashes_of_every_class(spark, monkeypatch, share):
+    # Few parts and a small border force several passes; one key repeats.
+    monkeypatch.setattr(sampling, "STEP", 4)
+    monkeypatch.setattr(sampling, "BORDER_ROWS", 3)
+    rows = [(i, i % 3 if i % 3 < 2 else None) for i in range(300)] + [(7, 1)] * 20
+    df = spark.createDataFrame(rows, "player_id long, churn int")
+    hashed = df.selectExpr("churn", "xxhash64(1, player_id) AS h", "player_id").collect()
+    quota = sampling.class_quotas(Counter(r.churn for r in hashed), share) if share else {}
+    expected = Counter()
+    for c in (0, 1, None):
+        own = sorted((r.h, r.player_id) for r in hashed if r.churn == c)
+        expected.update((k, "test" if i < quota.get(c, 0) else "train") for i, (_, k) in enumerate(own))
+    got = Counter((r.player_id, r.split) for r in sampling.stratified_split(df, test_share=share).collect())
+    assert got == expected
+
+
 def test_grouped_correlations_per_group(spark):
     from playerscope.operators.stats import grouped_correlations
     # Made-up rows: group b has a constant column, one row has no group.
