@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 import random
+import time
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -118,6 +120,29 @@ def test_main_text_is_judged_by_the_whole_site(spark):
                    **{10 + i: "The same story\ntold twice" for i in range(1, 8)}}
 
 
+def test_shared_headings_of_articles_stay(spark):
+    """Frames without telling names go by the tree alone; what articles share
+    among their own texts stays."""
+    pages = [(i, "http://e.org/", f"<div class=a><p>Start</p><p>Contact us</p></div><div class=b><h2>Summary</h2><p>Tale {i}</p>"
+              f"<h3>Sources</h3><p>None known.</p><table><tr><th>Born<td>{1900 + i}</table></div><div class=c>Imprint</div>")
+             for i in range(20)]
+    pages += [(30 + i, "http://f.org/", "<div><p>Copy</p></div>") for i in range(9)]
+    got = {r.page_id: r.text for r in main_text.main_text(
+        spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {**{i: f"Summary\nTale {i}\nSources\nNone known.\nBorn\n{1900 + i}" for i in range(20)},
+                   **{30 + i: "Copy" for i in range(9)}}
+
+
+@pytest.mark.parametrize("page", ["<a " * 300_000 + '"', "<a x='" * 160_000, "<div>" * 200_000 + "deep", "<" * 1_000_000,
+                                  "<p>" + "</b></i></q></div>" * 60_000, "<nav>" * 100_000 + "</ul>" * 100_000,
+                                  "<a x=" + " " * 1_000_000, "<!--" * 250_000])
+def test_malformed_pages_are_read_in_one_pass(page):
+    # Made-up broken markup of about 1 MB.
+    start = time.process_time()
+    main_text.blocks(page)
+    assert time.process_time() - start < 10
+
+
 def test_url_rules_nest(spark):
     rules = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("org", "/fr/", "allow")]
     urls = {1: "http://www.Example.net/en/1?x", 2: "http://example.net/de", 3: "http://a.org/fr/2", 4: "http://a.org/en",
