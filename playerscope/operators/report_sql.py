@@ -20,7 +20,8 @@ FULL = ["session_rfm", "payment_rfm", "outcome_spend", "sessions_enriched", "val
         "lifecycle_grid_by_type", "lifecycle_grid_by_type_seniority", "payment_grid_by_type_income",
         "lifecycle_grid_mix_seniority", "clv_by_profile", "clv_preview", "clv_box_stats", "class_means",
         "segment_means_by_type", "design_matrix", "player_value_job", "fall_season_profile",
-        "schema_profile", "missingness_patterns", "feature_correlations"]
+        "schema_profile", "missingness_patterns", "feature_correlations", "retention_cohorts", "repeat_purchase_curve",
+        "bonus_effect_job", "clv_backtest_job", "campaign_audiences_job"]
 # Reports whose SQL gives some of the columns (the rest need a solver or a
 # distribution function DuckDB lacks).
 PARTIAL = ["logistic_fit_bonus"]

@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import written_once
+from .evaluation import score_counts
+
 
 def _stack(df: DataFrame, features: list[str], fields: list[str], name: str = "feature") -> DataFrame:
     """Reshape one wide row of ``<field>__<feature>`` columns into one row
@@ -178,3 +181,27 @@ def grouped_correlations(df: DataFrame, columns: list[str], by: str) -> DataFram
     out = partials.groupBy("_g").applyInPandas(
         correlate, f"_g {group_type}, column_a string, column_b string, correlation double")
     return out.withColumnRenamed("_g", by)
+
+
+def feature_drift(features: DataFrame, next_features: DataFrame, columns: list[str]) -> DataFrame:
+    """How far each feature's distribution has moved from one season to the
+    next: rows and mean of both, and the largest distance between the two
+    cumulative distributions (0: equal, 1: apart; values rounded to 3 places).
+    Mean and shift are null for a season without rows."""
+    both = written_once(features.withColumn("_first", F.lit(1)).unionByName(next_features.withColumn("_first", F.lit(0)))
+                        .select("_first", *(F.col(c).cast("double").alias(c) for c in columns))
+                        .unpivot(["_first"], columns, "feature", "_value"))
+    counts = score_counts(both.withColumn("_value", F.round("_value", 3)), ["feature"], "_first", "_value")
+    at_most = [F.try_divide((F.col(f"{c}_before") + F.col(c)).cast("double"), F.col(f"{c}_all").cast("double"))
+               for c in ("_pos", "_neg")]
+    # Class sizes come from the sums per feature, not from a window over its values.
+    sizes = counts.groupBy("feature").agg(F.sum("_pos").alias("_pos_all"), F.sum("_neg").alias("_neg_all"))
+    shifts = counts.join(F.broadcast(sizes), "feature").groupBy("feature").agg(
+        F.max(F.abs(at_most[0] - at_most[1])).alias("shift"))
+    first = F.col("_first") == 1
+    means = both.groupBy("feature").agg(
+        F.count_if(first).alias("players"), F.count_if(~first).alias("next_players"),
+        F.avg(F.when(first, F.col("_value"))).alias("mean"), F.avg(F.when(~first, F.col("_value"))).alias("next_mean"))
+    names = features.sparkSession.createDataFrame([(c,) for c in columns], "feature string")
+    return (names.join(means, "feature", "left").join(shifts, "feature", "left")
+            .na.fill(0, ["players", "next_players"]))

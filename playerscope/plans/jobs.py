@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import FALL_AS_OF
-from ..operators import churn, evaluation, findings, lifecycle, logistic, rfm, sampling, stats, value
+from ..operators import (churn, cohorts, evaluation, findings, lifecycle, logistic, rfm, sampling, segments, stats,
+                         value)
 from ..session import checkpoint_root
 from ..sources import ingest
 from ..sources.tables import CsvTables, load_tables
@@ -206,6 +207,52 @@ def retention_campaign_job(spark: SparkSession, data_dir: str, output_root: str
     return payers
 
 
+def bonus_effect_job(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Estimate what the fall bonus itself changes, by comparing only players
+    who are otherwise alike, and write the figures."""
+    t = load_tables(spark, data_dir, strict=True)
+    features = churn.churn_features(t.players, t.summer_sessions, t.summer_payments, t.fall_payments)
+    return write_table(cohorts.bonus_effect(features, t.fall_payments),
+                       f"{run_folder(spark, 'bonus_effect', output_root)}/bonus_effect")
+
+
+def clv_backtest_job(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Hold the revenue that the lifetime value assumes for fall against what
+    summer payers then spent. Writes both for every payer and returns one row
+    per decile of the forecast."""
+    t = load_tables(spark, data_dir, strict=True)
+    payers = write_table(value.forecast_by_rank(rfm.payment_rfm(t.players, t.summer_payments), t.fall_payments),
+                         f"{run_folder(spark, 'clv_backtest', output_root)}/forecasts")
+    return payers.groupBy("decile").agg(
+        F.count(F.lit(1)).alias("payers"), F.count_if(F.col("actual") > 0).alias("returned"),
+        F.avg("forecast").alias("mean_forecast"), F.avg("actual").alias("mean_actual"))
+
+
+def campaign_audiences_job(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Write one list of players for each marketing campaign: rewards for the
+    best players, a discount for the highly engaged, a free campaign for
+    catchers and walkers, group events for social players and a starter bundle
+    for new ones. Returns all lists as player_id and campaign."""
+    t = load_tables(spark, data_dir, strict=True)
+    sessions = segments.session_segments(rfm.session_rfm(t.players, t.summer_sessions), band=False)
+    spend = segments.payment_segments(rfm.payment_rfm(t.players, t.summer_payments)).select("player_id", "spend_band")
+    known = t.players.select("player_id").distinct()
+    frequent, kind = F.col("frequency_segment") == ">11", F.col("player_type_label")
+    audiences = {
+        "champion_reward": frequent & (F.col("recency_segment") == "0-21d") & (F.col("spend_band") == "High"),
+        "loyalty_discount": frequent,
+        "free_campaign": kind.isin("Catcher", "Walker"),
+        "group_event": kind == "Social",
+        "starter_bundle": F.col("seniority_segment") == "0-1 years",
+    }
+    lists = (sessions.join(known, "player_id", "left_semi").join(spend, "player_id", "left")
+             .select("player_id", F.explode(F.array(*(F.when(chosen, F.lit(name)) for name, chosen in audiences.items())))
+                     .alias("campaign")).where("campaign IS NOT NULL"))
+    path = f"{run_folder(spark, 'campaign_audiences', output_root)}/audiences"
+    lists.write.partitionBy("campaign").parquet(path)
+    return spark.read.schema("player_id bigint, campaign string").parquet(path)
+
+
 def publish_run(spark: SparkSession, folder: str) -> None:
     """Record a finished run, so that :func:`current_run` finds it."""
     job = folder.rsplit("/", 1)[0]

@@ -14,7 +14,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import activity, churn, evaluation, lifecycle, logistic, profile, rfm, sampling, segments, stats, value
+from ..functions.dates import FALL_AS_OF
+from ..operators import (activity, churn, cohorts, evaluation, lifecycle, logistic, profile, rfm, sampling, segments,
+                         stats, value)
 from ..session import written_once
 from ..sources.tables import load_tables
 
@@ -79,6 +81,30 @@ def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
                                    t.summer_payments.unionByName(t.fall_payments))
 
 
+def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players of each sign-up month who still play and pay in later months."""
+    t = load_tables(spark, data_dir)
+    return cohorts.retention_cohorts(t.players, t.summer_sessions.unionByName(t.fall_sessions),
+                                     t.summer_payments.unionByName(t.fall_payments))
+
+
+def repeat_purchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon payers buy again, per player type and first price."""
+    t = load_tables(spark, data_dir)
+    return cohorts.repeat_purchase_curve(t.players, t.summer_payments.unionByName(t.fall_payments))
+
+
+def season_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which features of the churn model have moved from summer to fall."""
+    t = load_tables(spark, data_dir)
+    # The features do not depend on what players spend later.
+    unknown = t.fall_payments.where(F.lit(False))
+    fall = churn.churn_features(t.players, t.fall_sessions, t.fall_payments, unknown, FALL_AS_OF)
+    return stats.feature_drift(_features(spark, data_dir), fall, churn.FEATURES).select(
+        "feature", F.col("players").alias("summer_players"), F.col("next_players").alias("fall_players"),
+        F.col("mean").alias("summer_mean"), F.col("next_mean").alias("fall_mean"), "shift")
+
+
 def lifecycle_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players who move from each summer lifecycle cell to each fall one."""
     t = load_tables(spark, data_dir)
