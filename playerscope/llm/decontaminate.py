@@ -58,11 +58,11 @@ def _stands_alone(text: str, begin: int, end: int) -> bool:
     return not (text[max(0, begin - 1):begin].isalnum() or text[end:end + 1].isalnum())
 
 
-def _search(shared, share: float, shortest: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _search(shared, share: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items, found_at = shared.value, {}
         for k, (_, item) in enumerate(items):
-            for offset, piece in pieces(item, int(share * len(item)) if len(item) >= shortest else 0):
+            for offset, piece in pieces(item, int(share * len(item))):
                 found_at.setdefault(piece, []).append((k, offset))
         search = ahocorasick.Automaton()
         for piece, places in found_at.items():
@@ -76,7 +76,7 @@ def _search(shared, share: float, shortest: int) -> Callable[[Iterator[pa.Record
                 exact: dict[int, int] = {}
                 for end, (size, places) in search.iter(text):
                     for k, offset in places:
-                        if len(items[k][1]) >= shortest:
+                        if int(share * len(items[k][1])):
                             hits.setdefault(k, set()).add(end + 1 - size - offset)
                         elif k not in exact and _stands_alone(text, end + 1 - size, end + 1):
                             exact[k] = end + 1
@@ -105,15 +105,15 @@ def _search(shared, share: float, shortest: int) -> Callable[[Iterator[pa.Record
     return run
 
 
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame, share: float = 0.05, shortest: int = 40,
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, share: float = 0.05,
                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Benchmark items (item_id, text) that stand in the texts of ``docs`` with
     at most ``share`` of their characters edited.
 
     One row per text and item: doc_id, item_id, edits (the fewest), end (of
     that match, in characters of the text in lower case with single spaces) and
-    length (of the item, likewise). Items of fewer than ``shortest`` characters
-    match only unedited and as whole words; empty items and null texts match
+    length (of the item, likewise). Items too short for a single edit match
+    only unedited and as whole words; empty items and null texts match
     nothing; a repeated row gives its matches again; a null doc_id
     or item_id is passed on; empty tables give an empty result. Other columns
     are not read.
@@ -127,7 +127,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, share: float = 0.05
     for i in range(passes):
         own = items.where(F.pmod(F.xxhash64("item"), F.lit(passes)) == i).collect()
         own = [(r.item_id, t) for r in own if (t := normal_form(r.item))]
-        found = texts.mapInArrow(_search(spark.sparkContext.broadcast(own), share, shortest),
+        found = texts.mapInArrow(_search(spark.sparkContext.broadcast(own), share),
                                  "doc_id long, item_id long, edits int, end long, length int")
         out = found if out is None else out.union(found)
     return out

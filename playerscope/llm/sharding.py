@@ -67,7 +67,7 @@ def shard_by_bytes(docs: DataFrame, n_shards: int, id_col: str = "doc_id", text_
 
     Columns: doc_id, size (UTF-8 bytes of the text plus 1), text_crc32, shard
     (from 0) and slot (0, 1, ... within the shard). Equal texts share a shard
-    unless they alone hold over a quarter of one. A null text
+    unless they alone hold more than a whole one. A null text
     counts as an empty one, repeated rows and rows with a null doc_id are
     placed like any other, and an empty table gives an empty result.
     """
@@ -88,13 +88,13 @@ def shard_by_bytes(docs: DataFrame, n_shards: int, id_col: str = "doc_id", text_
         .drop("slot", "lo", "hi"), "shard-ranges")
 
     # Ranges that hold over a quarter of a shard are cut into pieces by their
-    # keys. Only a text that alone holds as much is spread by a hash of the id.
+    # keys. Only a text that alone fills a whole shard is spread by a hash of the id.
     filled = ranged.groupBy("range_id").agg(F.sum("size").alias("range_size"))
     pieces = filled.select("range_id", F.when(F.col("range_size") > overfull,
                                               F.ceil(F.col("range_size") / target)).otherwise(1).alias("n_pieces"))
-    # At most four such texts per shard.
+    # Fewer such texts than shards.
     large = (ranged.join(F.broadcast(pieces.where("n_pieces > 1").select("range_id")), "range_id", "left_semi")
-             .groupBy("key").agg(F.sum("size").alias("key_size")).where(F.col("key_size") > overfull)
+             .groupBy("key").agg(F.sum("size").alias("key_size")).where(F.col("key_size") > target * RANGES_PER_SHARD)
              .select("key", F.lit(True).alias("spread")))
     # Tasks number at most about ROWS_PER_CELL rows each.
     cells = max(1, n_rows // (n_ranges * ROWS_PER_CELL))
