@@ -105,12 +105,12 @@ def toxicity_scores(docs: DataFrame, lexicon: Lexicon, id_col: str = "doc_id", t
         .mapInArrow(_score(lexicon), "doc_id long, score double")
 
 
-def learn_lexicon(docs: DataFrame, labels: DataFrame, sample: int = 20_000, candidates: int = 3_000,
+def learn_lexicon(docs: DataFrame, labels: DataFrame, sample: int = 20_000,
                   id_col: str = "doc_id", text_col: str = "text") -> Lexicon:
     """Fit a lexicon to labelled rows (``labels``: doc_id, toxic 0 or 1).
 
     Fits on about ``sample`` labelled rows at most, drawn by a hash of the id;
-    only these and at most ``candidates`` word beginnings reach the driver. A
+    only word beginnings of these reach the driver. A
     beginning qualifies when at least four in five texts that have it are toxic. Of those,
     the ones that explain most toxic texts are taken until each text has two,
     which leaves out words that only stand beside toxic ones. Without toxic
@@ -131,16 +131,15 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, sample: int = 20_000, cand
     starts = F.array_distinct(F.transform(F.sequence(F.lit(3), F.greatest(F.lit(3), F.least(F.length("word"),
                                                                                           F.lit(12)))),
                                           lambda k: F.substring("word", 1, k)))
-    pool = (counts.where("toxic > 0 OR clean > 0").select(F.explode(starts).alias("term"), "toxic", "clean")
+    pool = written_once(counts.where("toxic > 0 OR clean > 0").select(F.explode(starts).alias("term"), "toxic", "clean")
             .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-            .where("toxic >= 3 AND clean * 4 <= toxic AND length(term) >= 3")
-            .orderBy(F.desc("toxic"), F.desc(F.length("term")), "term").limit(candidates).collect())
-    support = {r.term: (r.toxic, r.clean) for r in pool}
+            .where("toxic >= 3 AND clean * 4 <= toxic AND length(term) >= 3"), "toxicity-terms")
+    support = {r.term: (r.toxic, r.clean) for r in pool.collect()}
 
     # Which toxic texts of the sample have which candidates.
     found = (words.where("toxic = 1").select("text_id", F.explode(starts).alias("term"))
-             .where(F.col("term").isin(list(support))).distinct()
-             .groupBy("term").agg(F.collect_set("text_id").alias("texts")).collect()) if support else []
+             .join(F.broadcast(pool.select("term")), "term", "left_semi")
+             .groupBy("term").agg(F.collect_set("text_id").alias("texts")).collect())
     texts_of = {r.term: set(r.texts) for r in found}
     covered, chosen = Counter(), []
     for known in map(_as_folded, INSULTS):
