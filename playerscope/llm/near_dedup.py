@@ -146,22 +146,43 @@ def _confirm(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
     return run
 
 
+def _with_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """``rows`` and the group of each id, which is its own where it has no other."""
+    return rows.join(groups.withColumnRenamed("id", "member"), F.col("id") == F.col("member"), "left").withColumn(
+        "group", F.coalesce("component", "id")).drop("member", "component")
+
+
+def _mixed(members: DataFrame, *by: str) -> DataFrame:
+    """The nodes whose members are not all in one group: n, how many members
+    are held, the least of their groups and the blocks that they fill. In the
+    other nodes nothing is left to link."""
+    return members.groupBy(F.col("node").alias("n"), *by).agg(
+        F.count("*").alias("held"), F.min("group").alias("least"), F.max("group").alias("greatest"),
+        F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks")).where(
+        "least < greatest").drop("greatest")
+
+
+def _members_of(nodes: DataFrame, members: DataFrame) -> DataFrame:
+    """The ``members`` of ``nodes``, with what :func:`_mixed` tells of the node."""
+    return members.join(nodes.select("n", "held", "least", "blocks"), F.col("node") == F.col("n")).drop("n")
+
+
 def _nodes(sets: DataFrame, first_tree: int, trees: int) -> tuple[DataFrame, DataFrame | None]:
-    """The members of every final node that holds two sets or more (node, id,
-    n_shingles and the sketch), and the ids in nodes that have branched, if
-    any. Only at the last level is a final node larger than a leaf."""
+    """The members of every final node that holds two groups or more (node, id,
+    n_shingles, the sketch, group, tree, and held, least and blocks of the
+    node), and the ids in nodes that have branched, if any. Only at the last
+    level is a final node larger than a leaf."""
     def node(level: int) -> Column:
         return F.xxhash64("tree", F.substring("path", 1, 2 * level))
 
     width = 2 * LAST_LEVEL
-    about = ["id", "n_shingles", "sketch_1", "sketch_2", "tree"]
+    about = ["id", "n_shingles", "sketch_1", "sketch_2", "group", "tree"]
+    found = ["node", *about, "held", "least", "blocks"]
     members = sets.select(*about[:-1], F.posexplode(F.array(
         *(F.substring("path", 1 + t * width, width) for t in range(trees)))).alias("tree", "path")).withColumn(
         "tree", F.col("tree") + first_tree).withColumn("node", node(FIRST_LEVEL))
-    held = members.groupBy(F.col("node").alias("n")).agg(F.count("*").alias("held")).where("held > 1")
-    met = written_once(members.join(held, F.col("node") == F.col("n"))
-                       .withColumn("leaf", F.col("held") <= LEAF).drop("n", "held"), "near-nodes")
-    leaves, large = met.where("leaf").select("node", *about), met.where("NOT leaf")
+    met = written_once(_members_of(_mixed(members), members), "near-nodes")
+    leaves, large = met.where(F.col("held") <= LEAF).select(*found), met.where(F.col("held") > LEAF)
     if large.isEmpty():
         return leaves, None
 
@@ -170,12 +191,12 @@ def _nodes(sets: DataFrame, first_tree: int, trees: int) -> tuple[DataFrame, Dat
     below = large.select(*about, F.explode(F.array(*(
         F.struct(F.lit(level).alias("level"), node(level).alias("node"), node(level - 1).alias("parent"))
         for level in range(FIRST_LEVEL + 1, LAST_LEVEL + 1)))).alias("at")).select(*about, "at.*")
-    held = below.groupBy("level", "node", "parent").agg(F.count("*").alias("held"))
-    small = held.where(F.col("held") <= LEAF).select(F.col("node").alias("closed"))
-    final = (held.where((F.col("held") > 1) & ((F.col("held") <= LEAF) | (F.col("level") == LAST_LEVEL)))
-             .join(small, F.col("parent") == F.col("closed"), "left_anti").select(F.col("node").alias("n")))
-    return (leaves.union(written_once(below.join(final, F.col("node") == F.col("n")).select("node", *about),
-                                      "near-nodes")), large.select("id").distinct())
+    held = _mixed(below, "level", "parent")
+    small = held.where(F.col("held") <= LEAF).select(F.col("n").alias("closed"))
+    final = (held.where((F.col("held") <= LEAF) | (F.col("level") == LAST_LEVEL))
+             .join(small, F.col("parent") == F.col("closed"), "left_anti"))
+    return (leaves.union(written_once(_members_of(final, below).select(*found), "near-nodes")),
+            large.select("id").distinct())
 
 
 def _most_apart(percent: int) -> int:
@@ -279,21 +300,15 @@ def _join_groups(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
     return run
 
 
-def _blocks(nodes: DataFrame, groups: DataFrame, trees: int) -> DataFrame:
+def _blocks(nodes: DataFrame, trees: int) -> DataFrame:
     """Pairs x, y of blocks of members that share a node and are not all in
     one group. Every two members in different groups are in such a pair."""
-    grouped = nodes.join(groups.withColumnRenamed("id", "member"), F.col("id") == F.col("member"), "left").withColumn(
-        "group", F.coalesce("component", "id")).drop("member", "component")
-    mixed = written_once(grouped.groupBy(F.col("node").alias("n")).agg(
-        F.count("*").alias("held"), F.min("group").alias("least"), F.max("group").alias("greatest"),
-        F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks")).where(
-        "least < greatest"), "near-mixed")
     # Blocks below 0 are of one group, so they are not compared with each other.
     block = F.pmod(F.xxhash64("id"), F.col("blocks"))
     # All nodes of a member come together, so that it knows its node in each
     # tree, 0 for none.
     about = ["id", "n_shingles", "sketch_1", "sketch_2", "group"]
-    met = grouped.join(mixed, F.col("node") == F.col("n")).groupBy(*about).agg(F.collect_list(F.struct(
+    met = nodes.groupBy(*about).agg(F.collect_list(F.struct(
         "tree", F.hash("node").alias("place"), "node", "held", "least", "blocks")).alias("at"))
     places = F.map_from_entries(F.transform("at", lambda n: F.struct(n.tree, n.place)))
     blocks = written_once(
@@ -346,7 +361,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80,
     sets = written_once(signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*prints).agg(
         F.min("doc_id").alias("id"), F.count("*").alias("copies"),
         *(F.first(c).alias(c) for c in ("n_shingles", "sketch_1", "sketch_2", "path"))), "near-sets")
-    nodes, branched = _nodes(sets, 0, TREES)
+    nodes, branched = _nodes(sets.withColumn("group", F.col("id")), 0, TREES)
     trees = TREES
     # Comparing every member of a node with the smallest id in it joins most of
     # a large group.
@@ -354,13 +369,16 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80,
     needed = pairs.select(F.explode(F.array("a", "b")).alias("need"))
     whole = _sets_of(needed if branched is None else needed.union(branched), texts, shingle)
     groups = connected_components(_links(pairs, whole, percent))
+    nodes = _with_groups(nodes.drop("group", "held", "least", "blocks"), groups)
+    nodes = _members_of(written_once(_mixed(nodes), "near-mixed"), nodes)
     if branched is not None:
         paths = whole.join(branched.hint("merge"), "id", "left_semi").mapInArrow(_more_paths, "id long, path binary")
-        nodes = nodes.union(_nodes(written_once(sets.drop("path").join(paths, "id"), "near-sets"), TREES, MORE_TREES)[0])
+        further = written_once(_with_groups(sets.drop("path").join(paths, "id"), groups), "near-sets")
+        nodes = nodes.unionByName(_nodes(further, TREES, MORE_TREES)[0])
         trees += MORE_TREES
     # Then the members in different groups are compared with each other, by
     # their sketches first. Whole sets go only where these leave it open.
-    open_members = written_once(_blocks(nodes, groups, trees).mapInArrow(
+    open_members = written_once(_blocks(nodes, trees).mapInArrow(
         _compare(percent, trees), "cell long, id long, group long"), "near-open")
     whole = _sets_of(open_members.select(F.col("id").alias("need")), texts, shingle).withColumnRenamed("id", "member")
     links = open_members.join(whole, F.col("id") == F.col("member")).groupBy("cell").agg(

@@ -151,6 +151,25 @@ def test_near_duplicates_in_nodes_larger_than_a_leaf(spark, monkeypatch):
     assert sum(kept for _, _, kept in got.values()) == 40
 
 
+def test_a_linked_group_goes_through_no_further_trees(spark, monkeypatch):
+    """One large group, all of it linked by the first comparison."""
+    monkeypatch.setattr(near_dedup, "LEAF", 8)
+    written, write = [], near_dedup.written_once
+
+    def counted(df, purpose):
+        table = write(df, purpose)
+        written.append((purpose, table.count()))
+        return table
+
+    monkeypatch.setattr(near_dedup, "written_once", counted)
+    text = " ".join(f"w{k}" for k in range(300))
+    got = near_dedup.near_duplicates(frame(spark, [(i, f"{text} own{i}") for i in range(60)]), 2).collect()
+    assert {r.component_id for r in got} == {0} and len(got) == 60
+    linked = [purpose for purpose, _ in written].index("near-links")
+    assert sum(n for purpose, n in written[:linked] if purpose == "near-nodes") > 0
+    assert [n for purpose, n in written[linked:] if purpose == "near-nodes"] == [0]
+
+
 def test_one_row_of_each_near_copy_stays(spark):
     """Also where ids are null or belong to several texts."""
     text = " ".join(f"w{k}" for k in range(60))
