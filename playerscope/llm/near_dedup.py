@@ -5,8 +5,9 @@ trees, documents branch by the shingle of theirs that a hash function ranks
 first, one function per level, so that similar documents tend to take the same
 path. A node that is small enough is a leaf, whose documents are compared with
 each other; a larger one branches further. Since similar documents part more
-often on longer paths, the members of branched nodes go through more trees.
-Links are confirmed on the whole shingle sets, and linked documents form a group.
+often on longer paths, a document goes through more trees for each of its nodes
+that has branched. Links are confirmed on the whole shingle sets, and linked
+documents form a group.
 """
 
 from __future__ import annotations
@@ -28,9 +29,11 @@ from playerscope.session import written_once
 # s^3 or more where few documents meet. With 16 trees, a pair at 0.8 is missed
 # about once in 100,000 times.
 TREES, FIRST_LEVEL, LAST_LEVEL = 16, 3, 8
-# Down to the last level that chance is s^8. A pair at 0.8 whose nodes have
-# branched is missed by these further trees once in 100,000 times.
-MORE_TREES = 64
+# Down to the last level that chance is s^8. A pair at 0.8 is missed in a node
+# at the first level with chance 1 - 0.8^3 = 0.488, and in the last level's nodes
+# of four trees with chance (1 - 0.8^8)^4 = 0.479. So these further trees for each
+# branched node of a document make up for it.
+MORE_TREES = 4
 # Documents in a leaf.
 LEAF = 256
 # Documents, and shingles of theirs, in a block of a larger node.
@@ -108,12 +111,14 @@ def _signatures(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
 
 
 def _more_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Arrow function from whole sets to their paths in the further trees."""
+    """Arrow function from whole sets to their paths in as many further trees
+    as each has to go through."""
     for batch in batches:
-        own = [np.frombuffer(x.as_buffer(), np.uint64) for x in batch["shingles"]]
+        own, trees = [np.frombuffer(x.as_buffer(), np.uint64) for x in batch["shingles"]], batch["trees"].to_pylist()
         if own:
-            smallest = _smallest(np.concatenate(own), np.array([len(x) for x in own]), TREES, MORE_TREES)
-            yield pa.RecordBatch.from_arrays([batch["id"], _paths(smallest)], ["id", "path"])
+            smallest = _smallest(np.concatenate(own), np.array([len(x) for x in own]), TREES, max(trees))
+            paths = [path.as_py()[:2 * LAST_LEVEL * n] for path, n in zip(_paths(smallest), trees)]
+            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(paths, pa.binary())], ["id", "path"])
 
 
 def _sets(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -167,36 +172,47 @@ def _members_of(nodes: DataFrame, members: DataFrame) -> DataFrame:
     return members.join(nodes.select("n", "held", "least", "blocks"), F.col("node") == F.col("n")).drop("n")
 
 
-def _nodes(sets: DataFrame, first_tree: int, trees: int) -> tuple[DataFrame, DataFrame | None]:
-    """The members of every final node that holds two groups or more (node, id,
-    n_shingles, the sketch, group, tree, and held, least and blocks of the
-    node), and the ids in nodes that have branched, if any. Only at the last
-    level is a final node larger than a leaf."""
-    def node(level: int) -> Column:
-        return F.xxhash64("tree", F.substring("path", 1, 2 * level))
+_ABOUT = ["id", "n_shingles", "sketch_1", "sketch_2", "group", "tree"]
+_FOUND = ["node", *_ABOUT, "held", "least", "blocks"]
+
+
+def _node(level: int) -> Column:
+    return F.xxhash64("tree", F.substring("path", 1, 2 * level))
+
 
+def _on_level(sets: DataFrame, first_tree: int, trees: int, level: int) -> DataFrame:
+    """Every set in its node of each tree, with its path in that tree. A set's
+    ``path`` may end before the last of the ``trees``."""
     width = 2 * LAST_LEVEL
-    about = ["id", "n_shingles", "sketch_1", "sketch_2", "group", "tree"]
-    found = ["node", *about, "held", "least", "blocks"]
-    members = sets.select(*about[:-1], F.posexplode(F.array(
-        *(F.substring("path", 1 + t * width, width) for t in range(trees)))).alias("tree", "path")).withColumn(
-        "tree", F.col("tree") + first_tree).withColumn("node", node(FIRST_LEVEL))
+    paths = F.array(*(F.substring("path", 1 + t * width, width) for t in range(trees)))
+    own = F.slice(paths, 1, (F.length("path") / width).cast("int"))
+    return sets.select(*_ABOUT[:-1], F.posexplode(own).alias("tree", "path")).withColumn(
+        "tree", F.col("tree") + first_tree).withColumn("node", _node(level))
+
+
+def _nodes(sets: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The members of every final node that holds two groups or more (node, id,
+    n_shingles, the sketch, group, tree, and held, least and blocks of the
+    node), and the ids in nodes that have branched with the number of further
+    trees that make up for them, if any. Only at the last level is a final node
+    larger than a leaf."""
+    members = _on_level(sets, 0, TREES, FIRST_LEVEL)
     met = written_once(_members_of(_mixed(members), members), "near-nodes")
-    leaves, large = met.where(F.col("held") <= LEAF).select(*found), met.where(F.col("held") > LEAF)
+    leaves, large = met.where(F.col("held") <= LEAF).select(*_FOUND), met.where(F.col("held") > LEAF)
     if large.isEmpty():
         return leaves, None
 
     # Too large a node branches on. All its deeper levels are counted together,
     # and a member goes to the first of its nodes that is small enough.
-    below = large.select(*about, F.explode(F.array(*(
-        F.struct(F.lit(level).alias("level"), node(level).alias("node"), node(level - 1).alias("parent"))
-        for level in range(FIRST_LEVEL + 1, LAST_LEVEL + 1)))).alias("at")).select(*about, "at.*")
+    below = large.select(*_ABOUT, F.explode(F.array(*(
+        F.struct(F.lit(level).alias("level"), _node(level).alias("node"), _node(level - 1).alias("parent"))
+        for level in range(FIRST_LEVEL + 1, LAST_LEVEL + 1)))).alias("at")).select(*_ABOUT, "at.*")
     held = _mixed(below, "level", "parent")
     small = held.where(F.col("held") <= LEAF).select(F.col("n").alias("closed"))
     final = (held.where((F.col("held") <= LEAF) | (F.col("level") == LAST_LEVEL))
              .join(small, F.col("parent") == F.col("closed"), "left_anti"))
-    return (leaves.union(written_once(_members_of(final, below).select(*found), "near-nodes")),
-            large.select("id").distinct())
+    return (leaves.union(written_once(_members_of(final, below).select(*_FOUND), "near-nodes")),
+            large.groupBy("id").agg((MORE_TREES * F.count("*")).alias("trees")))
 
 
 def _most_apart(percent: int) -> int:
@@ -361,21 +377,23 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80,
     sets = written_once(signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*prints).agg(
         F.min("doc_id").alias("id"), F.count("*").alias("copies"),
         *(F.first(c).alias(c) for c in ("n_shingles", "sketch_1", "sketch_2", "path"))), "near-sets")
-    nodes, branched = _nodes(sets.withColumn("group", F.col("id")), 0, TREES)
+    nodes, branched = _nodes(sets.withColumn("group", F.col("id")))
     trees = TREES
     # Comparing every member of a node with the smallest id in it joins most of
     # a large group.
     pairs = _centre_pairs(nodes, percent)
     needed = pairs.select(F.explode(F.array("a", "b")).alias("need"))
-    whole = _sets_of(needed if branched is None else needed.union(branched), texts, shingle)
+    whole = _sets_of(needed if branched is None else needed.union(branched.select("id")), texts, shingle)
     groups = connected_components(_links(pairs, whole, percent))
     nodes = _with_groups(nodes.drop("group", "held", "least", "blocks"), groups)
     nodes = _members_of(written_once(_mixed(nodes), "near-mixed"), nodes)
     if branched is not None:
-        paths = whole.join(branched.hint("merge"), "id", "left_semi").mapInArrow(_more_paths, "id long, path binary")
+        paths = whole.join(branched.hint("merge"), "id").select("id", "shingles", "trees").mapInArrow(
+            _more_paths, "id long, path binary")
         further = written_once(_with_groups(sets.drop("path").join(paths, "id"), groups), "near-sets")
-        nodes = nodes.unionByName(_nodes(further, TREES, MORE_TREES)[0])
-        trees += MORE_TREES
+        members = _on_level(further, TREES, MORE_TREES * TREES, LAST_LEVEL)
+        nodes = nodes.unionByName(written_once(_members_of(_mixed(members), members).select(*_FOUND), "near-nodes"))
+        trees += MORE_TREES * TREES
     # Then the members in different groups are compared with each other, by
     # their sketches first. Whole sets go only where these leave it open.
     open_members = written_once(_blocks(nodes, trees).mapInArrow(

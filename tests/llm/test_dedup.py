@@ -170,6 +170,26 @@ def test_a_linked_group_goes_through_no_further_trees(spark, monkeypatch):
     assert [n for purpose, n in written[linked:] if purpose == "near-nodes"] == [0]
 
 
+def test_each_branched_node_of_a_document_costs_four_further_trees(spark, monkeypatch):
+    """Documents that are similar, but not enough to be linked."""
+    monkeypatch.setattr(near_dedup, "LEAF", 8)
+    written, write = {}, near_dedup.written_once
+
+    def kept(df, purpose):
+        table = write(df, purpose)
+        written.setdefault(purpose, []).append(table)
+        return table
+
+    monkeypatch.setattr(near_dedup, "written_once", kept)
+    text = [f"w{k}" for k in range(200)]
+    rows = [(i, " ".join(text[:200 - 3 * i] + [f"own{i}x{k}" for k in range(60 + i)])) for i in range(40)]
+    near_dedup.near_duplicates(frame(spark, rows), 1).collect()
+    branched = collections.Counter(r.id for r in written["near-nodes"][0].where("held > 8").collect())
+    assert 0 < min(branched.values()) < 16
+    through = {r.id: len(r.path) // (2 * near_dedup.LAST_LEVEL) for r in written["near-sets"][1].collect()}
+    assert through == {i: 4 * nodes for i, nodes in branched.items()}
+
+
 def test_one_row_of_each_near_copy_stays(spark):
     """Also where ids are null or belong to several texts."""
     text = " ".join(f"w{k}" for k in range(60))
