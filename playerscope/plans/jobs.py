@@ -287,8 +287,18 @@ def findings_from_csv_job(spark: SparkSession, csv_dir: str, output_root: str |
     t = CsvTables(spark, csv_dir)
     write_table(t.malformed(["players", "summer_sessions", "summer_payments", "fall_payments"]),
                 f"{folder}/malformed_records")
-    figures = findings.summary_findings(
-        rfm.session_rfm(t.players, t.summer_sessions),
-        value.player_value_table(rfm.payment_rfm(t.players, t.summer_payments), band=False),
-        churn.churn_features(t.players, t.summer_sessions, t.summer_payments, t.fall_payments))
-    return write_table(figures, f"{folder}/findings")
+    # The three groups of figures start from the same tables per player. They are
+    # kept on disk for the job: Spark reads them wherever their plan occurs below,
+    # so that each file is parsed once for all figures.
+    shared = [df.persist(StorageLevel.DISK_ONLY) for df in (
+        rfm.player_attributes(t.players), rfm.session_aggregate(t.summer_sessions),
+        rfm.payment_aggregate(t.summer_payments))]
+    try:
+        figures = findings.summary_findings(
+            rfm.session_rfm(t.players, t.summer_sessions),
+            value.player_value_table(rfm.payment_rfm(t.players, t.summer_payments), band=False),
+            churn.churn_features(t.players, t.summer_sessions, t.summer_payments, t.fall_payments))
+        return write_table(figures, f"{folder}/findings")
+    finally:
+        for df in shared:
+            df.unpersist()
