@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from playerscope.plans import queries as q
+from playerscope.sources.tables import distinct_rows
 
 
 def _plan(df) -> str:
@@ -64,3 +65,16 @@ def test_ingest_rules_reach_the_scan_before_the_dedup(spark, sf001):
         assert plan.count("Exchange") == 1
         scan = [line for line in plan.splitlines() if "FileScan" in line][0]
         assert "PushedFilters: []" not in scan
+
+
+def test_collapsing_copies_shuffles_each_value_alone(spark):
+    # Made-up rows: some come several times, with missing values and without a key.
+    rows = [(2.5, 1, 7), (None, 2, 8), (float("nan"), 3, None), (1.0, None, 9)]
+    events = spark.createDataFrame(rows + rows[1:] + rows[2:], "distance double, id long, stops long")
+    copies = distinct_rows(events, "id")
+    assert copies.columns == events.columns
+    assert sorted(map(str, copies.collect())) == sorted(map(str, events.distinct().collect()))
+    assert distinct_rows(events.select("id"), "id").count() == len(rows)
+    # What the tasks send on is the result of the lower of the two aggregates.
+    partial = copies._jdf.queryExecution().sparkPlan().children().head()
+    assert partial.output().size() == len(events.columns)
